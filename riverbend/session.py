@@ -31,3 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
     return root.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the shared checkpoint folder."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
