@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverbend.functions.once import evaluate_once
+
 # Wire fields that must be JSON strings.
 STRING_FIELDS = ("event_id", "product", "action", "timestamp", "session_id", "category")
 # Longest accepted text per stored column (characters).
@@ -205,14 +207,3 @@ def parse_click_messages(messages: DataFrame) -> DataFrame:
         reasons.alias("reasons"),
     )
     return evaluate_once(checked)
-
-
-def evaluate_once(df: DataFrame) -> DataFrame:
-    """Pass ``df`` through a one-row-per-row generator.
-
-    The optimizer pushes a later filter (``size(reasons) = 0``) below plain
-    projections by substituting their expressions, which would re-run the
-    JSON parse once per reference.  A filter on generated columns cannot move
-    below the generator, so every rule is evaluated exactly once per message.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
