@@ -15,3 +15,20 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     below the generator, so every rule is evaluated exactly once per message.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input round-robin when it arrives in too few splits.
+
+    Parsing JSON costs far more per row than moving its bytes, so when the
+    input has fewer splits than the cluster has task slots (a file with few
+    row groups, one hot topic partition) the rows are redistributed before
+    the parse.  Inputs that already have enough splits pass through
+    unchanged, as do streaming frames.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbend.functions.click_rules import EVENT_COLUMNS, parse_click_messages
+from riverbend.functions.once import spread
 from riverbend.operators import asof, ranking, sequences, skew
 from riverbend.operators.dedup import first_by
 
@@ -26,7 +27,7 @@ def amount() -> Column:
 
 def checked_messages(messages: DataFrame) -> DataFrame:
     """Every message with its typed fields and the list of failed rules."""
-    return parse_click_messages(messages)
+    return parse_click_messages(spread(messages.select("partition", "offset", "timestamp", "value")))
 
 
 def valid_click_events(messages: DataFrame) -> DataFrame:
