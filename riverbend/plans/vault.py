@@ -87,7 +87,8 @@ def holder_satellite(extracts: DataFrame, sat: DataFrame | None = None) -> DataF
     Staged rows are ordered per holder by (extract_date, extracted_at,
     record_source); a row is inserted when its hash differs from the
     previous row's, which equals the latest inserted hash.  With an existing
-    satellite, its latest row per key seeds the comparison.
+    satellite, rows it already holds are skipped and its rows for the staged
+    keys take part in the comparison, so a reload inserts nothing.
     """
     staged = extracts.select(
         hash_key(F.col("policyholder_id")).alias("hub_hk"),
@@ -97,17 +98,16 @@ def holder_satellite(extracts: DataFrame, sat: DataFrame | None = None) -> DataF
         hash_diff(HOLDER_ATTRS).alias("hash_diff"),
         *HOLDER_ATTRS,
     )
+    staged = staged.withColumn("_existing", F.lit(False))
     if sat is not None:
-        latest = first_by(sat, ["hub_hk"], ["load_ts"], descending=True).withColumn("_seed", F.lit(True))
-        staged = staged.withColumn("_seed", F.lit(False)).unionByName(latest)
-    else:
-        staged = staged.withColumn("_seed", F.lit(False))
-    w = Window.partitionBy("hub_hk").orderBy(
-        F.col("_seed").desc(), "load_date", "load_ts", "record_source", "hash_diff"
-    )
+        loaded = sat.select(*staged.columns[:-1]).withColumn("_existing", F.lit(True))
+        staged = staged.join(loaded.select("hub_hk", "load_ts", "hash_diff"), ["hub_hk", "load_ts", "hash_diff"], "left_anti")
+        history = loaded.join(staged.select("hub_hk").distinct(), "hub_hk", "left_semi")
+        staged = staged.unionByName(history)
+    w = Window.partitionBy("hub_hk").orderBy("load_date", "load_ts", F.col("_existing").desc(), "record_source", "hash_diff")
     prev = F.lag("hash_diff").over(w)
     new_rows = staged.withColumn("_prev", prev).filter(
-        ~F.col("_seed") & (F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_diff")))
+        ~F.col("_existing") & (F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_diff")))
     ).select("hub_hk", "load_ts", "load_date", "record_source", "hash_diff", *HOLDER_ATTRS)
     return new_rows if sat is None else sat.unionByName(new_rows)
 
