@@ -6,9 +6,12 @@ are written here once, so scheduled runs are reproducible.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbend.plans import insurance as ins
+from riverbend.plans import models
 from riverbend.sources.tables import load
 
 VALUATION_DATE = "2026-01-01"
@@ -138,3 +141,38 @@ def claim_amount_percentiles_approx(spark: SparkSession, root: str) -> DataFrame
 
 def claim_description_words(spark: SparkSession, root: str) -> DataFrame:
     return ins.claim_description_words(_t(spark, root, "claims"))
+
+
+# Rating factors used to re-rate the book: surcharge by risk band, discount by
+# sales channel and for renewals, premium tax by region, flat policy fee by product.
+BAND_SURCHARGE_PCT = {"A": 0.0, "B": 5.0, "C": 10.0, "D": 20.0, "E": 35.0}
+CHANNEL_DISCOUNT_PCT = {"DIRECT": 5.0, "AGENT": 0.0, "BROKER": 2.5}
+RENEWAL_DISCOUNT_PCT = 3.0
+REGION_TAX_PCT = {"NORTH": 6.0, "SOUTH": 5.0, "EAST": 5.5, "WEST": 6.5, "CENTRAL": 5.0}
+PRODUCT_FEE = {"AUTO": 15.0, "HOME": 25.0, "LIFE": 10.0, "HEALTH": 20.0, "TRAVEL": 5.0}
+
+
+def rated_premium(spark: SparkSession, root: str) -> DataFrame:
+    def table(values: dict, key: str, name: str, kind: str) -> DataFrame:
+        return spark.createDataFrame([(k, Decimal(str(v))) for k, v in values.items()], f"{key} string, {name} {kind}")
+
+    return models.rated_premium(
+        models.quotes_from_policies(_t(spark, root, "policies")),
+        table(BAND_SURCHARGE_PCT, "risk_band", "surcharge_pct", "decimal(5,2)"),
+        table(CHANNEL_DISCOUNT_PCT, "channel", "discount_pct", "decimal(5,2)"),
+        table(REGION_TAX_PCT, "region", "tax_pct", "decimal(5,2)"),
+        table(PRODUCT_FEE, "product_code", "fee", "decimal(18,2)"),
+        RENEWAL_DISCOUNT_PCT,
+    )
+
+
+def claim_fraud_scoring(spark: SparkSession, root: str) -> DataFrame:
+    return models.claim_fraud_scores(
+        _t(spark, root, "claims"), _t(spark, root, "policies"), _t(spark, root, "policyholders")
+    )
+
+
+def renewal_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return models.renewal_scores(
+        _t(spark, root, "policies"), _t(spark, root, "claims"), _t(spark, root, "policyholders"), VALUATION_DATE
+    )
