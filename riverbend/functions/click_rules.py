@@ -69,14 +69,18 @@ def _get(path: str, type_name: str) -> Column:
     return F.expr(f"try_variant_get(_v, '{path}', '{type_name}')")
 
 
-def parse_click_messages(messages: DataFrame) -> DataFrame:
+def parse_click_messages(messages: DataFrame, keep: str = "all") -> DataFrame:
     """Decode and check each message.
 
     Keeps ``partition``, ``offset``, ``timestamp`` (broker arrival) and adds
     ``raw_value`` (UTF-8 text), the typed event columns (NULL where a rule
     fails) and ``reasons``, an array naming every failed rule (empty when
-    the message is valid).
+    the message is valid).  ``keep`` selects ``all`` messages, only the
+    ``valid`` or only the ``invalid`` ones; the choice is applied in the same
+    step that evaluates the rules, so no later filter can re-run them.
     """
+    if keep not in ("all", "valid", "invalid"):
+        raise ValueError("keep is all, valid or invalid")
     df = messages.select(
         "partition",
         "offset",
@@ -206,4 +210,7 @@ def parse_click_messages(messages: DataFrame) -> DataFrame:
         "city",
         reasons.alias("reasons"),
     )
-    return evaluate_once(checked)
+    if keep == "all":
+        return evaluate_once(checked)
+    ok = F.size("reasons") == 0
+    return evaluate_once(checked, ok if keep == "valid" else ~ok)

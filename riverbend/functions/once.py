@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
+def evaluate_once(df: DataFrame, keep: Column | None = None) -> DataFrame:
     """Pass ``df`` through a one-row-per-row generator.
 
     The optimizer pushes a later filter (``size(reasons) = 0``) below plain
     projections by substituting their expressions, which would re-run the
     JSON parse once per reference.  A filter on generated columns cannot move
     below the generator, so every rule is evaluated exactly once per message.
+    With ``keep``, the generator emits only rows where it holds, which
+    filters in the same step.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    row = F.array(F.struct(*[F.col(c) for c in df.columns]))
+    if keep is not None:
+        row = F.when(keep, row)
+    return df.select(F.inline(row))
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

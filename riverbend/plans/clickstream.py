@@ -25,9 +25,9 @@ def amount() -> Column:
     return F.col("price") * F.col("quantity")
 
 
-def checked_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its typed fields and the list of failed rules."""
-    return parse_click_messages(spread(messages.select("partition", "offset", "timestamp", "value")))
+def checked_messages(messages: DataFrame, keep: str = "all") -> DataFrame:
+    """Messages with their typed fields and the list of failed rules (``keep``: all, valid, invalid)."""
+    return parse_click_messages(spread(messages.select("partition", "offset", "timestamp", "value")), keep)
 
 
 def valid_click_events(messages: DataFrame) -> DataFrame:
@@ -36,21 +36,14 @@ def valid_click_events(messages: DataFrame) -> DataFrame:
     ``created_at`` is the broker arrival of the kept message, which makes the
     batch derivation reproducible; the streaming ingest stamps its batch time.
     """
-    checked = checked_messages(messages)
-    valid = checked.filter(F.size("reasons") == 0).select(
-        *EVENT_COLUMNS, "timestamp", "partition", "offset"
-    )
+    valid = checked_messages(messages, "valid").select(*EVENT_COLUMNS, "timestamp", "partition", "offset")
     kept = first_by(valid, ["event_id"], ["timestamp", "partition", "offset"])
     return kept.select(*EVENT_COLUMNS, F.col("timestamp").alias("created_at"))
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
     """Messages rejected by the ingest rules, with the reasons."""
-    return (
-        checked_messages(messages)
-        .filter(F.size("reasons") > 0)
-        .select("partition", "offset", "raw_value", "reasons")
-    )
+    return checked_messages(messages, "invalid").select("partition", "offset", "raw_value", "reasons")
 
 
 def _summary_measures() -> list[Column]:
