@@ -272,3 +272,52 @@ SELECT m."partition", m."offset", TRY(decode(m.value)) AS raw_value
 FROM click_messages m
 ANTI JOIN valid_messages v ON v."partition" = m."partition" AND v."offset" = m."offset"
 """
+
+# Tables written by the click writers and streams, as their final contents.
+
+CLICK_BRONZE_LOAD = """
+SELECT "partition", "offset", "timestamp" AS arrival, TRY(decode(key)) AS key_text, TRY(decode(value)) AS value_text,
+       CAST("timestamp" AS DATE) AS load_date
+FROM click_messages
+"""
+
+CLICK_SILVER_EVENTS = _with_events("""
+SELECT event_id, user_id, product, action, event_ts, CAST(event_ts AS DATE) AS event_date, session_id, price,
+       quantity, category, country, city, created_at
+FROM events
+""")
+
+EVENTS_COMPACTION = _with_events("""
+SELECT event_id, user_id, product, action, event_ts, session_id, price, quantity, category, country, city FROM events
+""")
+
+CLICK_INCREMENTAL_LOAD = """
+WITH marks AS (
+    SELECT "partition", max("offset") AS m FROM click_messages
+    WHERE "timestamp" < TIMESTAMPTZ '2026-02-01 00:00:00+00' GROUP BY "partition"
+)
+SELECT c."partition", c."offset", c."timestamp" AS arrival
+FROM click_messages c LEFT JOIN marks USING ("partition")
+WHERE marks.m IS NULL OR c."offset" > marks.m
+"""
+
+DAILY_SUMMARY_REPROCESS = f"""
+WITH events AS (
+    SELECT * FROM ({VALID_CLICK_EVENTS}) WHERE created_at < TIMESTAMPTZ '2026-02-21 00:00:00+00'
+)
+SELECT CAST(event_ts AS DATE) AS event_date, action, product, category, country, {_SUMMARY}
+FROM events WHERE CAST(event_ts AS DATE) >= DATE '2026-02-17'
+GROUP BY ALL
+"""
+
+STREAM_USER_REVENUE = _with_events("""
+SELECT user_id, count(*) AS purchases, CAST(sum(price * quantity) AS DECIMAL(38, 2)) AS revenue
+FROM events WHERE action = 'purchase' GROUP BY user_id
+""")
+
+STREAM_HOURLY_WINDOWS = _with_events("""
+SELECT date_trunc('hour', event_ts) AS window_start, date_trunc('hour', event_ts) + INTERVAL 1 HOUR AS window_end,
+       action, count(*) AS events, CAST(sum(price * quantity) AS DECIMAL(38, 2)) AS revenue
+FROM events WHERE created_at <= date_trunc('hour', event_ts) + INTERVAL 3 HOUR
+GROUP BY ALL
+""")

@@ -139,3 +139,10 @@ WITH o AS (
 )
 SELECT * FROM o WHERE gap_days > 30
 """
+
+ORDER_STATUS_STREAM = """
+WITH ev AS (SELECT DISTINCT ON (event_id) * FROM order_events ORDER BY event_id, ingested_at)
+SELECT order_id, arg_max(event_type, (event_time, event_id)) AS status, max(event_time) AS last_event_time,
+       count(*) AS events
+FROM ev GROUP BY order_id
+"""

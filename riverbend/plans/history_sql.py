@@ -163,3 +163,8 @@ chg AS (
 SELECT cur.policyholder_id, cur.address AS current_address, chg.prev AS previous_address
 FROM cur LEFT JOIN chg USING (policyholder_id)
 """
+
+POLICY_CHANGE_STREAM_UPSERT = f"""
+SELECT policy_id, change_id, change_seq, change_type, changed_at, {_TRACKED} FROM policy_changes
+QUALIFY row_number() OVER (PARTITION BY policy_id ORDER BY changed_at DESC, change_seq DESC, change_id DESC) = 1
+"""

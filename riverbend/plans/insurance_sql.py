@@ -329,3 +329,9 @@ SELECT product_code, effective_year, CAST(premium AS DECIMAL(38, 2)) AS premium,
        CASE WHEN premium <> 0 THEN CAST(investment AS DOUBLE) / CAST(premium AS DOUBLE) END AS investment_ratio
 FROM j
 """
+
+POLICY_FILE_ROUNDTRIP = """
+SELECT f.format, policy_id, product_code, policy_status, effective_date, expiry_date, policyholder_id,
+       premium_amount, sum_insured, risk_band
+FROM policies CROSS JOIN (VALUES ('csv'), ('json'), ('orc')) f(format)
+"""
