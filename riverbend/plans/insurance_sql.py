@@ -335,3 +335,55 @@ SELECT f.format, policy_id, product_code, policy_status, effective_date, expiry_
        premium_amount, sum_insured, risk_band
 FROM policies CROSS JOIN (VALUES ('csv'), ('json'), ('orc')) f(format)
 """
+
+PREMIUM_KPIS = """
+WITH p AS (
+    SELECT p.*, CAST(year(effective_date) AS INTEGER) AS effective_year,
+           coalesce((SELECT sum(t.cession_percentage) FROM treaties t
+                     WHERE t.treaty_type = 'QUOTA_SHARE' AND (t.product_code IS NULL OR t.product_code = p.product_code)
+                       AND t.start_date <= p.effective_date AND p.effective_date <= t.end_date), 0) AS pct,
+           p.policy_id IN (SELECT previous_policy_id FROM policies WHERE previous_policy_id IS NOT NULL) AS renewed
+    FROM policies p
+), g AS (
+    SELECT product_code, effective_year, sum(premium_amount) AS gross,
+           sum(CAST(premium_amount * 100 AS HUGEINT) * CAST(pct * 100 AS HUGEINT)) AS ceded_e4,
+           coalesce(sum(premium_amount) FILTER (WHERE previous_policy_id IS NULL), 0) AS new_business,
+           count(*) AS due, count(*) FILTER (WHERE renewed) AS renewed
+    FROM p GROUP BY ALL
+)
+SELECT g.product_code, g.effective_year, CAST(g.gross AS DECIMAL(38, 2)) AS gross_written,
+       CAST((2 * (CAST(g.gross * 100 AS HUGEINT) * 10000 - g.ceded_e4) + 10000) // 20000 / 100.0 AS DECIMAL(38, 2))
+           AS net_written,
+       CAST(g.new_business AS DECIMAL(38, 2)) AS new_business,
+       CAST(prev.renewed AS DOUBLE) / nullif(prev.due, 0) AS retention_rate
+FROM g LEFT JOIN g prev ON prev.product_code IS NOT DISTINCT FROM g.product_code
+    AND prev.effective_year = g.effective_year - 1
+"""
+
+RATED_PREMIUM = """
+WITH q AS (
+    SELECT policy_id, premium_amount AS base,
+           CASE risk_band WHEN 'A' THEN 0.0 WHEN 'B' THEN 5.0 WHEN 'C' THEN 10.0 WHEN 'D' THEN 20.0 WHEN 'E' THEN 35.0
+                ELSE 0 END AS s_pct,
+           CASE channel WHEN 'DIRECT' THEN 5.0 WHEN 'AGENT' THEN 0.0 WHEN 'BROKER' THEN 2.5 ELSE 0 END
+               + CASE WHEN previous_policy_id IS NOT NULL THEN 3.0 ELSE 0 END AS d_pct,
+           CASE region WHEN 'NORTH' THEN 6.0 WHEN 'SOUTH' THEN 5.0 WHEN 'EAST' THEN 5.5 WHEN 'WEST' THEN 6.5
+                WHEN 'CENTRAL' THEN 5.0 ELSE 0 END AS t_pct,
+           CASE product_code WHEN 'AUTO' THEN 15 WHEN 'HOME' THEN 25 WHEN 'LIFE' THEN 10 WHEN 'HEALTH' THEN 20
+                WHEN 'TRAVEL' THEN 5 ELSE 0 END AS fee
+    FROM policies WHERE premium_amount IS NOT NULL
+), c AS (
+    SELECT policy_id, base,
+           sign(base) * ((2 * abs(CAST(base * 100 AS HUGEINT)) * CAST(s_pct * 100 AS HUGEINT) + 10000) // 20000) / 100.0 AS s,
+           sign(base) * ((2 * abs(CAST(base * 100 AS HUGEINT)) * CAST(d_pct * 100 AS HUGEINT) + 10000) // 20000) / 100.0 AS d,
+           t_pct, fee
+    FROM q
+), n AS (SELECT *, CAST(base + s - d AS DECIMAL(38, 2)) AS net FROM c)
+SELECT policy_id, CAST(base AS DECIMAL(18, 2)) AS base_premium, CAST(s AS DECIMAL(18, 2)) AS surcharges,
+       CAST(d AS DECIMAL(18, 2)) AS discounts,
+       CAST(sign(net) * ((2 * abs(CAST(net * 100 AS HUGEINT)) * CAST(t_pct * 100 AS HUGEINT) + 10000) // 20000) / 100.0
+            + fee AS DECIMAL(18, 2)) AS taxes_and_fees,
+       CAST(net + sign(net) * ((2 * abs(CAST(net * 100 AS HUGEINT)) * CAST(t_pct * 100 AS HUGEINT) + 10000) // 20000) / 100.0
+            + fee AS DECIMAL(18, 2)) AS rated_premium
+FROM n
+"""

@@ -33,6 +33,8 @@ CASES = [
     (jobs.claim_description_words, sql.CLAIM_DESCRIPTION_WORDS),
     (jobs.reinsurance_split, sql.REINSURANCE_SPLIT),
     (jobs.profitability_ratios, sql.PROFITABILITY_RATIOS),
+    (jobs.premium_kpis, sql.PREMIUM_KPIS),
+    (jobs.rated_premium, sql.RATED_PREMIUM),
 ]
 
 
