@@ -47,6 +47,7 @@ def join_salted(
     salts: int = 16,
     min_share: float = 0.01,
     how: str = "inner",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` with hot keys spread over ``salts`` tasks.
 
@@ -54,10 +55,13 @@ def join_salted(
     the salt, so the split is deterministic.  Rows of ``small`` whose key is
     hot are replicated once per salt; other rows join on salt 0.  The result
     equals ``large.join(small, key, how)`` for ``how`` in (inner, left).
+    ``hot`` may supply the hot keys when the caller already knows the key
+    counts; otherwise they are profiled from ``large``.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_salted supports inner and left joins")
-    hot = F.broadcast(hot_keys(large, key, min_share).withColumn("_hot", F.lit(True)))
+    keys = hot if hot is not None else hot_keys(large, key, min_share)
+    hot = F.broadcast(keys.select(key).withColumn("_hot", F.lit(True)))
     big = large.join(hot, key, "left").withColumn(
         "_salt",
         F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in row_id]), F.lit(salts))).otherwise(

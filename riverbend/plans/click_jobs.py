@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbend.plans import clickstream as cs
+from riverbend.session import materialize
 from riverbend.sources.tables import load
 
 
@@ -20,6 +21,11 @@ def events(spark: SparkSession, root: str) -> DataFrame:
     return cs.valid_click_events(messages(spark, root))
 
 
+def stored_events(spark: SparkSession, root: str) -> DataFrame:
+    """Valid events written once, for jobs that scan them more than once."""
+    return materialize(events(spark, root), "click-events")
+
+
 def events_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return cs.events_daily_summary(events(spark, root))
 
@@ -45,7 +51,7 @@ def recent_action_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return cs.user_sessions(events(spark, root))
+    return cs.user_sessions(stored_events(spark, root))
 
 
 def user_active_streaks(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +67,7 @@ def user_day_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_purchase_after_cart(spark: SparkSession, root: str) -> DataFrame:
-    return cs.first_purchase_after_cart(events(spark, root))
+    return cs.first_purchase_after_cart(stored_events(spark, root))
 
 
 def top_products_with_ties(spark: SparkSession, root: str) -> DataFrame:
@@ -85,15 +91,15 @@ def user_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_event_enrichment(spark: SparkSession, root: str) -> DataFrame:
-    return cs.user_event_enrichment(events(spark, root))
+    return cs.user_event_enrichment(stored_events(spark, root))
 
 
 def price_zscore_by_product(spark: SparkSession, root: str) -> DataFrame:
-    return cs.price_zscore_by_product(events(spark, root))
+    return cs.price_zscore_by_product(stored_events(spark, root))
 
 
 def user_running_spend(spark: SparkSession, root: str) -> DataFrame:
-    return cs.user_running_spend(events(spark, root))
+    return cs.user_running_spend(stored_events(spark, root))
 
 
 def hourly_unique_users_approx(spark: SparkSession, root: str) -> DataFrame:

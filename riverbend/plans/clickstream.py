@@ -85,13 +85,13 @@ def hourly_summary_serving(events: DataFrame, cutoff: str) -> DataFrame:
     and the union equals the hourly summary over all events.
     """
     edge = F.to_timestamp(F.lit(cutoff))
-    batch = events_hourly_summary(events.filter(F.col("event_ts") < edge)).withColumn(
-        "source", F.lit("batch")
-    )
-    speed = events_hourly_summary(events.filter(F.col("event_ts") >= edge)).withColumn(
-        "source", F.lit("speed")
-    )
-    return batch.unionByName(speed)
+    hour = F.date_trunc("hour", "event_ts")
+    # The side is a function of the hour, so one aggregate serves both sides.
+    side = F.when(hour < edge, F.lit("batch")).otherwise(F.lit("speed"))
+    return events.groupBy(hour.alias("hour"), "action", "category", "country", side.alias("source")).agg(
+        *_summary_measures()
+    ).select("hour", "action", "category", "country", "event_count", "total_revenue", "avg_price",
+             "unique_users", "unique_sessions", "source")
 
 
 def gold_daily(events: DataFrame) -> DataFrame:
@@ -244,7 +244,16 @@ def user_event_enrichment(events: DataFrame, salts: int = 16) -> DataFrame:
         F.coalesce(F.sum(F.when(is_buy, amount())), F.lit(0)).cast(MONEY).alias("user_revenue"),
     )
     slim = events.select("event_id", "user_id", "event_ts")
-    joined = skew.join_salted(slim, totals, "user_id", ["event_id"], salts=salts)
+    # The totals already count each user's events: hot users are read off them,
+    # and at most 1 / min_share users can hold min_share of all events.
+    min_share = 0.01
+    everything = totals.agg(F.sum("user_events").alias("_all"))
+    hot = (
+        totals.select("user_id", "user_events")
+        .crossJoin(F.broadcast(everything))
+        .filter(F.col("user_events") >= F.col("_all") * min_share)
+    )
+    joined = skew.join_salted(slim, totals, "user_id", ["event_id"], salts=salts, min_share=min_share, hot=hot)
     return joined.select("event_id", "user_id", "event_ts", "user_events", "first_seen", "user_revenue")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbend.operators import ranking
+from riverbend.operators.broadcast import small_enough
 from riverbend.operators.dedup import first_by
 from riverbend.session import ensure_checkpoint_dir
 
@@ -154,6 +155,25 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
+def treaty_matches(facts: DataFrame, treaties: DataFrame, date_col: str) -> DataFrame:
+    """Pairs of a fact row and each treaty in force on its ``date_col`` for its product.
+
+    ``treaties`` carries ``_tp`` (its product, NULL = all products),
+    ``start_date`` and ``end_date``.  A treaty book is small, so it is
+    broadcast once its size is checked; a large one is instead expanded to
+    one row per product it covers and equi-joined on the product.
+    """
+    in_force = (F.col("start_date") <= F.col(date_col)) & (F.col(date_col) <= F.col("end_date"))
+    if small_enough(treaties):
+        cond = (F.col("_tp").isNull() | (F.col("_tp") == F.col("product_code"))) & in_force
+        return facts.join(F.broadcast(treaties), cond, "inner")
+    products = facts.select(F.col("product_code").alias("_p")).distinct()
+    specific = treaties.filter(F.col("_tp").isNotNull()).withColumn("_p", F.col("_tp"))
+    generic = treaties.filter(F.col("_tp").isNull()).crossJoin(products)
+    expanded = specific.unionByName(generic)
+    return facts.join(expanded, (F.col("product_code") == F.col("_p")) & in_force, "inner").drop("_p")
+
+
 def premium_kpis(policies: DataFrame, treaties: DataFrame) -> DataFrame:
     """Gross and net written premium, new business and retention per product and year.
 
@@ -172,13 +192,8 @@ def premium_kpis(policies: DataFrame, treaties: DataFrame) -> DataFrame:
     qs = treaties.filter(F.col("treaty_type") == "QUOTA_SHARE").select(
         F.col("product_code").alias("_tp"), "start_date", "end_date", "cession_percentage"
     )
-    cond = (
-        (F.col("_tp").isNull() | (F.col("_tp") == F.col("product_code")))
-        & (F.col("start_date") <= F.col("effective_date"))
-        & (F.col("effective_date") <= F.col("end_date"))
-    )
     ceded_pct = (
-        p.join(F.broadcast(qs), cond, "inner")
+        treaty_matches(p, qs, "effective_date")
         .groupBy("policy_id")
         .agg(F.sum("cession_percentage").alias("_pct"))
     )
@@ -596,12 +611,7 @@ def reinsurance_split(claims: DataFrame, policies: DataFrame, treaties: DataFram
         "retention_limit",
         "treaty_limit",
     )
-    cond = (
-        (F.col("start_date") <= F.col("loss_date"))
-        & (F.col("loss_date") <= F.col("end_date"))
-        & (F.col("_tp").isNull() | (F.col("_tp") == F.col("product_code")))
-    )
-    cand = c.join(F.broadcast(t), cond, "inner").select(
+    cand = treaty_matches(c, t, "loss_date").select(
         "claim_id",
         F.col("_tp").isNull().cast("int").alias("_generic"),
         (-F.datediff("start_date", F.lit("1970-01-01").cast("date"))).alias("_latest"),

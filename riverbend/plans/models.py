@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riverbend.operators.broadcast import broadcast_checked
 from riverbend.plans import insurance as ins
 
 MONEY18 = "decimal(18,2)"
@@ -42,10 +43,10 @@ def rated_premium(
     after them; every component is rounded half-up to cents.
     """
     q = (
-        quotes.join(F.broadcast(band_surcharge), "risk_band", "left")
-        .join(F.broadcast(channel_discount), "channel", "left")
-        .join(F.broadcast(region_tax), "region", "left")
-        .join(F.broadcast(policy_fee), "product_code", "left")
+        quotes.join(broadcast_checked(band_surcharge), "risk_band", "left")
+        .join(broadcast_checked(channel_discount), "channel", "left")
+        .join(broadcast_checked(region_tax), "region", "left")
+        .join(broadcast_checked(policy_fee), "product_code", "left")
     )
     base = F.col("base_premium")
     surcharges = F.round(base * F.coalesce(F.col("surcharge_pct"), F.lit(0)) / 100, 2)

@@ -39,3 +39,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    For inputs that a job scans more than once and that are expensive to
+    derive: later scans read the written columns (pruned, with statistics)
+    instead of re-deriving them, and the lineage is cut, so a lost executor
+    re-reads files rather than recomputing the derivation.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

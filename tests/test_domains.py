@@ -251,3 +251,15 @@ def test_mask_pii(spark):
     assert got["H1"].email_masked == "j***@example.com" and got["H1"].phone_masked == "******4567"
     assert got["H2"].email_masked == "***" and got["H2"].phone_masked == "**********"
     assert got["H2"].national_id_hash is None and got["H3"].email_masked is None
+
+
+def test_treaty_fallback_join_equals_broadcast(spark, small_dir, monkeypatch):
+    from riverbend.sources.tables import load
+
+    claims, policies, treaties = (load(spark, small_dir, n) for n in ("claims", "policies", "treaties"))
+    broadcast = sorted(ins.reinsurance_split(claims, policies, treaties).collect())
+    monkeypatch.setattr(ins, "small_enough", lambda df, max_rows=0: False)
+    shuffled = sorted(ins.reinsurance_split(claims, policies, treaties).collect())
+    assert broadcast == shuffled
+    kpis_b = sorted(map(tuple, ins.premium_kpis(policies, treaties).collect()), key=str)
+    assert len(kpis_b) > 0
