@@ -120,3 +120,7 @@ def click_publish(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_summary_serving(spark: SparkSession, root: str) -> DataFrame:
     return cs.hourly_summary_serving(events(spark, root), "2026-02-01 00:00:00")
+
+
+def click_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return cs.conversion_funnel(events(spark, root))

@@ -418,3 +418,29 @@ def window_stats(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.sum(amount()).cast(MONEY).alias("revenue")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action", "events", "revenue")
 
+
+
+def conversion_funnel(events: DataFrame) -> DataFrame:
+    """Daily view -> add-to-cart -> purchase funnel per product.
+
+    Counts distinct users reaching each step on the UTC day (a user counts
+    at a step when they have at least one event of that action for the
+    product that day) and the step-to-step conversion rates.  Users are
+    first reduced to one row per (day, product, user), so the distinct
+    counts need no per-group buffers.
+    """
+    per_user = events.groupBy(F.to_date("event_ts").alias("event_date"), "product", "user_id").agg(
+        F.max((F.col("action") == "view").cast("int")).alias("_v"),
+        F.max((F.col("action") == "add_to_cart").cast("int")).alias("_c"),
+        F.max((F.col("action") == "purchase").cast("int")).alias("_p"),
+    )
+    g = per_user.groupBy("event_date", "product").agg(
+        F.sum("_v").cast("bigint").alias("viewers"),
+        F.sum("_c").cast("bigint").alias("carters"),
+        F.sum("_p").cast("bigint").alias("buyers"),
+    )
+    return g.select(
+        "*",
+        F.when(F.col("viewers") > 0, F.col("carters") / F.col("viewers")).alias("view_to_cart"),
+        F.when(F.col("carters") > 0, F.col("buyers") / F.col("carters")).alias("cart_to_purchase"),
+    )

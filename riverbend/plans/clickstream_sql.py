@@ -321,3 +321,18 @@ SELECT date_trunc('hour', event_ts) AS window_start, date_trunc('hour', event_ts
 FROM events WHERE created_at <= date_trunc('hour', event_ts) + INTERVAL 3 HOUR
 GROUP BY ALL
 """)
+
+CLICK_CONVERSION_FUNNEL = _with_events("""
+, u AS (
+    SELECT CAST(event_ts AS DATE) AS event_date, product, user_id,
+           max(CASE WHEN action = 'view' THEN 1 ELSE 0 END) AS v,
+           max(CASE WHEN action = 'add_to_cart' THEN 1 ELSE 0 END) AS c,
+           max(CASE WHEN action = 'purchase' THEN 1 ELSE 0 END) AS p
+    FROM events GROUP BY ALL
+)
+SELECT event_date, product, CAST(sum(v) AS BIGINT) AS viewers, CAST(sum(c) AS BIGINT) AS carters,
+       CAST(sum(p) AS BIGINT) AS buyers,
+       CASE WHEN sum(v) > 0 THEN CAST(sum(c) AS DOUBLE) / sum(v) END AS view_to_cart,
+       CASE WHEN sum(c) > 0 THEN CAST(sum(p) AS DOUBLE) / sum(c) END AS cart_to_purchase
+FROM u GROUP BY ALL
+""")

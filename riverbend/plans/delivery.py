@@ -232,3 +232,17 @@ def current_order_status(order_events: DataFrame) -> DataFrame:
     return latest.join(counts, "order_id").select(
         "order_id", F.col("event_type").alias("status"), F.col("event_time").alias("last_event_time"), "events"
     )
+
+
+def zone_hourly_on_time(order_events: DataFrame, orders: DataFrame) -> DataFrame:
+    """Delivered orders and the share delivered on time, per zone and hour of the order.
+
+    On time means the delivery took no longer than the order's expected
+    duration; orders without a delivery or an expectation are not counted.
+    """
+    flags = delivery_delay_flags(order_events, orders).filter(F.col("is_late").isNotNull())
+    o = flags.join(orders.select("order_id", "zone", "order_time"), "order_id")
+    g = o.groupBy("zone", F.date_trunc("hour", "order_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("delivered"), F.sum(1 - F.col("is_late")).cast("bigint").alias("on_time")
+    )
+    return g.withColumn("on_time_pct", F.col("on_time") / F.col("delivered") * 100)

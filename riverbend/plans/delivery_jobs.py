@@ -49,3 +49,7 @@ def event_shift_asof(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_inactivity_gaps(spark: SparkSession, root: str) -> DataFrame:
     return dl.customer_inactivity_gaps(load(spark, root, "delivery_orders"))
+
+
+def zone_hourly_on_time(spark: SparkSession, root: str) -> DataFrame:
+    return dl.zone_hourly_on_time(load(spark, root, "order_events"), load(spark, root, "delivery_orders"))

@@ -146,3 +146,10 @@ SELECT order_id, arg_max(event_type, (event_time, event_id)) AS status, max(even
        count(*) AS events
 FROM ev GROUP BY order_id
 """
+
+ZONE_HOURLY_ON_TIME = f"""
+WITH f AS ({DELIVERY_DELAY_FLAGS})
+SELECT o.zone, date_trunc('hour', o.order_time) AS hour, count(*) AS delivered,
+       CAST(sum(1 - f.is_late) AS BIGINT) AS on_time, CAST(sum(1 - f.is_late) AS DOUBLE) / count(*) * 100 AS on_time_pct
+FROM f JOIN delivery_orders o USING (order_id) WHERE f.is_late IS NOT NULL GROUP BY ALL
+"""

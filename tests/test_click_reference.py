@@ -30,6 +30,7 @@ CASES = [
     (jobs.user_running_spend, sql.USER_RUNNING_SPEND),
     (jobs.click_topic_batch_read, sql.CLICK_TOPIC_BATCH_READ),
     (jobs.click_json_paths, sql.CLICK_JSON_PATHS),
+    (jobs.click_conversion_funnel, sql.CLICK_CONVERSION_FUNNEL),
 ]
 
 
