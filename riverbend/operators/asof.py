@@ -45,6 +45,10 @@ def asof_join(
     payload = list(dict.fromkeys([*order_fields, *right_cols]))
     lcols = left.columns
 
+    # Left rows without a key or time cannot match; they bypass the scan so
+    # they never gather in one window partition.
+    unmatched = left.filter(F.col(key).isNull() | F.col(left_ts).isNull())
+    left = left.filter(F.col(key).isNotNull() & F.col(left_ts).isNotNull())
     lside = left.select(
         F.col(key).alias("_k"),
         F.col(left_ts).alias("_t"),
@@ -80,10 +84,12 @@ def asof_join(
 
     lrows = scanned.filter(F.col("_kind") == 1)
     lrows = lrows.join(per_b, ["_k", "_b"], "left")
-    match = F.when(
-        F.col("_k").isNotNull() & F.col("_t").isNotNull(), F.coalesce(F.col("_near"), F.col("_carry"))
-    )
-    return lrows.select(
+    match = F.coalesce(F.col("_near"), F.col("_carry"))
+    matched = lrows.select(
         *[F.col(f"_l.{c}").alias(c) for c in lcols],
         *[match.getField(c).alias(prefix + c) for c in right_cols],
     )
+    types = dict(right.select(*right_cols).dtypes)
+    return matched.unionByName(
+        unmatched.select(*lcols, *[F.lit(None).cast(types[c]).alias(prefix + c) for c in right_cols])
+    )

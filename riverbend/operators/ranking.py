@@ -44,14 +44,25 @@ def top_n_with_ties(
 def nth_highest(df: DataFrame, by: Sequence[str], metric: str, n: int) -> DataFrame:
     """Rows at the ``n``-th highest distinct non-NULL ``metric`` of their group.
 
-    The distinct values are ranked first (one row per group and value), and
-    the rows are joined back; groups with fewer than ``n`` values give none.
+    The n-th distinct value is found in ``n`` rounds of a per-group ``max``
+    over the values below the previous round's maximum.  Each round is an
+    aggregate that combines map-side, so a group with many rows is never
+    sorted in one task.  Groups with fewer than ``n`` values give no rows.
+    NULL group keys form a group.
     """
-    values = df.filter(F.col(metric).isNotNull()).select(*by, metric).distinct()
-    w = Window.partitionBy(*by).orderBy(F.col(metric).desc())
-    nth = values.withColumn("_r", F.dense_rank().over(w)).filter(F.col("_r") == n).drop("_r")
-    cond = [df[c].eqNullSafe(nth[c]) for c in by] + [df[metric] == nth[metric]]
-    return df.join(nth, cond, "left_semi")
+    names = [f"_g{i}" for i in range(len(by))]
+    values = df.filter(F.col(metric).isNotNull()).select(
+        *[F.col(c).alias(g) for c, g in zip(by, names)], F.col(metric).alias("_v")
+    )
+    level = values.groupBy(*names).agg(F.max("_v").alias("_m"))
+    for _ in range(n - 1):
+        below = values.join(
+            level.select(*[F.col(g).alias(g + "_l") for g in names], "_m"),
+            [F.col(g).eqNullSafe(F.col(g + "_l")) for g in names],
+        ).filter(F.col("_v") < F.col("_m"))
+        level = below.groupBy(*names).agg(F.max("_v").alias("_m"))
+    cond = [df[c].eqNullSafe(level[g]) for c, g in zip(by, names)] + [df[metric] == level["_m"]]
+    return df.join(level, cond, "left_semi")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:

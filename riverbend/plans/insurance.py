@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riverbend.operators import ranking
 from riverbend.operators.broadcast import small_enough
 from riverbend.operators.dedup import first_by
+from riverbend.operators.stats import exact_quantiles
 from riverbend.session import ensure_checkpoint_dir
 
 MONEY = "decimal(38,2)"
@@ -229,10 +230,16 @@ def premium_kpis(policies: DataFrame, treaties: DataFrame) -> DataFrame:
 
 
 def median_premium_by_product(policies: DataFrame) -> DataFrame:
-    """Exact median premium per product (mean of the two middle values for even counts)."""
-    return policies.groupBy("product_code").agg(
-        F.count("premium_amount").alias("policies"),
-        F.median(F.col("premium_amount").cast("double")).alias("median_premium"),
+    """Exact median premium per product (mean of the two middle values for even counts).
+
+    Products with no premium at all still get a row (0 policies, NULL median).
+    """
+    products = policies.select("product_code").distinct()
+    q = exact_quantiles(policies, ["product_code"], "premium_amount", [0.5])
+    return _null_safe_join(products, q, ["product_code"], "left").select(
+        "product_code",
+        F.coalesce(F.col("n"), F.lit(0)).alias("policies"),
+        F.col("q0").alias("median_premium"),
     )
 
 
@@ -491,21 +498,27 @@ def claim_zscore_anomalies(claims: DataFrame) -> DataFrame:
 
 
 def claim_rule_flags(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """0/1 flags per claim: early claim, round amount, frequent claimant (holder)."""
+    """0/1 flags per claim: early claim, round amount, frequent claimant (holder).
+
+    The 365-day claim count runs as a range window per holder; claims with
+    no known holder cannot be frequent and skip the window, so they never
+    gather in one partition.
+    """
     pol = policies.select("policy_id", "effective_date", "policyholder_id")
     c = claims.join(pol, "policy_id", "left")
-    day = F.datediff(F.col("loss_date"), F.lit("1970-01-01").cast("date"))
-    w = Window.partitionBy("policyholder_id").orderBy(day).rangeBetween(-364, 0)
-    recent = F.count(F.lit(1)).over(w)
     early = F.coalesce((F.datediff("loss_date", "effective_date") < 30).cast("int"), F.lit(0))
     amt = F.col("claimed_amount")
     round_amount = F.coalesce(((amt != 0) & (F.pmod(amt, F.lit(1000)) == 0)).cast("int"), F.lit(0))
-    return c.select(
-        "claim_id",
-        early.alias("early"),
-        round_amount.alias("round_amount"),
-        F.when(F.col("policyholder_id").isNotNull() & (recent > 3), 1).otherwise(0).alias("frequent"),
+    day = F.datediff(F.col("loss_date"), F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("policyholder_id").orderBy(day).rangeBetween(-364, 0)
+    known = c.filter(F.col("policyholder_id").isNotNull()).select(
+        "claim_id", early.alias("early"), round_amount.alias("round_amount"),
+        (F.count(F.lit(1)).over(w) > 3).cast("int").alias("frequent"),
     )
+    unknown = c.filter(F.col("policyholder_id").isNull()).select(
+        "claim_id", early.alias("early"), round_amount.alias("round_amount"), F.lit(0).alias("frequent")
+    )
+    return known.unionByName(unknown)
 
 
 def orphan_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
@@ -529,24 +542,23 @@ def second_largest_claim_by_type(claims: DataFrame) -> DataFrame:
 def claim_amount_profile(claims: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of claimed amounts per type."""
     x = F.col("claimed_amount").cast("double")
-    q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    g = claims.filter(F.col("claimed_amount").isNotNull()).groupBy("claim_type").agg(
+    moments = claims.filter(F.col("claimed_amount").isNotNull()).groupBy("claim_type").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("stddev"),
         F.min(x).alias("min"),
-        q.alias("_q"),
         F.max(x).alias("max"),
     )
-    return g.select(
+    q = exact_quantiles(claims, ["claim_type"], "claimed_amount", [0.25, 0.5, 0.75]).drop("n")
+    return _null_safe_join(moments, q, ["claim_type"], "left").select(
         "claim_type",
         "n",
         "mean",
         "stddev",
         "min",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+        F.col("q0").alias("q1"),
+        F.col("q1").alias("median"),
+        F.col("q2").alias("q3"),
         "max",
     )
 

@@ -196,3 +196,23 @@ def test_first_by_and_duplicates(spark):
     dups = spark.createDataFrame([(1, None), (1, None), (2, "a"), (3, "b"), (3, "b"), (3, "b")], "id int, s string")
     got = {(r.id, r.surplus) for r in duplicate_groups(dups, ["id"]).collect()}
     assert got == {(1, 1), (3, 2)}
+
+
+def test_exact_quantiles_match_sorting(spark):
+    from riverbend.operators.stats import exact_quantiles
+
+    rnd = random.Random(9)
+    rows = [(g, float(rnd.choice([rnd.randint(0, 50), rnd.random() * 1000]))) for g in ("a", "b", None) for _ in range(701)]
+    rows += [("c", 10.0), ("c", 20.0), ("c", 30.0), ("c", 40.0), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    # A near-zero bracket width (huge accuracy) makes brackets miss on purpose, exercising the exact fallback.
+    for acc in (10_000, 20, 10**9):
+        got = {r.g: r for r in exact_quantiles(df, ["g"], "x", [0.25, 0.5, 0.75], acc).collect()}
+        for g in ("a", "b", None, "c"):
+            xs = sorted(x for k, x in rows if k == g and x is not None)
+            for i, p in enumerate((0.25, 0.5, 0.75)):
+                pos = 1 + p * (len(xs) - 1)
+                lo, frac = int(pos), pos - int(pos)
+                want = xs[lo - 1] + frac * (xs[min(lo, len(xs) - 1)] - xs[lo - 1])
+                assert abs(getattr(got[g], f"q{i}") - want) < 1e-9, (g, p, acc)
+    assert got["c"].q1 == 25.0
