@@ -148,11 +148,13 @@ def start_closed_windows(
     Rows whose event time is behind the watermark (the greatest event time
     seen minus ``delay``) are dropped, and the query reports them as
     ``numRowsDroppedByWatermark``; late rows within the delay still update
-    their open window.  The file sink's log makes the output exactly-once.
+    their open window.  Redelivered event ids are dropped under the same
+    watermark.  The file sink's log makes the output exactly-once.
     """
     valid = parse_click_messages(messages).filter(F.size("reasons") == 0)
     agg = (
         valid.withWatermark("event_ts", delay)
+        .dropDuplicatesWithinWatermark(["event_id"])
         .groupBy(F.window("event_ts", "1 hour").alias("w"), "action")
         .agg(F.count(F.lit(1)).alias("events"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action", "events")
