@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbend.operators import asof, intervals, transitions
+from riverbend.operators import asof, intervals, sequences, transitions
 from riverbend.operators.dedup import first_by
 
 PLACED, ACCEPTED, PICKED_UP, DELIVERED, CANCELLED = (
@@ -207,13 +207,18 @@ def event_shift_asof(order_events: DataFrame, shifts: DataFrame) -> DataFrame:
 
 def customer_inactivity_gaps(orders: DataFrame, days: int = 30) -> DataFrame:
     """Orders placed after more than ``days`` days without an order from the customer."""
-    w = Window.partitionBy("customer_id").orderBy("order_time", "order_id")
-    o = orders.select(
+    base = orders.select("order_id", "customer_id", "order_time")
+    # Previous order per customer, lagged within (customer, month) with a carry
+    # across months, so one very busy customer is spread over its months.
+    o = sequences.previous_in_key(
+        base, "customer_id", ["order_time", "order_id"], F.date_trunc("month", "order_time"),
+        ["order_id", "order_time"],
+    ).select(
         "order_id",
         "customer_id",
         "order_time",
-        F.lag("order_id").over(w).alias("previous_order_id"),
-        F.datediff(F.to_date("order_time"), F.to_date(F.lag("order_time").over(w))).alias("gap_days"),
+        "previous_order_id",
+        F.datediff(F.to_date("order_time"), F.to_date("previous_order_time")).alias("gap_days"),
     )
     return o.filter(F.col("gap_days") > days).select(
         "order_id", "customer_id", "order_time", "previous_order_id", F.col("gap_days").cast("int")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbend.operators import ranking
+from riverbend.operators import ranking, sequences
 from riverbend.operators.broadcast import small_enough
 from riverbend.operators.dedup import first_by
 from riverbend.operators.stats import exact_quantiles
@@ -458,11 +458,13 @@ def fraud_signals(claims: DataFrame, policies: DataFrame, holders: DataFrame) ->
     c = _null_safe_join(c, type_avg, ["claim_type"], "left")
     per_addr = c.filter(F.col("address").isNotNull()).groupBy("address").agg(F.count(F.lit(1)).alias("_at_addr"))
     c = c.join(per_addr, "address", "left")
-    seq = Window.partitionBy("policy_id").orderBy("loss_date", "claim_id")
+    # Position among the policy's claims, numbered per (policy, loss year) and
+    # offset by earlier years, so a policy with very many claims is spread out.
+    c = sequences.position_in_key(c, "policy_id", ["loss_date", "claim_id"], F.year("loss_date"), "claim_seq")
     return c.select(
         "claim_id",
         F.datediff("loss_date", "effective_date").alias("days_since_inception"),
-        F.row_number().over(seq).cast("int").alias("claim_seq"),
+        "claim_seq",
         ratio(F.col("claimed_amount"), F.col("_type_avg")).alias("amount_to_type_avg"),
         F.when(F.col("address").isNotNull(), F.col("_at_addr")).alias("claims_at_address"),
     )
@@ -500,20 +502,24 @@ def claim_zscore_anomalies(claims: DataFrame) -> DataFrame:
 def claim_rule_flags(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """0/1 flags per claim: early claim, round amount, frequent claimant (holder).
 
-    The 365-day claim count runs as a range window per holder; claims with
-    no known holder cannot be frequent and skip the window, so they never
-    gather in one partition.
+    The 365-day claim count runs as a range window over a holder's daily claim
+    counts; claims with no known holder cannot be frequent and skip it.
     """
     pol = policies.select("policy_id", "effective_date", "policyholder_id")
     c = claims.join(pol, "policy_id", "left")
     early = F.coalesce((F.datediff("loss_date", "effective_date") < 30).cast("int"), F.lit(0))
     amt = F.col("claimed_amount")
     round_amount = F.coalesce(((amt != 0) & (F.pmod(amt, F.lit(1000)) == 0)).cast("int"), F.lit(0))
+    # Claims per holder and day first, then a 365-day range window over days:
+    # the window holds one row per day with claims, whatever a holder's volume.
     day = F.datediff(F.col("loss_date"), F.lit("1970-01-01").cast("date"))
-    w = Window.partitionBy("policyholder_id").orderBy(day).rangeBetween(-364, 0)
-    known = c.filter(F.col("policyholder_id").isNotNull()).select(
+    holders = c.filter(F.col("policyholder_id").isNotNull())
+    daily = holders.groupBy("policyholder_id", day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("policyholder_id").orderBy("_day").rangeBetween(-364, 0)
+    daily = daily.withColumn("_recent", F.sum("_n").over(w))
+    known = holders.withColumn("_day", day).join(daily, ["policyholder_id", "_day"]).select(
         "claim_id", early.alias("early"), round_amount.alias("round_amount"),
-        (F.count(F.lit(1)).over(w) > 3).cast("int").alias("frequent"),
+        (F.col("_recent") > 3).cast("int").alias("frequent"),
     )
     unknown = c.filter(F.col("policyholder_id").isNull()).select(
         "claim_id", early.alias("early"), round_amount.alias("round_amount"), F.lit(0).alias("frequent")

@@ -216,3 +216,19 @@ def test_exact_quantiles_match_sorting(spark):
                 want = xs[lo - 1] + frac * (xs[min(lo, len(xs) - 1)] - xs[lo - 1])
                 assert abs(getattr(got[g], f"q{i}") - want) < 1e-9, (g, p, acc)
     assert got["c"].q1 == 25.0
+
+
+def test_two_level_position_and_previous_match_brute_force(spark):
+    rnd = random.Random(21)
+    rows = []
+    for i in range(400):
+        rows.append((rnd.choice(["a", "a", "a", "b", "c"]), T0 + dt.timedelta(days=rnd.randint(0, 400)), i))
+    df = spark.createDataFrame(rows, "k string, t timestamp, id int")
+    bucket = F.date_trunc("month", "t")
+    pos = {r.id: r.position for r in sequences.position_in_key(df, "k", ["t", "id"], bucket).collect()}
+    prev = {r.id: (r.previous_id, r.previous_t) for r in sequences.previous_in_key(df, "k", ["t", "id"], bucket, ["id", "t"]).collect()}
+    for k in ("a", "b", "c"):
+        mine = sorted([r for r in rows if r[0] == k], key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(mine):
+            assert pos[r[2]] == i + 1
+            assert prev[r[2]] == ((mine[i - 1][2], mine[i - 1][1]) if i else (None, None))
