@@ -610,7 +610,7 @@ def claim_description_words(claims: DataFrame) -> DataFrame:
 def reinsurance_split(claims: DataFrame, policies: DataFrame, treaties: DataFrame) -> DataFrame:
     """Ceded and retained shares of each claim under the treaty in force at the loss date.
 
-    The treaty table is a handful of contracts, joined by broadcast; among
+    The treaty book is small and joined by broadcast once its size is checked; among
     applying treaties a product-specific one beats an all-products one, then
     the latest start, then the smallest id.  Quota share cedes a percentage;
     excess of loss cedes the part above the retention up to the limit.
