@@ -185,3 +185,31 @@ def start_dedup(
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
+
+
+def start_hourly_unique_users(
+    messages: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_delay: str = "3 hours 10 minutes",
+    rsd: float = 0.01,
+) -> StreamingQuery:
+    """Events and approximate distinct users per hour and action, maintained on the stream.
+
+    Exact distinct counts are not supported by streaming aggregation; the
+    HyperLogLog++ sketch is, and merges across micro-batches in fixed
+    memory.  Changed hours are logged per batch (update mode).
+    """
+    valid = parse_click_messages(messages).filter(F.size("reasons") == 0)
+    unique = valid.withWatermark("event_ts", state_delay).dropDuplicatesWithinWatermark(["event_id"])
+    agg = unique.groupBy(F.window("event_ts", "1 hour").alias("w"), "action").agg(
+        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("approx_users")
+    ).select(F.col("w.start").alias("hour"), "action", "events", "approx_users")
+    return (
+        agg.writeStream.outputMode("update")
+        .foreachBatch(lambda df, batch_id: write_batch(df, out_path, batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
