@@ -75,3 +75,26 @@ def test_renewal_chains_match_brute_force(spark, sf_dir):
 
     got = {r.policy_id: (r.root_policy_id, r.depth) for r in insurance_jobs.renewal_chains(spark, sf_dir).collect()}
     assert got == {p: walk(p) for p in ids}
+
+
+def test_ceded_plus_retained_is_gross(spark, sf_dir):
+    split = insurance_jobs.reinsurance_split(spark, sf_dir)
+    assert split.filter(F.col("ceded") + F.col("retained") != F.col("gross")).count() == 0
+    assert split.filter(F.col("ceded") < 0).count() == 0
+
+
+def test_scd2_ranges_never_overlap(spark, sf_dir):
+    from riverbend.plans import history_jobs
+
+    for dim, key in (
+        (history_jobs.holder_scd2_merge(spark, sf_dir), "policyholder_id"),
+        (history_jobs.policy_versions_from_log(spark, sf_dir), "policy_id"),
+    ):
+        rows = {}
+        for r in dim.collect():
+            rows.setdefault(getattr(r, key), []).append((r.valid_from, r.valid_to, r.is_current))
+        for versions in rows.values():
+            versions.sort(key=lambda v: v[0])
+            assert sum(1 for v in versions if v[2]) == 1
+            for (f1, t1, _), (f2, _, _) in zip(versions, versions[1:]):
+                assert t1 is not None and f1 <= t1 < f2
