@@ -22,18 +22,20 @@ def evaluate_once(df: DataFrame, keep: Column | None = None) -> DataFrame:
     return df.select(F.inline(row))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
     """Spread a batch input round-robin when it arrives in too few splits.
 
     Parsing JSON costs far more per row than moving its bytes, so when the
     input has fewer splits than the cluster has task slots (a file with few
     row groups, one hot topic partition) the rows are redistributed before
     the parse.  Inputs that already have enough splits pass through
-    unchanged, as do streaming frames.
+    unchanged, as do streaming frames.  With ``keys`` (columns that tell
+    rows apart) rows are hash-partitioned on them, which is deterministic on
+    retry without the per-partition sort a round-robin split needs.
     """
     if df.isStreaming:
         return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, *keys) if keys else df.repartition(target)
     return df

@@ -27,7 +27,8 @@ def amount() -> Column:
 
 def checked_messages(messages: DataFrame, keep: str = "all") -> DataFrame:
     """Messages with their typed fields and the list of failed rules (``keep``: all, valid, invalid)."""
-    return parse_click_messages(spread(messages.select("partition", "offset", "timestamp", "value")), keep)
+    spread_out = spread(messages.select("partition", "offset", "timestamp", "value"), keys=("partition", "offset"))
+    return parse_click_messages(spread_out, keep)
 
 
 def valid_click_events(messages: DataFrame) -> DataFrame:
