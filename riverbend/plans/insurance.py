@@ -395,6 +395,13 @@ def validate_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
     return c.withColumn("failed_rules", rules).withColumn("is_valid", F.size("failed_rules") == 0)
 
 
+def write_claims_split(checked: DataFrame, valid_path: str, rejected_path: str) -> None:
+    """Write valid claims onward and quarantine rejected ones with the rules they break."""
+    checked = checked.drop("_known", "_eff", "_exp", "_product", "_region")
+    checked.filter(F.col("is_valid")).drop("failed_rules", "is_valid").write.mode("overwrite").parquet(valid_path)
+    checked.filter(~F.col("is_valid")).drop("is_valid").write.mode("overwrite").parquet(rejected_path)
+
+
 def claims_daily_mart(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Valid claims with a report date, by report day, product, region and status."""
     v = validate_claims(claims, policies).filter(F.col("is_valid") & F.col("report_date").isNotNull())
