@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riverbend.operators import scd, transitions
 from riverbend.operators.dedup import duplicate_groups, first_by
+from riverbend.sources import versions
 
 # Attributes whose changes open a new policy version.
 POLICY_TRACKED = ("premium_amount", "sum_insured", "risk_band", "policy_status")
@@ -207,3 +208,30 @@ def holder_contact_fill_forward(extracts: DataFrame) -> DataFrame:
         F.last("email", ignorenulls=True).over(run).alias("email_filled"),
         F.last("phone", ignorenulls=True).over(run).alias("phone_filled"),
     )
+
+
+def apply_holder_day(spark, dim_base: str, holders: DataFrame, extracts: DataFrame, day: str) -> DataFrame:
+    """One daily run of the SCD2 holder dimension, written as a new version.
+
+    Reads the latest version before ``day`` (or starts from the holder master,
+    one version per holder from ``customer_since``), applies that day's
+    extract rows and writes ``version=day``.  The version read is never the
+    one written, and rerunning a day gives the same rows.
+    """
+    current = versions.read_version(spark, dim_base, before=day)
+    if current is None:
+        current = holders.select(
+            "policyholder_id",
+            F.col("customer_since").alias("valid_from"),
+            F.lit(None).cast("date").alias("valid_to"),
+            F.lit(True).alias("is_current"),
+            *HOLDER_TRACKED,
+        )
+    staged = daily_holder_rows(extracts).filter(F.col("extract_date") == F.to_date(F.lit(day)))
+    new = scd.scd2_apply_day(current, staged, "policyholder_id", HOLDER_TRACKED, day)
+    return versions.write_version(new, dim_base, day)
+
+
+def upsert_holders_to(spark, holders: DataFrame, extracts: DataFrame, base: str, version: str) -> DataFrame:
+    """SCD1 holder table after the extracts, written as a new version beside the table it reads."""
+    return versions.write_version(holder_current(holders, extracts), base, version)

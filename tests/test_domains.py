@@ -263,3 +263,20 @@ def test_treaty_fallback_join_equals_broadcast(spark, small_dir, monkeypatch):
     assert broadcast == shuffled
     kpis_b = sorted(map(tuple, ins.premium_kpis(policies, treaties).collect()), key=str)
     assert len(kpis_b) > 0
+
+
+def test_daily_versioned_runs_equal_the_rebuild(spark, small_dir):
+    import tempfile
+
+    from riverbend.sources.tables import load
+
+    holders, ext = load(spark, small_dir, "policyholders"), load(spark, small_dir, "holder_extracts")
+    base = tempfile.mkdtemp(prefix="riverbend-dim-")
+    days = sorted({r.extract_date.isoformat() for r in ext.select("extract_date").distinct().collect()})
+    for day in days:
+        latest = hs.apply_holder_day(spark, base, holders, ext, day)
+    cols = ["policyholder_id", "valid_from", "valid_to", "is_current", *hs.HOLDER_TRACKED]
+    rebuilt = sorted(map(tuple, hs.holder_scd2(holders, ext).select(*cols).collect()), key=str)
+    assert sorted(map(tuple, latest.select(*cols).collect()), key=str) == rebuilt
+    rerun = hs.apply_holder_day(spark, base, holders, ext, days[-1])
+    assert sorted(map(tuple, rerun.select(*cols).collect()), key=str) == rebuilt
