@@ -124,3 +124,7 @@ def hourly_summary_serving(spark: SparkSession, root: str) -> DataFrame:
 
 def click_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     return cs.conversion_funnel(events(spark, root))
+
+
+def click_session_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return cs.session_attribution(events(spark, root))

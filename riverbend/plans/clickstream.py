@@ -445,3 +445,42 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
         F.when(F.col("viewers") > 0, F.col("carters") / F.col("viewers")).alias("view_to_cart"),
         F.when(F.col("carters") > 0, F.col("buyers") / F.col("carters")).alias("cart_to_purchase"),
     )
+
+
+def session_attribution(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Purchase revenue credited to the first and the last product viewed in each session.
+
+    Sessions are computed per user (a gap strictly above ``gap_seconds``
+    starts a new one).  Per session: the first and last viewed product (by
+    time, then event id) and the session's purchase revenue.  Per product:
+    sessions whose first view it was, and the revenue of sessions it opened
+    (first touch) and closed (last touch).  Sessions without a view credit
+    no product.
+    """
+    rows = sequences.session_starts(
+        events.select("user_id", "event_ts", "event_id", "action", "product", "price", "quantity"),
+        "user_id",
+        "event_ts",
+        "event_id",
+        gap_seconds,
+    )
+    is_view = F.col("action") == "view"
+    viewed = F.struct("event_ts", "event_id", "product")
+    per_session = rows.groupBy("user_id", "session_start").agg(
+        F.min(F.when(is_view, viewed)).alias("_first"),
+        F.max(F.when(is_view, viewed)).alias("_last"),
+        F.coalesce(F.sum(F.when(F.col("action") == "purchase", amount())), F.lit(0)).alias("_rev"),
+    )
+    first = per_session.filter(F.col("_first").isNotNull()).groupBy(F.col("_first.product").alias("product")).agg(
+        F.count(F.lit(1)).alias("sessions_started"), F.sum("_rev").alias("_ft")
+    )
+    last = per_session.filter(F.col("_last").isNotNull()).groupBy(F.col("_last.product").alias("product")).agg(
+        F.sum("_rev").alias("_lt")
+    )
+    j = first.join(last, "product", "full")
+    return j.select(
+        "product",
+        F.coalesce(F.col("sessions_started"), F.lit(0)).alias("sessions_started"),
+        F.coalesce(F.col("_ft"), F.lit(0)).cast(MONEY).alias("first_touch_revenue"),
+        F.coalesce(F.col("_lt"), F.lit(0)).cast(MONEY).alias("last_touch_revenue"),
+    )

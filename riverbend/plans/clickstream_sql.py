@@ -336,3 +336,29 @@ SELECT event_date, product, CAST(sum(v) AS BIGINT) AS viewers, CAST(sum(c) AS BI
        CASE WHEN sum(c) > 0 THEN CAST(sum(p) AS DOUBLE) / sum(c) END AS cart_to_purchase
 FROM u GROUP BY ALL
 """)
+
+CLICK_SESSION_ATTRIBUTION = _with_events("""
+, flagged AS (
+    SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL
+                     OR epoch_us(event_ts) - epoch_us(lag(event_ts) OVER w) > 1800000000 THEN 1 ELSE 0 END AS s
+    FROM events WINDOW w AS (PARTITION BY user_id ORDER BY event_ts, event_id)
+), numbered AS (
+    SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY event_ts, event_id ROWS UNBOUNDED PRECEDING) AS session_no
+    FROM flagged
+), per_session AS (
+    SELECT user_id, session_no,
+           arg_min(product, (event_ts, event_id)) FILTER (WHERE action = 'view') AS first_product,
+           arg_max(product, (event_ts, event_id)) FILTER (WHERE action = 'view') AS last_product,
+           coalesce(sum(price * quantity) FILTER (WHERE action = 'purchase'), 0) AS rev
+    FROM numbered GROUP BY ALL
+), f AS (
+    SELECT first_product AS product, count(*) AS n, sum(rev) AS ft FROM per_session
+    WHERE first_product IS NOT NULL GROUP BY 1
+), l AS (
+    SELECT last_product AS product, sum(rev) AS lt FROM per_session WHERE last_product IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(f.product, l.product) AS product, coalesce(f.n, 0) AS sessions_started,
+       CAST(coalesce(f.ft, 0) AS DECIMAL(38, 2)) AS first_touch_revenue,
+       CAST(coalesce(l.lt, 0) AS DECIMAL(38, 2)) AS last_touch_revenue
+FROM f FULL JOIN l ON f.product = l.product
+""")

@@ -31,6 +31,7 @@ CASES = [
     (jobs.click_topic_batch_read, sql.CLICK_TOPIC_BATCH_READ),
     (jobs.click_json_paths, sql.CLICK_JSON_PATHS),
     (jobs.click_conversion_funnel, sql.CLICK_CONVERSION_FUNNEL),
+    (jobs.click_session_attribution, sql.CLICK_SESSION_ATTRIBUTION),
 ]
 
 
