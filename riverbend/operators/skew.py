@@ -22,11 +22,9 @@ def key_profile(df: DataFrame, key: str | Column, name: str = "key") -> DataFram
     """Rows per key value and their share of all rows (NULL keys form a group)."""
     keyed = df.select((F.col(key) if isinstance(key, str) else key).alias(name))
     counts = keyed.groupBy(name).agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows").alias("_total"))
-    # A one-row aggregate, broadcast to every task.
-    return counts.crossJoin(F.broadcast(total)).select(
-        name, "rows", (F.col("rows") / F.col("_total")).alias("share")
-    )
+    # The total is a scalar subquery: one small aggregate, evaluated once.
+    total = counts.agg(F.sum("rows")).scalar()
+    return counts.select(name, "rows", (F.col("rows") / total).alias("share"))
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:

@@ -248,12 +248,8 @@ def user_event_enrichment(events: DataFrame, salts: int = 16) -> DataFrame:
     # The totals already count each user's events: hot users are read off them,
     # and at most 1 / min_share users can hold min_share of all events.
     min_share = 0.01
-    everything = totals.agg(F.sum("user_events").alias("_all"))
-    hot = (
-        totals.select("user_id", "user_events")
-        .crossJoin(F.broadcast(everything))
-        .filter(F.col("user_events") >= F.col("_all") * min_share)
-    )
+    everything = totals.agg(F.sum("user_events")).scalar()
+    hot = totals.select("user_id", "user_events").filter(F.col("user_events") >= everything * min_share)
     joined = skew.join_salted(slim, totals, "user_id", ["event_id"], salts=salts, min_share=min_share, hot=hot)
     return joined.select("event_id", "user_id", "event_ts", "user_events", "first_seen", "user_revenue")
 

@@ -162,17 +162,22 @@ def treaty_matches(facts: DataFrame, treaties: DataFrame, date_col: str) -> Data
     ``treaties`` carries ``_tp`` (its product, NULL = all products),
     ``start_date`` and ``end_date``.  A treaty book is small, so it is
     broadcast once its size is checked; a large one is instead expanded to
-    one row per product it covers and equi-joined on the product.
+    one row per month it covers and equi-joined on (product, month), or on
+    the month alone for all-product treaties.
     """
     in_force = (F.col("start_date") <= F.col(date_col)) & (F.col(date_col) <= F.col("end_date"))
     if small_enough(treaties):
         cond = (F.col("_tp").isNull() | (F.col("_tp") == F.col("product_code"))) & in_force
         return facts.join(F.broadcast(treaties), cond, "inner")
-    products = facts.select(F.col("product_code").alias("_p")).distinct()
-    specific = treaties.filter(F.col("_tp").isNotNull()).withColumn("_p", F.col("_tp"))
-    generic = treaties.filter(F.col("_tp").isNull()).crossJoin(products)
-    expanded = specific.unionByName(generic)
-    return facts.join(expanded, (F.col("product_code") == F.col("_p")) & in_force, "inner").drop("_p")
+    months = F.explode(F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH")))
+    covered = treaties.withColumn("_tm", months)
+    dated = facts.withColumn("_m", F.trunc(F.col(date_col), "month"))
+    specific = dated.join(
+        covered.filter(F.col("_tp").isNotNull()),
+        (F.col("product_code") == F.col("_tp")) & (F.col("_m") == F.col("_tm")) & in_force,
+    )
+    generic = dated.join(covered.filter(F.col("_tp").isNull()), (F.col("_m") == F.col("_tm")) & in_force)
+    return specific.unionByName(generic).drop("_m", "_tm")
 
 
 def premium_kpis(policies: DataFrame, treaties: DataFrame) -> DataFrame:
