@@ -110,10 +110,8 @@ def parse_click_messages(messages: DataFrame, keep: str = "all") -> DataFrame:
     user_id = F.when(F.col("_k_user_id") == "BIGINT", _get("$.user_id", "int"))
     quantity = F.when(F.col("_k_quantity") == "BIGINT", _get("$.quantity", "int"))
     price_kind = F.col("_k_price")
-    price_raw = F.when(
-        (price_kind == "BIGINT") | (price_kind == "DOUBLE") | price_kind.startswith("DECIMAL"),
-        _get("$.price", "decimal(38,18)"),
-    )
+    is_number = (price_kind == "BIGINT") | (price_kind == "DOUBLE") | price_kind.startswith("DECIMAL")
+    price_raw = F.when(is_number, _get("$.price", "decimal(38,18)"))
     price_cents = F.round(price_raw, 2)
     country = F.when(F.col("_k_country") == "STRING", _get("$.location.country", "string"))
     city = F.when(F.col("_k_city") == "STRING", _get("$.location.city", "string"))
@@ -150,11 +148,7 @@ def parse_click_messages(messages: DataFrame, keep: str = "all") -> DataFrame:
         missing_or_type(f, "a string", F.col(f"_k_{f}") == "STRING") for f in STRING_FIELDS
     ] + [
         missing_or_type("user_id", "a 32-bit integer", F.col("user_id").isNotNull()),
-        missing_or_type(
-            "price",
-            "a number",
-            (price_kind == "BIGINT") | (price_kind == "DOUBLE") | price_kind.startswith("DECIMAL"),
-        ),
+        missing_or_type("price", "a number", is_number),
         missing_or_type("quantity", "a 32-bit integer", F.col("quantity").isNotNull()),
         F.when(
             (F.col("_k_timestamp") == "STRING") & ~F.col("_ts_text").rlike(ISO_TIMESTAMP),
@@ -165,9 +159,7 @@ def parse_click_messages(messages: DataFrame, keep: str = "all") -> DataFrame:
             F.lit("timestamp is not a real instant"),
         ),
         F.when(
-            price_raw.isNull() & F.col("_k_price").isin("BIGINT", "DOUBLE")
-            | (F.col("_k_price").startswith("DECIMAL") & price_raw.isNull())
-            | (F.abs(F.col("_price")) >= PRICE_LIMIT),
+            is_number & (price_raw.isNull() | (F.abs(F.col("_price")) >= PRICE_LIMIT)),
             F.lit("price out of decimal(10,2) range"),
         ),
     ] + [
