@@ -80,3 +80,26 @@ def test_claims_split_is_written_onward_and_quarantined(spark):
     assert [r.claim_id for r in spark.read.parquet(ok).collect()] == ["c1"]
     rejected = spark.read.parquet(bad).collect()
     assert [(r.claim_id, list(r.failed_rules)) for r in rejected] == [("c2", ["unknown_policy"])]
+
+
+def test_clustered_files_cover_narrow_ranges(spark):
+    folder = tempfile.mkdtemp(prefix="riverbend-clustered-")
+    df = spark.range(0, 4000).select((F.col("id") * 7 % 4000).alias("k"), F.col("id"))
+    path = os.path.join(folder, "t")
+    files.write_clustered(df, path, ["k"], 4)
+    per_file = (
+        spark.read.parquet(path)
+        .groupBy(F.input_file_name().alias("f"))
+        .agg(F.min("k").alias("lo"), F.max("k").alias("hi"))
+        .orderBy("lo")
+        .collect()
+    )
+    assert len(per_file) == 4
+    assert all(a.hi < b.lo for a, b in zip(per_file, per_file[1:]))
+
+
+def test_text_round_trip(spark):
+    folder = tempfile.mkdtemp(prefix="riverbend-text-")
+    path = os.path.join(folder, "lines")
+    spark.createDataFrame([("a b",), ("c",)], "value string").write.text(path)
+    assert sorted(r.value for r in files.read_typed(spark, path, "text", None).collect()) == ["a b", "c"]
