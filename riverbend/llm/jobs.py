@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverbend.llm import bpe, fingerprints, packing, token_counts, token_files
+from riverbend.llm import bpe, fingerprints, near_duplicates, packing, token_counts, token_files
 from riverbend.session import checkpoint_root
 from riverbend.sources.tables import load
 
@@ -47,3 +47,8 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/token-files/{uuid.uuid4().hex}"
     token_files.write_token_files(load(spark, root, "documents"), path, vocabulary("word_bpe_49k.json"), END_ID)
     return token_files.read_checksums(spark, path)
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates of every document, by two-word shingles."""
+    return near_duplicates.near_duplicates(load(spark, root, "documents"), words=2)

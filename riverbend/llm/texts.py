@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Text characters that one call of a column function gets at most, unless a single text is longer.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 # A function from a list of texts (NULL as None) to one list or Arrow array per result column.
 TextFunction = Callable[[list], Sequence]
