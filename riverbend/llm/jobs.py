@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverbend.llm import bpe, fingerprints, near_duplicates, packing, token_counts, token_files
+from riverbend.llm import bpe, fingerprints, near_duplicates, packing, quality, token_counts, token_files
 from riverbend.session import checkpoint_root
 from riverbend.sources.tables import load
 
@@ -52,3 +52,8 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates of every document, by two-word shingles."""
     return near_duplicates.near_duplicates(load(spark, root, "documents"), words=2)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    return quality.quality_verdicts(load(spark, root, "documents"))
