@@ -6,8 +6,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riverbend.llm import bpe, fingerprints, near_duplicates, packing, quality, token_counts, token_files
+from riverbend.llm import bpe, fingerprints, language, near_duplicates, packing, quality, token_counts, token_files
 from riverbend.session import checkpoint_root
 from riverbend.sources.tables import load
 
@@ -57,3 +58,12 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it."""
     return quality.quality_verdicts(load(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a quarter of the documents is held out from training."""
+    documents = load(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    network = language.train_on(documents, ~held_out)
+    found = language.identify(documents, network)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
