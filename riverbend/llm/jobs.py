@@ -8,7 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbend.llm import bpe, fingerprints, language, near_duplicates, packing, quality, token_counts, token_files
+from riverbend.llm import (
+    bpe,
+    fingerprints,
+    html_text,
+    language,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    token_counts,
+    token_files,
+)
 from riverbend.session import checkpoint_root
 from riverbend.sources.tables import load
 
@@ -67,3 +78,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     network = language.train_on(documents, ~held_out)
     found = language.identify(documents, network)
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return html_text.extract_text(load(spark, root, "pages"))
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data and secrets in every document, by place and kind."""
+    return personal_data.find_personal_data(load(spark, root, "documents"))

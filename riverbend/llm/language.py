@@ -220,3 +220,9 @@ def identify(df: DataFrame, net: Network | None, text: str = "text", keep: Seque
         return run
 
     return map_texts(df, text, keep, "lang_pred string, score double", make)
+
+
+def documents_in_known_languages(df: DataFrame, net: Network | None, least: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows of ``df`` whose language is found with a score of ``least`` or more, with its columns."""
+    found = identify(df.select(F.struct("*").alias("document"), F.col(f"`{text}`").alias("text")), net, "text", ["document"])
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("document.*")

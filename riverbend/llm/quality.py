@@ -211,3 +211,17 @@ def quality_verdicts(
     )
     statistics = materialize(text_statistics(plain, "text", ["key", "lang", "source"]), "text-statistics")
     return judge(statistics, peer_limits(statistics)).drop("lang", "source").withColumnRenamed("key", key)
+
+
+def good_documents(df: DataFrame, text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:
+    """The rows of ``df`` that the quality rules keep, with its columns.
+
+    The statistics are computed twice, for the estimates and for the verdicts,
+    so that texts are neither stored again nor joined.
+    """
+    plain = df.select(
+        F.struct("*").alias("document"), F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("lang"), F.col(f"`{source}`").alias("source")
+    )
+    limits = peer_limits(materialize(text_statistics(plain, "text", ["lang", "source"]), "text-statistics"))
+    judged = judge(text_statistics(plain, "text", ["document", "lang", "source"]), limits)
+    return judged.where("kept").select("document.*")
