@@ -13,7 +13,7 @@ import re
 import sys
 import unicodedata
 from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from hashlib import sha256
 
@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 
 from riverbend.llm.texts import map_texts
 
-# Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+# Distinct strings whose ids a Python worker remembers, in each of two tables.
+REMEMBERED = 500_000
+# Separators that ``str.split`` knows besides white space.
+CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
 @lru_cache(1)
@@ -120,70 +122,115 @@ def merge_symbols(symbols: list[int], ranks: dict[tuple[int, int], int], merged:
     return [s for s in symbols if s >= 0]
 
 
-class WordIds(dict):
-    """Ids of words as little-endian unsigned 32-bit integers, computed at the first use of a word."""
+class Remembered(dict):
+    """Ids of strings as little-endian unsigned 32-bit integers, computed at the first use of a string.
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]):
+    When half full, the table becomes the old half; strings that are used again
+    move from there to the new one, and the others are forgotten at the next turn.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]):
         super().__init__()
         self.encode = encode
+        self.old: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self.encode(word))
-        if sys.byteorder == "big":
-            ids.byteswap()
-        value = ids.tobytes()
-        if len(word) < 64:
-            self[word] = value
-        return value
+    def __missing__(self, string: str) -> bytes:
+        ids = self.old.get(string)
+        if ids is None:
+            ids = self.encode(string)
+        if len(string) < 64:
+            self[string] = ids
+        return ids
+
+    def turn(self) -> None:
+        if len(self) > REMEMBERED // 2:
+            self.old = dict(self)
+            self.clear()
 
 
 class Encoder:
-    """Encode whole texts word by word; special strings in a text get their own ids."""
+    """Encode whole texts; special strings in a text get their own ids.
+
+    White space always ends a word, so a text is cut there first.  The parts
+    between, with their punctuation and capitals, recur often and are looked up.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, encode_word: Callable[[str], Iterable[int]] | None = None):
+    def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.words = WordIds(encode_word or self.encode_word)
+        self.parts = Remembered(self.encode_part)
+        self.words = Remembered(self.encode_word)
         self.find = word_pattern().findall
         special = sorted(vocabulary.special, key=len, reverse=True)
-        self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+        self.special = re.compile("|".join(map(re.escape, special))) if special else None
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
         data = word.encode()
         inner = self.vocabulary.inner
         symbols = [inner[b] for b in data]
         symbols[-1] = self.vocabulary.last[data[-1]]
-        return merge_symbols(symbols, self.vocabulary.ranks, self.vocabulary.merged)
+        ids = array("I", merge_symbols(symbols, self.vocabulary.ranks, self.vocabulary.merged))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
+
+    def encode_part(self, text: str) -> bytes:
+        """The ids of a text without special strings."""
+        # Lower case character by character: a final capital sigma gets no form of its own.
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return self.words[text] if text.isascii() and text.isalpha() else b"".join(map(self.words.__getitem__, self.find(text)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers; none for NULL or blank texts."""
         if not text:
             return b""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+        self.parts.turn()
+        self.words.turn()
         if self.special is None or not self.special.search(text):
             return self._plain(text)
-        special = self.vocabulary.special
-        return b"".join(
-            special[part].to_bytes(4, "little") if part in special else self._plain(part)
-            for part in self.special.split(text)
-        )
+        found, last = [], 0
+        for match in self.special.finditer(text):
+            found += [self._plain(text[last : match.start()]), self.vocabulary.special[match[0]].to_bytes(4, "little")]
+            last = match.end()
+        return b"".join(found) + self._plain(text[last:])
 
     def _plain(self, text: str) -> bytes:
-        # Lower case character by character: a final capital sigma gets no form of its own.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join(map(self.words.__getitem__, self.find(text)))
+        if CONTROL_SEPARATORS.search(text):
+            return self.encode_part(text)
+        return b"".join(map(self.parts.__getitem__, text.split()))
 
     def decode(self, ids: bytes) -> str:
         """The vocabulary strings of the ids, joined by spaces as the file names no decoder."""
         return " ".join(map(self.vocabulary.strings.__getitem__, memoryview(ids).cast("I")))
 
 
+class LibraryEncoder(Encoder):
+    """The same ids, with words encoded by the ``tokenizers`` library: for jobs that only need the ids."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        super().__init__(Vocabulary(path))
+        self.tokenize = Tokenizer.from_file(path).model.tokenize
+        self.symbols = byte_symbols()
+
+    def encode_word(self, word: str) -> bytes:
+        if not (word.isascii() and word.isprintable()):
+            word = "".join([self.symbols[b] for b in word.encode()])
+        return b"".join([token.id.to_bytes(4, "little") for token in self.tokenize(word)])
+
+
 @lru_cache(2)
 def encoder(path: str) -> Encoder:
-    """The encoder of a vocabulary file, kept with its word memory for later tasks of the worker."""
+    """The encoder of a vocabulary file, kept with its memory for later tasks of the worker."""
     return Encoder(Vocabulary(path))
 
 
+@lru_cache(2)
+def library_encoder(path: str) -> Encoder:
+    """As ``encoder``, for a ``LibraryEncoder``."""
+    return LibraryEncoder(path)
+
+
 def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``keep`` columns plus ``ids`` (binary, little-endian unsigned 32-bit), ``n_tokens`` and ``decoded``.
 

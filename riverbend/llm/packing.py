@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riverbend.llm.bpe import encoder
+from riverbend.llm.bpe import library_encoder
 from riverbend.llm.texts import map_texts
 from riverbend.session import materialize
 
@@ -26,7 +26,7 @@ def token_lengths(df: DataFrame, vocabulary: str, text: str = "text", key: str =
     """``key`` and ``n_tokens`` of each text; 0 for NULL, empty and blank texts."""
 
     def make():
-        encode = encoder(vocabulary).encode
+        encode = library_encoder(vocabulary).encode
         return lambda texts: ([len(encode(t)) // 4 for t in texts],)
 
     return map_texts(df, text, [key], "n_tokens long", make)

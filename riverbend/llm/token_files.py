@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbend.llm.bpe import encoder
+from riverbend.llm.bpe import library_encoder
 from riverbend.llm.ordering import RANGE_ROWS, range_starts
 from riverbend.llm.texts import slices
 from riverbend.session import materialize
@@ -61,7 +61,7 @@ def tokenize_in_ranges(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        encode, pack, end = encoder(vocabulary).encode, zstandard.ZstdCompressor(level=1).compress, end_id.to_bytes(4, "little")
+        encode, pack, end = library_encoder(vocabulary).encode, zstandard.ZstdCompressor(level=1).compress, end_id.to_bytes(4, "little")
         first = np.array(starts, "int64")
         for batch in batches:
             for part in slices(batch, "text"):
