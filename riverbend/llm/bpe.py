@@ -23,6 +23,8 @@ from riverbend.llm.texts import map_texts
 
 # Distinct strings whose ids a Python worker remembers, in each of two tables.
 REMEMBERED = 500_000
+# ``word_pattern`` for lower-case ASCII texts.
+PLAIN_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^\t-\r a-z0-9]+").findall
 # Separators that ``str.split`` knows besides white space.
 CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -175,9 +177,12 @@ class Encoder:
 
     def encode_part(self, text: str) -> bytes:
         """The ids of a text without special strings."""
-        # Lower case character by character: a final capital sigma gets no form of its own.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return self.words[text] if text.isascii() and text.isalpha() else b"".join(map(self.words.__getitem__, self.find(text)))
+        find = PLAIN_WORDS
+        if not text.isascii():
+            # Lower case character by character: a final capital sigma gets no form of its own.
+            text, find = unicodedata.normalize("NFC", text).replace("Σ", "σ"), self.find
+        text = text.lower()
+        return self.words[text] if text.isalpha() else b"".join(map(self.words.__getitem__, find(text)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers; none for NULL or blank texts."""
