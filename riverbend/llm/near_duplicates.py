@@ -7,9 +7,10 @@
    Each text of a bucket is compared with the bucket's leader: first the
    signatures, then the full sets.
 3. Connected components follow from the confirmed links.
-4. In buckets that still hold several components, all texts outside the
-   leader's component are compared with the others, in blocks.  Links inside a
-   component would not change it, so nothing is lost.
+4. A bucket that still holds several components belongs to the family of its
+   largest one.  In each family, all texts outside that component are compared
+   with the others by their full sets, in blocks.  Links inside a component
+   would not change it, so nothing is lost.
 """
 
 from __future__ import annotations
@@ -102,13 +103,22 @@ def signature_matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "uint32").reshape(-1, MINIMA)
 
 
-def confirmed(pairs: DataFrame, df: DataFrame, words: int, percent: int, text: str, key: str) -> DataFrame:
-    """The pairs whose full sets have at least ``percent`` percent of their union in common."""
+def stored_sets(ids: DataFrame, df: DataFrame, words: int, text: str, key: str) -> DataFrame:
+    """``id`` and ``shingles`` (binary) of the texts with these ids."""
 
     def make():
         hasher = WordHasher()
         return lambda texts: ([s.tobytes() for s in shingle_sets(texts, words, hasher)],)
 
+    chosen = df.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).join(
+        broadcast_checked(ids, BROADCAST_IDS), "id", "left_semi"
+    )
+    return materialize(map_texts(chosen, "text", ["id"], "shingles binary", make), "shingle-sets")
+
+
+def confirmed(pairs: DataFrame, df: DataFrame, words: int, percent: int, text: str, key: str) -> DataFrame:
+    """The pairs whose full sets have at least ``percent`` percent of their union in common."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             same = []
@@ -119,53 +129,67 @@ def confirmed(pairs: DataFrame, df: DataFrame, words: int, percent: int, text: s
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(same, pa.bool_()))
 
     pairs = materialize(pairs, "similar-signatures")
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    chosen = df.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).join(
-        broadcast_checked(ids, BROADCAST_IDS), "id", "left_semi"
-    )
-    sets = materialize(map_texts(chosen, "text", ["id"], "shingles binary", make), "shingle-sets")
+    sets = stored_sets(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), df, words, text, key)
     one, other = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"shingles_{c}")) for c in "ab")
     both = pairs.join(one, "a").join(other, "b").select("a", "b", "shingles_a", "shingles_b")
     return both.mapInArrow(run, "a long, b long")
 
 
-def pairs_across_components(members: DataFrame, components: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Pairs with similar signatures from different components that share a bucket.
+def families(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``family``, ``id`` and ``component`` of the texts in buckets with several components.
 
-    Texts outside the leader's component meet all texts of their bucket, in
-    blocks of about ``BLOCK_TEXTS`` from either side.
+    The family of a bucket is its largest component.  Buckets of two texts are
+    left out: their only pair has been compared.
     """
-    labels = components.withColumnRenamed("node", "id")
-    own = members.where("size > 2").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    leaders = components.toDF("leader", "leading")
-    placed = own.join(leaders, "leader", "left").select(
-        "bucket", "id", "component", "size", (F.col("component") != F.coalesce("leading", "leader")).alias("outside")
+    placed = (
+        members.where("size > 2")
+        .join(components.withColumnRenamed("node", "id"), "id", "left")
+        .select("bucket", "id", "size", F.coalesce("component", "id").alias("component"))
     )
     placed = materialize(placed, "bucket-components")
-    open_buckets = placed.where("outside").groupBy("bucket").agg(F.count("*").alias("outsiders"))
-    rows = placed.join(open_buckets, "bucket").join(texts.select("id", "signature"), "id")
-    across, down = F.ceil(F.col("size") / BLOCK_TEXTS), F.ceil(F.col("outsiders") / BLOCK_TEXTS)
+    largest = F.max(F.struct("texts", "component"))
+    buckets = placed.groupBy("bucket", "component", "size").agg(F.count("*").alias("texts")).where("texts < size")
+    buckets = buckets.groupBy("bucket").agg(largest.alias("largest")).select("bucket", F.col("largest.component").alias("family"))
+    return placed.join(buckets, "bucket").select("family", "id", "component").distinct()
+
+
+def links_in_families(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between different components of a family, at most one for two components in a block.
+
+    Texts outside the family's own component meet all texts of the family, in
+    blocks of about ``BLOCK_TEXTS`` from either side.
+    """
+    guest = F.col("component") != F.col("family")
+    sizes = rows.groupBy("family").agg(F.count("*").alias("texts"), F.count_if(guest).alias("guests"))
+    placed = rows.join(sizes, "family").join(sets, "id").select("*", guest.alias("guest"))
+    across, down = F.ceil(F.col("texts") / BLOCK_TEXTS), F.ceil(F.col("guests") / BLOCK_TEXTS)
     column, line = F.pmod(F.xxhash64("id"), across), F.pmod(F.xxhash64("id"), down)
-    common = ["bucket", "id", "component", "signature"]
-    inside = rows.select(*common, F.lit(False).alias("outside"), column.alias("column"), F.explode(F.sequence(F.lit(0).cast("long"), down - 1)).alias("line"))
-    outside = rows.where("outside").select(
-        *common, F.lit(True).alias("outside"), F.explode(F.sequence(F.lit(0).cast("long"), across - 1)).alias("column"), line.alias("line")
+    zero = F.lit(0).cast("long")
+    common = ["family", "id", "component", "shingles"]
+    hosts = placed.select(*common, F.lit(False).alias("guest"), column.alias("column"), F.explode(F.sequence(zero, down - 1)).alias("line"))
+    guests = placed.where("guest").select(
+        *common, F.lit(True).alias("guest"), F.explode(F.sequence(zero, across - 1)).alias("column"), line.alias("line")
     )
 
     def compare(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
-        out = np.array(block.column("outside").to_pylist(), bool)
+        asks = np.array(block.column("guest").to_pylist(), bool)
         ids, parts = (block.column(c).to_numpy() for c in ("id", "component"))
-        marks = np.frombuffer(b"".join(block.column("signature").to_pylist()), "uint32").reshape(-1, MINIMA)
-        found = []
-        rest = marks[~out]
-        for i in np.flatnonzero(out):
-            near = (rest == marks[i]).mean(1) >= least
-            near &= parts[~out] != parts[i]
-            found += [(min(int(ids[i]), int(x)), max(int(ids[i]), int(x))) for x in ids[~out][near]]
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
-
-    return inside.unionByName(outside).groupBy("bucket", "column", "line").applyInArrow(compare, "a long, b long").distinct()
+        own = [np.frombuffer(s, "uint64") for s in block.column("shingles").to_pylist()]
+        hosts = np.flatnonzero(~asks)
+        found: dict[tuple[int, int], tuple[int, int]] = {}
+        if len(hosts):
+            joined, sizes = np.concatenate([own[i] for i in hosts]), np.array([len(own[i]) for i in hosts])
+            starts = np.cumsum(sizes) - sizes
+            for i in np.flatnonzero(asks):
+                at = np.minimum(np.searchsorted(own[i], joined), len(own[i]) - 1)
+                common = np.add.reduceat(own[i][at] == joined, starts, dtype="int64")
+                near = 100 * common >= percent * (sizes + len(own[i]) - common)
+                for j in hosts[near & (parts[hosts] != parts[i])]:
+                    found.setdefault(tuple(sorted((int(parts[i]), int(parts[j])))), (int(ids[i]), int(ids[j])))
+        links = list(found.values())
+        return pa.table({c: pa.array([link[k] for link in links], pa.int64()) for k, c in enumerate("ab")})
+
+    return hosts.unionByName(guests).groupBy("family", "column", "line").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(
@@ -194,8 +218,8 @@ def near_duplicates(
     to_leader = members.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
     links = confirmed(agreeing(to_leader.distinct(), texts, least), df, words, percent, text, key)
     components = connected_components(links)
-    rest = pairs_across_components(members, components, texts, least)
-    more = confirmed(rest, df, words, percent, text, key)
+    rest = materialize(families(members, components), "families")
+    more = links_in_families(rest, stored_sets(rest.select("id").distinct(), df, words, text, key), percent)
     same = filled.join(copies.select("n_shingles", "sum", "mix", F.col("id").alias("first")), ["n_shingles", "sum", "mix"])
     same = same.where("id <> first").select("id", "first")
     components = connected_components(components.union(more).union(same)).toDF("id", "component")
