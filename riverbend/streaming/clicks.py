@@ -1,38 +1,41 @@
 """Streaming click jobs: ingest, running revenue, event-time windows, deduplication.
 
 All of them start from the same stateless parse as the batch jobs
-(:func:`riverbend.functions.click_rules.parse_click_messages`).  Redelivered
-copies are removed with ``dropDuplicatesWithinWatermark`` keyed by event id:
-the state for an id lives for ``dedup_delay`` of broker time after the last
-copy seen, so it is bounded while covering redeliveries within that delay.
-Keyed results are written as idempotent per-batch logs
+(:func:`riverbend.functions.click_rules.parse_click_messages`).  Valid messages
+are stored batch by batch with their place in the topic, and the earliest copy
+of an event id counts, whenever it arrives.  No watermark stands before this
+step: a lagging partition or an event dated far ahead loses nothing.  Keyed
+results are written as idempotent per-batch logs
 (:mod:`riverbend.streaming.sinks`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbend.functions.click_rules import EVENT_COLUMNS, parse_click_messages
+from riverbend.operators.dedup import first_by
 from riverbend.plans.clickstream import MONEY, amount
-from riverbend.streaming.sinks import with_load_time, write_batch
+from riverbend.streaming.sinks import latest_per_key, with_load_time, write_batch
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
+DEDUP_COLUMNS = "event_id string, partition int, offset long, arrival timestamp"
 
 
-def _dedup_key() -> F.Column:
-    """Event id for valid messages; the message's own position for rejected ones."""
-    return F.when(F.size("reasons") == 0, F.concat(F.lit("e:"), F.col("event_id"))).otherwise(
-        F.concat(F.lit("m:"), F.col("partition").cast("string"), F.lit(":"), F.col("offset").cast("string"))
-    )
+# Order of the copies of an event: the first one counts.
+ARRIVAL = ("timestamp", "partition", "offset")
+
 
+def earliest_copies(stored: DataFrame) -> DataFrame:
+    """One row per event id: the earliest copy by arrival, partition and offset."""
+    return first_by(stored, ["event_id"], list(ARRIVAL))
 
-def checked_stream(messages: DataFrame, dedup_delay: str) -> DataFrame:
-    """Parsed messages with repeated valid event ids dropped within ``dedup_delay``."""
-    checked = parse_click_messages(messages).withColumn("_dedup", _dedup_key())
-    return checked.withWatermark("timestamp", dedup_delay).dropDuplicatesWithinWatermark(["_dedup"])
+
+def stored_events(log: DataFrame) -> DataFrame:
+    """The events table from the batches that :func:`start_click_ingest` has written."""
+    return earliest_copies(log).select(*EVENT_COLUMNS, "created_at")
 
 
 def start_click_ingest(
@@ -41,95 +44,133 @@ def start_click_ingest(
     quarantine_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    dedup_delay: str = "7 days",
 ) -> StreamingQuery:
     """Stream the topic into the events table and the quarantine table.
 
-    Each micro-batch is persisted once, split into valid events (stamped
-    with the batch's load time as ``created_at``) and rejected messages with
-    their reasons, and both halves are written idempotently.  A sink error
-    fails the query; a restart resumes from ``checkpoint``.
+    Each micro-batch is persisted once, split into valid events (the earliest
+    copy of each in the batch, stamped with the batch's load time as
+    ``created_at``) and all rejected messages with their reasons, and both
+    halves are written idempotently.  :func:`stored_events` reads the events.
+    A sink error fails the query; a restart resumes from ``checkpoint``.
     """
-    stream = checked_stream(messages, dedup_delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            valid = with_load_time(batch.filter(F.size("reasons") == 0).select(*EVENT_COLUMNS))
-            write_batch(valid, events_path, batch_id)
+            valid = batch.filter(F.size("reasons") == 0).select(*EVENT_COLUMNS, *ARRIVAL)
+            write_batch(with_load_time(earliest_copies(valid)), events_path, batch_id)
             bad = batch.filter(F.size("reasons") > 0).select("partition", "offset", "raw_value", "reasons")
             write_batch(bad, quarantine_path, batch_id)
         finally:
             batch.unpersist()
 
     return (
-        stream.writeStream.foreachBatch(write)
+        parse_click_messages(messages)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
 
 
-def start_user_revenue(
-    messages: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, dedup_delay: str = "7 days"
-) -> StreamingQuery:
-    """Running purchase count and revenue per user, emitted in update mode.
+def changed_groups(store: DataFrame, batch_id: int, groups: list[str], measures: list[Column]) -> DataFrame:
+    """Measures of every group that a batch changes, from the earliest copies in ``store``.
 
-    Each batch's updated users are appended to a per-batch log; the current
-    value of a user is its row from the latest batch.
+    A copy that arrives late but was sent first replaces the stored one, so the
+    groups of both are counted again.  Groups that lose all events get zeros.
     """
-    valid = checked_stream(messages, dedup_delay).filter(
-        (F.size("reasons") == 0) & (F.col("action") == "purchase")
-    )
-    totals = valid.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum(amount()).cast(MONEY).alias("revenue")
-    )
+    ids = store.filter(F.col("batch_id") == batch_id).select("event_id").distinct()
+    touched = store.join(ids, "event_id", "left_semi").select(*groups).distinct()
+    members = store.join(touched, groups, "left_semi").select("event_id").distinct()
+    events = earliest_copies(store.join(members, "event_id", "left_semi"))
+    return touched.join(events.groupBy(*groups).agg(*measures), groups, "left").fillna(0)
+
+
+def start_changed_groups(
+    rows: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    groups: list[str],
+    measures: list[Column],
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Store a stream of valid events (``event_id``, arrival columns, ``groups`` and what the measures need)
+    below ``out_path/events``, and log the groups that each batch changes below ``out_path/groups``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(earliest_copies(batch), f"{out_path}/events", batch_id)
+        store = batch.sparkSession.read.parquet(f"{out_path}/events").filter(F.col("batch_id") <= batch_id)
+        write_batch(changed_groups(store, batch_id, groups, measures), f"{out_path}/groups", batch_id)
+
     return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, out_path, batch_id))
+        rows.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
 
 
+def start_user_revenue(
+    messages: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Running purchase count and revenue per user; :func:`user_revenue` reads the current values."""
+    valid = parse_click_messages(messages, "valid").select(
+        "event_id", *ARRIVAL, "user_id", F.when(F.col("action") == "purchase", amount()).alias("paid")
+    )
+    measures = [F.count("paid").alias("purchases"), F.sum("paid").cast(MONEY).alias("revenue")]
+    return start_changed_groups(valid, out_path, checkpoint, ["user_id"], measures, trigger)
+
+
+def user_revenue(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current purchases and revenue of every user with a purchase."""
+    rows = latest_per_key(spark.read.parquet(f"{out_path}/groups"), ["user_id"])
+    return rows.filter("purchases > 0").select("user_id", "purchases", "revenue")
+
+
 def start_hourly_windows(
     messages: DataFrame,
     out_path: str,
     checkpoint: str,
     allowed_lateness: str = "2 hours",
     trigger: dict | None = None,
-    state_delay: str = "3 hours 10 minutes",
 ) -> StreamingQuery:
     """Hourly event-time windows of events and revenue per action.
 
     An event counts only when its message arrived at most
     ``allowed_lateness`` after its window's end; the rule uses the message's
-    own arrival, so it does not depend on how messages fall into batches.
-    One event-time watermark, ``state_delay`` behind the latest event (the
-    lateness plus the window length, plus slack for events stamped slightly
-    after their arrival), bounds both the redelivery state and the window
-    state: no event that passes the arrival rule is ever behind it.  Changed
-    windows are logged per batch (update mode).
+    own arrival, so it depends neither on how messages fall into batches nor on
+    the times of other events.  Each batch logs the windows it changes, with
+    the number of events that came too late; a window is final once messages
+    that arrive are later than its end by more than the lateness.
     """
-    valid = parse_click_messages(messages).filter(F.size("reasons") == 0)
-    w = F.window("event_ts", "1 hour")
-    on_time = valid.withColumn("_w", w).filter(
-        F.col("timestamp") <= F.col("_w.end") + F.expr(f"INTERVAL {allowed_lateness}")
-    )
-    unique = on_time.withWatermark("event_ts", state_delay).dropDuplicatesWithinWatermark(["event_id"])
-    agg = unique.groupBy(F.window("event_ts", "1 hour").alias("w"), "action").agg(
-        F.count(F.lit(1)).alias("events"), F.sum(amount()).cast(MONEY).alias("revenue")
-    ).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action", "events", "revenue"
-    )
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, out_path, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
+    window = F.window("event_ts", "1 hour")
+    valid = parse_click_messages(messages, "valid").select(
+        "event_id",
+        *ARRIVAL,
+        "action",
+        window["start"].alias("window_start"),
+        window["end"].alias("window_end"),
+        amount().alias("paid"),
     )
+    on_time = F.col("timestamp") <= F.col("window_end") + F.expr(f"INTERVAL {allowed_lateness}")
+    measures = [
+        F.count_if(on_time).alias("events"),
+        F.sum(F.when(on_time, F.col("paid"))).cast(MONEY).alias("revenue"),
+        F.count_if(~on_time).alias("late_events"),
+    ]
+    return start_changed_groups(valid, out_path, checkpoint, ["window_start", "window_end", "action"], measures, trigger)
+
+
+def hourly_windows(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current counts of every window and action with an event in time."""
+    rows = latest_per_key(spark.read.parquet(f"{out_path}/groups"), ["window_start", "action"])
+    return rows.filter("events > 0").select("window_start", "window_end", "action", "events", "revenue")
+
+
+def late_event_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Number of events per window and action that came too late to count."""
+    rows = latest_per_key(spark.read.parquet(f"{out_path}/groups"), ["window_start", "action"])
+    return rows.filter("late_events > 0").select("window_start", "action", "late_events")
 
 
 def late_events(events_with_arrival: DataFrame, allowed_lateness: str = "2 hours") -> DataFrame:
@@ -172,15 +213,33 @@ def start_closed_windows(
 def start_dedup(
     messages: DataFrame, out_path: str, checkpoint: str, delay: str = "1 day", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Valid messages with redelivered event ids dropped, keeping state only for ``delay``."""
-    valid = parse_click_messages(messages).filter(F.size("reasons") == 0)
-    kept = valid.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["event_id"]).select(
-        "event_id", "partition", "offset", F.col("timestamp").alias("arrival")
-    )
+    """Valid messages without redeliveries that arrive within ``delay`` of a copy.
+
+    A batch is compared only with stored messages whose arrival lies within the
+    delay of its own, which file statistics narrow down.  A first copy is kept
+    however late it comes.
+    """
+    valid = parse_click_messages(messages, "valid").select("event_id", *ARRIVAL)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = earliest_copies(batch).select("event_id", "partition", "offset", F.col("timestamp").alias("arrival")).persist()
+        try:
+            span = batch.agg(F.min("arrival"), F.max("arrival")).first()
+            if batch_id and span[0] is not None:
+                near = F.col("arrival").between(*(F.lit(at) + F.expr(f"INTERVAL {delay}") * way for at, way in zip(span, (-1, 1))))
+                before = spark.read.schema(f"{DEDUP_COLUMNS}, batch_id int").parquet(out_path).filter((F.col("batch_id") < batch_id) & near)
+                known = before.select("event_id", F.col("arrival").alias("known"))
+                apart = F.abs(F.unix_micros("arrival") - F.unix_micros("known"))
+                same = (batch.event_id == known.event_id) & (apart <= F.expr(f"unix_micros(timestamp'1970-01-01 00:00:00Z' + INTERVAL {delay})"))
+                write_batch(batch.join(known, same, "left_anti"), out_path, batch_id)
+            else:
+                write_batch(batch, out_path, batch_id)
+        finally:
+            batch.unpersist()
+
     return (
-        kept.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
+        valid.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
@@ -188,28 +247,11 @@ def start_dedup(
 
 
 def start_hourly_unique_users(
-    messages: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    state_delay: str = "3 hours 10 minutes",
-    rsd: float = 0.01,
+    messages: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, rsd: float = 0.01
 ) -> StreamingQuery:
-    """Events and approximate distinct users per hour and action, maintained on the stream.
-
-    Exact distinct counts are not supported by streaming aggregation; the
-    HyperLogLog++ sketch is, and merges across micro-batches in fixed
-    memory.  Changed hours are logged per batch (update mode).
-    """
-    valid = parse_click_messages(messages).filter(F.size("reasons") == 0)
-    unique = valid.withWatermark("event_ts", state_delay).dropDuplicatesWithinWatermark(["event_id"])
-    agg = unique.groupBy(F.window("event_ts", "1 hour").alias("w"), "action").agg(
-        F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("approx_users")
-    ).select(F.col("w.start").alias("hour"), "action", "events", "approx_users")
-    return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, out_path, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
+    """Events and approximate distinct users per hour and action, logged as each batch changes them."""
+    valid = parse_click_messages(messages, "valid").select(
+        "event_id", *ARRIVAL, F.date_trunc("hour", "event_ts").alias("hour"), "action", "user_id"
     )
+    measures = [F.count(F.lit(1)).alias("events"), F.approx_count_distinct("user_id", rsd).alias("approx_users")]
+    return start_changed_groups(valid, out_path, checkpoint, ["hour", "action"], measures, trigger)

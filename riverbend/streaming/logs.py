@@ -15,19 +15,17 @@ DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 
 def start_order_status(
-    order_events: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None, dedup_delay: str = "1 day"
+    order_events: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Current status per order, maintained in update mode.
 
-    Redelivered events (same event id, later ``ingested_at``) are dropped
-    within ``dedup_delay``; per order the state keeps the greatest
-    (event_time, event_id) event and the number of distinct events.  Each
-    batch logs the orders it changed.
+    Per order the state keeps the greatest (event_time, event_id) event and
+    the set of its few event ids, so a redelivery changes nothing, however late
+    it comes.  Each batch logs the orders it changed.
     """
-    unique = order_events.withWatermark("ingested_at", dedup_delay).dropDuplicatesWithinWatermark(["event_id"])
-    status = unique.groupBy("order_id").agg(
+    status = order_events.groupBy("order_id").agg(
         F.max(F.struct("event_time", "event_id", "event_type")).alias("_last"),
-        F.count(F.lit(1)).alias("events"),
+        F.size(F.collect_set("event_id")).cast("long").alias("events"),
     ).select(
         "order_id",
         F.col("_last.event_type").alias("status"),

@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from riverbend.sources.topic import TOPIC_SCHEMA, read_landed_stream
-from riverbend.streaming import clicks
+from riverbend.streaming import clicks, logs
 from riverbend.streaming.sinks import latest_per_key
 
 ONCE = {"availableNow": True}
@@ -73,11 +73,12 @@ def test_hourly_windows_lateness_rule_across_batches_and_restart(spark):
         return clicks.start_hourly_windows(_stream(spark, landing), out, ckpt, trigger=ONCE)
 
     _run(start)
-    first = latest_per_key(spark.read.parquet(out), ["window_start", "action"]).collect()
+    first = clicks.hourly_windows(spark, out).collect()
     got = {(r.window_start.hour, r.events) for r in first}
     assert got == {(10, 2), (15, 1)}
     _run(start)
-    again = latest_per_key(spark.read.parquet(out), ["window_start", "action"]).collect()
+    assert [(r.window_start.hour, r.late_events) for r in clicks.late_event_counts(spark, out).collect()] == [(10, 1)]
+    again = clicks.hourly_windows(spark, out).collect()
     assert {(r.window_start.hour, r.events) for r in again} == got
 
 
@@ -94,7 +95,7 @@ def test_ingest_splits_valid_and_rejected_and_resumes(spark):
     _land(spark, landing, "b1", [_message(2, "e1", t, t), _message(3, "e0", t, t)])
     _run(start)
     _run(start)
-    stored = spark.read.parquet(events)
+    stored = clicks.stored_events(spark.read.parquet(events))
     assert sorted(r.event_id for r in stored.collect()) == ["e0", "e1"]
     assert [r.offset for r in spark.read.parquet(quarantine).collect()] == [1]
     assert stored.filter("created_at IS NULL").count() == 0
@@ -111,7 +112,7 @@ def test_user_revenue_is_independent_of_batching(spark):
         for k in range(split):
             _land(spark, landing, f"b{k}", rows[k::split])
         _run(lambda: clicks.start_user_revenue(_stream(spark, landing), out, ckpt, trigger=ONCE))
-        final = latest_per_key(spark.read.parquet(out), ["user_id"]).drop("batch_id")
+        final = clicks.user_revenue(spark, out)
         results.append(sorted(map(tuple, final.collect())))
     assert results[0] == results[1]
     assert len(results[0]) == 3
@@ -127,3 +128,58 @@ def test_landed_stream_reader_filters_names(spark):
     q = stream.writeStream.format("memory").queryName("landed_check").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.sql("SELECT count(*) AS n FROM landed_check").first().n == 1
+
+
+DAY = dt.timedelta(days=1)
+START = dt.datetime(2026, 1, 20, 10, 0)
+
+
+def _awkward_batches(spark, landing):
+    """A later copy before the first one, a lagging message, one dated far ahead, and a redelivery after weeks."""
+    _land(spark, landing, "b0", [
+        _message(5, "twice", START, START + DAY, price=9.0),
+        _message(6, "ahead", START + 1500 * DAY, START, user=2),
+    ])
+    _land(spark, landing, "b1", [
+        _message(1, "twice", START, START, price=1.0),
+        _message(2, "lagging", START - 10 * DAY, START - 10 * DAY, user=3),
+        (b"1", b"not json", "t", 0, 3, START - 10 * DAY, 0),
+    ])
+    _land(spark, landing, "b2", [_message(9, "twice", START, START + 30 * DAY, price=7.0), _message(10, "next", START, START, user=3)])
+
+
+def test_streams_lose_nothing_and_keep_the_earliest_copy(spark, scratch):
+    landing = f"{scratch}/landing"
+    _awkward_batches(spark, landing)
+    _run(lambda: clicks.start_click_ingest(_stream(spark, landing), f"{scratch}/events", f"{scratch}/bad", f"{scratch}/c1", trigger=ONCE))
+    stored = {r.event_id: float(r.price) for r in clicks.stored_events(spark.read.parquet(f"{scratch}/events")).collect()}
+    assert stored == {"twice": 1.0, "ahead": 10.0, "lagging": 10.0, "next": 10.0}
+    assert [r.offset for r in spark.read.parquet(f"{scratch}/bad").collect()] == [3]
+
+    _run(lambda: clicks.start_user_revenue(_stream(spark, landing), f"{scratch}/revenue", f"{scratch}/c2", trigger=ONCE))
+    revenue = {r.user_id: (r.purchases, float(r.revenue)) for r in clicks.user_revenue(spark, f"{scratch}/revenue").collect()}
+    assert revenue == {1: (1, 1.0), 2: (1, 10.0), 3: (2, 20.0)}
+
+    _run(lambda: clicks.start_hourly_windows(_stream(spark, landing), f"{scratch}/hours", f"{scratch}/c3", trigger=ONCE))
+    windows = {r.window_start: (r.events, float(r.revenue)) for r in clicks.hourly_windows(spark, f"{scratch}/hours").collect()}
+    assert windows == {START: (2, 11.0), START - 10 * DAY: (1, 10.0), START + 1500 * DAY: (1, 10.0)}
+
+
+def test_dedup_keeps_late_first_copies(spark, scratch):
+    landing = f"{scratch}/landing"
+    _awkward_batches(spark, landing)
+    _land(spark, landing, "b3", [_message(11, "next", START, START + DAY / 2)])
+    _run(lambda: clicks.start_dedup(_stream(spark, landing), f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE))
+    kept = sorted(r.event_id for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert kept == ["ahead", "lagging", "next", "twice", "twice"]
+
+
+def test_late_redelivery_does_not_change_an_order(spark, scratch):
+    schema = "event_id long, order_id long, event_type string, event_time timestamp, ingested_at timestamp"
+    rows = [(1, 7, "ORDER_PLACED", START, START), (2, 7, "ORDER_ACCEPTED", START + DAY / 24, START), (1, 7, "ORDER_PLACED", START, START + 1.25 * DAY)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).write.parquet(f"{scratch}/landing/b{i}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{scratch}/landing")
+    _run(lambda: logs.start_order_status(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE))
+    last = latest_per_key(spark.read.parquet(f"{scratch}/out"), ["order_id"]).collect()
+    assert [(r.status, r.events) for r in last] == [("ORDER_ACCEPTED", 2)]
