@@ -29,4 +29,5 @@ def invalid_steps(
     for before, after in allowed.items():
         head = F.col("previous_type").isNull() if before is None else (F.col("previous_type") == before)
         ok = ok | (head & F.col(state).isin(*sorted(after)))
-    return d.filter(~ok)
+    # On a first row the comparisons with the previous state are NULL.
+    return d.filter(~F.coalesce(ok, F.lit(False)))

@@ -8,6 +8,8 @@ same split and the same model.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -31,7 +33,7 @@ def rated_premium(
     channel_discount: DataFrame,
     region_tax: DataFrame,
     policy_fee: DataFrame,
-    renewal_discount_pct: float,
+    renewal_discount_pct: Decimal | float,
 ) -> DataFrame:
     """Rated premium = base + surcharges - discounts + taxes and fees.
 
@@ -50,7 +52,7 @@ def rated_premium(
     )
     base = F.col("base_premium")
     surcharges = F.round(base * F.coalesce(F.col("surcharge_pct"), F.lit(0)) / 100, 2)
-    disc_pct = F.coalesce(F.col("discount_pct"), F.lit(0)) + F.when(F.col("is_renewal"), F.lit(renewal_discount_pct)).otherwise(0)
+    disc_pct = F.coalesce(F.col("discount_pct"), F.lit(0)) + F.when(F.col("is_renewal"), F.lit(Decimal(str(renewal_discount_pct)))).otherwise(0)
     discounts = F.round(base * disc_pct / 100, 2)
     net = base + surcharges - discounts
     taxes = F.round(net * F.coalesce(F.col("tax_pct"), F.lit(0)) / 100, 2) + F.coalesce(F.col("fee"), F.lit(0))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from riverbend.plans import models
 
@@ -38,6 +38,23 @@ def test_rated_premium_components(spark):
     assert out["P2"].rated_premium == Decimal("100.00")
 
 
+def test_rated_premium_rounds_exact_cents(spark):
+    quotes = spark.createDataFrame(
+        [("P", Decimal("248.24"), "B", "C", "R", "AUTO", True)],
+        "policy_id string, base_premium decimal(18,2), risk_band string, channel string, region string, "
+        "product_code string, is_renewal boolean",
+    )
+    rates = {"risk_band": ("B", "surcharge_pct", 20), "channel": ("C", "discount_pct", 5), "region": ("R", "tax_pct", 6), "product_code": ("AUTO", "fee", 15)}
+    tables = [
+        spark.createDataFrame([(value, Decimal(rate))], f"{key} string, {name} decimal(18,2)") for key, (value, name, rate) in rates.items()
+    ]
+    for discount in range(0, 40):
+        row = models.rated_premium(quotes, *tables, discount / 8).first()
+        cent = lambda amount: amount.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        net = Decimal("248.24") + cent(Decimal("248.24") * 20 / 100) - cent(Decimal("248.24") * (5 + Decimal(discount) / 8) / 100)
+        assert row.taxes_and_fees == cent(net * 6 / 100) + 15
+
+
 def test_fraud_model_learns_a_planted_signal(spark):
     # Made-up book: fraud follows round amounts and early losses.
     rnd = random.Random(1)
