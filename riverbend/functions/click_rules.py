@@ -41,7 +41,7 @@ MAX_CHARS = {
     "city": 100,
 }
 # ISO-8601 date-time with T, optional fraction, optional Z or +hh:mm.
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 # decimal(10,2) holds magnitudes below 10^8.
 PRICE_LIMIT = 100_000_000
 
@@ -104,7 +104,7 @@ def parse_click_messages(messages: DataFrame, keep: str = "all") -> DataFrame:
         f: F.when(F.col(f"_k_{f}") == "STRING", _get(f"$.{f}", "string")) for f in STRING_FIELDS
     }
     ts_text = strings["timestamp"]
-    ts_zoned = F.when(ts_text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), ts_text).otherwise(
+    ts_zoned = F.when(ts_text.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), ts_text).otherwise(
         F.concat(ts_text, F.lit("Z"))
     )
     user_id = F.when(F.col("_k_user_id") == "BIGINT", _get("$.user_id", "int"))

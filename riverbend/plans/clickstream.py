@@ -345,7 +345,7 @@ def silver_events(bronze: DataFrame) -> DataFrame:
         "partition",
         "offset",
         F.col("arrival").alias("timestamp"),
-        F.col("value_text").cast("binary").alias("value"),
+        "value",
     )
     events = valid_click_events(as_messages)
     return events.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbend.operators import ranking, sequences
-from riverbend.operators.broadcast import small_enough
+from riverbend.operators.broadcast import broadcast_checked
 from riverbend.operators.dedup import first_by
 from riverbend.operators.stats import exact_quantiles
 from riverbend.session import ensure_checkpoint_dir
@@ -160,24 +160,16 @@ def treaty_matches(facts: DataFrame, treaties: DataFrame, date_col: str) -> Data
     """Pairs of a fact row and each treaty in force on its ``date_col`` for its product.
 
     ``treaties`` carries ``_tp`` (its product, NULL = all products),
-    ``start_date`` and ``end_date``.  A treaty book is small, so it is
-    broadcast once its size is checked; a large one is instead expanded to
-    one row per month it covers and equi-joined on (product, month), or on
-    the month alone for all-product treaties.
+    ``start_date`` and ``end_date``.  Each treaty is expanded to the months it
+    covers, and facts meet it on their month; one that ends before it starts
+    covers nothing.  The book is broadcast once its size is checked.
     """
+    lasting = treaties.filter(F.col("start_date") <= F.col("end_date"))
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))
+    covered = broadcast_checked(lasting.withColumn("_month", F.explode(months)))
     in_force = (F.col("start_date") <= F.col(date_col)) & (F.col(date_col) <= F.col("end_date"))
-    if small_enough(treaties):
-        cond = (F.col("_tp").isNull() | (F.col("_tp") == F.col("product_code"))) & in_force
-        return facts.join(F.broadcast(treaties), cond, "inner")
-    months = F.explode(F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH")))
-    covered = treaties.withColumn("_tm", months)
-    dated = facts.withColumn("_m", F.trunc(F.col(date_col), "month"))
-    specific = dated.join(
-        covered.filter(F.col("_tp").isNotNull()),
-        (F.col("product_code") == F.col("_tp")) & (F.col("_m") == F.col("_tm")) & in_force,
-    )
-    generic = dated.join(covered.filter(F.col("_tp").isNull()), (F.col("_m") == F.col("_tm")) & in_force)
-    return specific.unionByName(generic).drop("_m", "_tm")
+    product = F.col("_tp").isNull() | (F.col("_tp") == F.col("product_code"))
+    return facts.join(covered, (F.trunc(F.col(date_col), "month") == F.col("_month")) & in_force & product).drop("_month")
 
 
 def premium_kpis(policies: DataFrame, treaties: DataFrame) -> DataFrame:

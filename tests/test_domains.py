@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from riverbend.functions.click_rules import parse_click_messages
 from riverbend.operators import scd
+from riverbend.plans import clickstream as cs
 from riverbend.plans import continents as ct
+from riverbend.plans import delivery as dl
 from riverbend.plans import history as hs
 from riverbend.plans import insurance as ins
 from riverbend.plans import vault as dv
@@ -253,16 +255,41 @@ def test_mask_pii(spark):
     assert got["H2"].national_id_hash is None and got["H3"].email_masked is None
 
 
-def test_treaty_fallback_join_equals_broadcast(spark, small_dir, monkeypatch):
+def test_treaty_join_is_the_same_without_broadcast(spark, small_dir, monkeypatch):
     from riverbend.sources.tables import load
 
     claims, policies, treaties = (load(spark, small_dir, n) for n in ("claims", "policies", "treaties"))
-    broadcast = sorted(ins.reinsurance_split(claims, policies, treaties).collect())
-    monkeypatch.setattr(ins, "small_enough", lambda df, max_rows=0: False)
-    shuffled = sorted(ins.reinsurance_split(claims, policies, treaties).collect())
-    assert broadcast == shuffled
-    kpis_b = sorted(map(tuple, ins.premium_kpis(policies, treaties).collect()), key=str)
-    assert len(kpis_b) > 0
+    first = treaties.orderBy("treaty_id").limit(1)
+    # A treaty that ends in a month before its start applies to nothing.
+    backwards = first.withColumns({"treaty_id": F.lit("A0"), "end_date": F.add_months("start_date", -2)})
+    split = sorted(ins.reinsurance_split(claims, policies, treaties).collect())
+    assert split == sorted(ins.reinsurance_split(claims, policies, treaties.unionByName(backwards)).collect())
+    monkeypatch.setattr(ins, "broadcast_checked", lambda df: df)
+    assert split == sorted(ins.reinsurance_split(claims, policies, treaties.unionByName(backwards)).collect())
+
+
+def test_every_wrong_first_step_is_flagged(spark):
+    states = ["ORDER_PLACED", "ORDER_ACCEPTED", "PICKED_UP", "DELIVERED", "CANCELLED", None]
+    rows = [(i, i, state, dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 1)) for i, state in enumerate(states)]
+    events = spark.createDataFrame(rows, "event_id long, order_id long, event_type string, event_time timestamp, ingested_at timestamp")
+    assert sorted(r.order_id for r in dl.order_transition_check(events).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_silver_rejects_what_ingest_rejects(spark, scratch):
+    from riverbend.plans import click_tables
+
+    # Made-up messages: a good one, one that is not UTF-8, one with a line break behind its timestamp.
+    body = (
+        '{"event_id": "%s", "user_id": 1, "product": "p", "action": "view", "timestamp": "2026-01-01T00:00:00%s", '
+        '"session_id": "s", "price": 1, "quantity": 1, "category": "c"}'
+    )
+    values = [(body % ("a", "")).encode(), (body % ("b", "")).encode().replace(b'"p"', b'"\xff"'), (body % ("c", "\\n")).encode()]
+    rows = [(None, v, "t", 0, i, dt.datetime(2026, 1, 1), 0) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, TOPIC_SCHEMA)
+    click_tables.load_bronze(spark, messages, f"{scratch}/bronze")
+    silver = click_tables.write_silver(spark, spark.read.parquet(f"{scratch}/bronze"), f"{scratch}/silver")
+    assert [r.event_id for r in silver.collect()] == ["a"]
+    assert [r.event_id for r in cs.valid_click_events(messages).collect()] == ["a"]
 
 
 def test_daily_versioned_runs_equal_the_rebuild(spark, small_dir):
