@@ -26,7 +26,7 @@ REMEMBERED = 500_000
 # ``word_pattern`` for lower-case ASCII texts.
 PLAIN_WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^\t-\r a-z0-9]+").findall
 # Separators that ``str.split`` knows besides white space.
-CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
+CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 @lru_cache(1)
@@ -199,7 +199,7 @@ class Encoder:
         return b"".join(found) + self._plain(text[last:])
 
     def _plain(self, text: str) -> bytes:
-        if CONTROL_SEPARATORS.search(text):
+        if any(c in text for c in CONTROL_SEPARATORS):
             return self.encode_part(text)
         return b"".join(map(self.parts.__getitem__, text.split()))
 

@@ -31,6 +31,9 @@ from riverbend.session import materialize
 BLOCK_TOKENS = 500_000
 BLOCKS = "range int, block int, n_tokens long, keys array<long>, counts array<int>, control binary, data binary"
 
+# In place of a range, marks the row in which a task reports how often it has met each id.
+COUNTS = -1
+
 # For each control byte, which of the 16 bytes of four little-endian numbers are stored.
 PRESENT = (np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)[:, :, None]).reshape(256, 16)
 
@@ -56,20 +59,29 @@ def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
 def tokenize_in_ranges(
     df: DataFrame, vocabulary: str, end_id: int, starts: Sequence[int], text: str, key: str
 ) -> DataFrame:
-    """``range``, ``key`` and compressed ids of each text, with ``end_id`` behind them."""
+    """``range``, ``key`` and compressed ids of each text, with ``end_id`` behind them.
+
+    Each task adds a row with the range ``COUNTS`` and how often it has met each id.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
         encode, pack, end = library_encoder(vocabulary).encode, zstandard.ZstdCompressor(level=1).compress, end_id.to_bytes(4, "little")
-        first = np.array(starts, "int64")
+        first, total = np.array(starts, "int64"), np.zeros(0, "int64")
+        names = ["range", "key", "ids"]
         for batch in batches:
             for part in slices(batch, "text"):
                 keys = part.column(0)
                 at = np.searchsorted(first, keys.fill_null(-(2**63)).to_numpy(), "right") - 1
-                ids = [pack(encode(t) + end) for t in part.column(1).to_pylist()]
-                columns = [pa.array(np.maximum(at, 0).astype("int32")), keys, pa.array(ids, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["range", "key", "ids"])
+                ids = [encode(t) + end for t in part.column(1).to_pylist()]
+                found = np.bincount(np.frombuffer(b"".join(ids), "<u4"), minlength=len(total))
+                found[: len(total)] += total
+                total = found
+                columns = [pa.array(np.maximum(at, 0).astype("int32")), keys, pa.array(list(map(pack, ids)), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names)
+        counts = [pa.array([COUNTS], pa.int32()), pa.array([None], pa.int64()), pa.array([pack(total.astype("<i8").tobytes())])]
+        yield pa.RecordBatch.from_arrays(counts, names)
 
     source = df.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text"))
     return source.mapInArrow(run, "range int, key long, ids binary")
@@ -78,21 +90,17 @@ def tokenize_in_ranges(
 def ids_by_frequency(tokenized: DataFrame) -> list[int]:
     """All ids that occur, the most frequent first, then by number.  At most as many as the vocabulary has."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
-        unpack = zstandard.ZstdDecompressor().decompress
-        total = np.zeros(1, "int64")
         for batch in batches:
-            for part in slices(batch, "ids"):
-                found = np.bincount(np.frombuffer(b"".join(map(unpack, part.column(0).to_pylist())), "<u4"))
-                if len(found) > len(total):
-                    found, total = total, found
-                total[: len(found)] += found
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
-
-    counts = tokenized.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+            for packed in batch.column(0).to_pylist():
+                counts = np.frombuffer(zstandard.decompress(packed), "<i8")
+                ids = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "n"])
+
+    rows = tokenized.where(F.col("range") == COUNTS).select("ids")
+    counts = rows.mapInArrow(unfold, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     return [r.id for r in counts.orderBy(F.desc("n"), "id").select("id").collect()]
 
 
@@ -150,7 +158,8 @@ def write_token_files(
         if held:
             yield block()
 
-    ordered = tokenized.repartitionById(len(starts), F.col("range")).sortWithinPartitions("range", "key", "ids")
+    texts = tokenized.where(F.col("range") != COUNTS)
+    ordered = texts.repartitionById(len(starts), F.col("range")).sortWithinPartitions("range", "key", "ids")
     ordered.mapInArrow(blocks, BLOCKS).write.parquet(f"{path}/blocks")
 
 
