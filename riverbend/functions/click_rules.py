@@ -136,6 +136,29 @@ def parse_click_messages(messages: DataFrame, keep: str = "all") -> DataFrame:
         *[F.col(f"_k_{f}") for f in STRING_FIELDS + ("user_id", "quantity")],
     ).withColumn("event_ts", F.expr("try_cast(_tsz as timestamp)"))
 
+    if keep == "valid":
+        # One condition instead of the texts of all reasons.
+        sound = (
+            F.col("price_in_range")
+            & F.col("event_ts").isNotNull()
+            & F.col("user_id").isNotNull()
+            & F.col("quantity").isNotNull()
+        )
+        for field in STRING_FIELDS:
+            sound = sound & (F.col(f"_k_{field}") == "STRING")
+        for field, longest in MAX_CHARS.items():
+            sound = sound & (F.coalesce(F.char_length(field), F.lit(0)) <= longest)
+        good = df.withColumn("price_in_range", F.abs(F.col("_price")) < PRICE_LIMIT)
+        return evaluate_once(
+            good.select(
+                *("partition", "offset", "timestamp", "raw_value", "event_id", "user_id", "product", "action", "event_ts"),
+                *("session_id", F.when(F.col("price_in_range"), F.col("_price").cast("decimal(10,2)")).alias("price")),
+                *("quantity", "category", "country", "city"),
+                F.when(F.coalesce(sound, F.lit(False)), F.array().cast("array<string>")).alias("reasons"),
+            ),
+            F.col("reasons").isNotNull(),
+        )
+
     def missing_or_type(field: str, expected: str, ok: Column) -> Column:
         kind = F.col(f"_k_{field}")
         return (
