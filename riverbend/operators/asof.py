@@ -29,7 +29,7 @@ def asof_join(
     right_cols: Sequence[str],
     direction: str = "backward",
     right_tie: Sequence[str] = (),
-    bucket: str = "day",
+    bucket: str = "hour",
     prefix: str = "match_",
 ) -> DataFrame:
     """Left rows with the matched right row's ``right_cols`` as ``prefix + name``.

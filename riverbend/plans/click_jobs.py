@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverbend.functions.click_rules import EVENT_COLUMNS
 from riverbend.plans import clickstream as cs
 from riverbend.session import materialize
 from riverbend.sources.tables import load
@@ -17,13 +18,14 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "click_messages")
 
 
-def events(spark: SparkSession, root: str) -> DataFrame:
-    return cs.valid_click_events(messages(spark, root))
+def events(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Valid events with the named columns, or all of them."""
+    return cs.valid_click_events(messages(spark, root), columns or EVENT_COLUMNS)
 
 
-def stored_events(spark: SparkSession, root: str) -> DataFrame:
+def stored_events(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """Valid events written once, for jobs that scan them more than once."""
-    return materialize(events(spark, root), "click-events")
+    return materialize(events(spark, root, *columns), "click-events")
 
 
 def events_daily_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +41,7 @@ def click_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_gold_daily(spark: SparkSession, root: str) -> DataFrame:
-    return cs.gold_daily(events(spark, root))
+    return cs.gold_daily(events(spark, root, "event_ts", "country", "action", "price", "quantity"))
 
 
 def recent_events(spark: SparkSession, root: str) -> DataFrame:
@@ -51,23 +53,23 @@ def recent_action_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return cs.user_sessions(stored_events(spark, root))
+    return cs.user_sessions(stored_events(spark, root, "user_id", "event_ts"))
 
 
 def user_active_streaks(spark: SparkSession, root: str) -> DataFrame:
-    return cs.user_active_streaks(events(spark, root), 3)
+    return cs.user_active_streaks(events(spark, root, "user_id", "event_ts"), 3)
 
 
 def user_activity_islands(spark: SparkSession, root: str) -> DataFrame:
-    return cs.user_islands(events(spark, root))
+    return cs.user_islands(events(spark, root, "user_id", "event_ts"))
 
 
 def user_day_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return cs.user_day_gaps(events(spark, root))
+    return cs.user_day_gaps(events(spark, root, "user_id", "event_ts"))
 
 
 def first_purchase_after_cart(spark: SparkSession, root: str) -> DataFrame:
-    return cs.first_purchase_after_cart(stored_events(spark, root))
+    return cs.first_purchase_after_cart(stored_events(spark, root, "user_id", "action", "event_ts"))
 
 
 def top_products_with_ties(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +89,7 @@ def user_skew_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_revenue_totals(spark: SparkSession, root: str) -> DataFrame:
-    return cs.user_revenue_totals(events(spark, root))
+    return cs.user_revenue_totals(events(spark, root, "user_id", "action", "price", "quantity"))
 
 
 def user_event_enrichment(spark: SparkSession, root: str) -> DataFrame:
@@ -95,11 +97,11 @@ def user_event_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_zscore_by_product(spark: SparkSession, root: str) -> DataFrame:
-    return cs.price_zscore_by_product(stored_events(spark, root))
+    return cs.price_zscore_by_product(stored_events(spark, root, "product", "price"))
 
 
 def user_running_spend(spark: SparkSession, root: str) -> DataFrame:
-    return cs.user_running_spend(stored_events(spark, root))
+    return cs.user_running_spend(stored_events(spark, root, "user_id", "action", "event_ts", "price", "quantity"))
 
 
 def hourly_unique_users_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -9,12 +9,15 @@ derivation lets reports be rebuilt from the raw topic at any time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riverbend.functions.click_rules import EVENT_COLUMNS, parse_click_messages
 from riverbend.functions.once import spread
 from riverbend.operators import asof, ranking, sequences, skew
+from riverbend.operators.broadcast import broadcast_checked
 from riverbend.operators.dedup import first_by
 
 MONEY = "decimal(38,2)"
@@ -31,15 +34,18 @@ def checked_messages(messages: DataFrame, keep: str = "all") -> DataFrame:
     return parse_click_messages(spread_out, keep)
 
 
-def valid_click_events(messages: DataFrame) -> DataFrame:
-    """The typed, deduplicated click events.
+def valid_click_events(messages: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """The typed, deduplicated click events, with their id and the named ``columns``.
+
+    Only these columns are carried through the deduplication.
 
     ``created_at`` is the broker arrival of the kept message, which makes the
     batch derivation reproducible; the streaming ingest stamps its batch time.
     """
-    valid = checked_messages(messages, "valid").select(*EVENT_COLUMNS, "timestamp", "partition", "offset")
+    columns = list(dict.fromkeys(["event_id", *columns]))
+    valid = checked_messages(messages, "valid").select(*columns, "timestamp", "partition", "offset")
     kept = first_by(valid, ["event_id"], ["timestamp", "partition", "offset"])
-    return kept.select(*EVENT_COLUMNS, F.col("timestamp").alias("created_at"))
+    return kept.select(*columns, F.col("timestamp").alias("created_at"))
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:
@@ -261,7 +267,7 @@ def price_zscore_by_product(events: DataFrame) -> DataFrame:
         F.stddev_pop(F.col("price").cast("double")).alias("_sd"),
     )
     z = F.when(F.col("_sd") > 0, (F.col("price").cast("double") - F.col("_mean")) / F.col("_sd"))
-    return events.join(stats, "product").select("event_id", "product", "price", z.alias("z"))
+    return events.join(broadcast_checked(stats), "product").select("event_id", "product", "price", z.alias("z"))
 
 
 def user_running_spend(events: DataFrame) -> DataFrame:

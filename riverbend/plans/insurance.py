@@ -459,7 +459,7 @@ def fraud_signals(claims: DataFrame, policies: DataFrame, holders: DataFrame) ->
     addr = holders.select("policyholder_id", "address")
     c = c.join(addr, "policyholder_id", "left")
     type_avg = claims.groupBy("claim_type").agg(F.avg(F.col("claimed_amount").cast("double")).alias("_type_avg"))
-    c = _null_safe_join(c, type_avg, ["claim_type"], "left")
+    c = _null_safe_join(c, broadcast_checked(type_avg), ["claim_type"], "left")
     per_addr = c.filter(F.col("address").isNotNull()).groupBy("address").agg(F.count(F.lit(1)).alias("_at_addr"))
     c = c.join(per_addr, "address", "left")
     # Position among the policy's claims, numbered per (policy, loss year) and
@@ -496,7 +496,8 @@ def claim_zscore_anomalies(claims: DataFrame) -> DataFrame:
         F.avg(F.col("claimed_amount").cast("double")).alias("_mean"),
         F.stddev_samp(F.col("claimed_amount").cast("double")).alias("_sd"),
     )
-    c = _null_safe_join(claims.select("claim_id", "claim_type", "claimed_amount"), stats, ["claim_type"], "left")
+    amounts = claims.select("claim_id", "claim_type", "claimed_amount")
+    c = _null_safe_join(amounts, broadcast_checked(stats), ["claim_type"], "left")
     z = F.when(F.col("_sd") > 0, (F.col("claimed_amount").cast("double") - F.col("_mean")) / F.col("_sd"))
     return c.select("claim_id", "claim_type", "claimed_amount", z.alias("z")).withColumn(
         "is_anomaly", F.coalesce(F.abs(F.col("z")) > 3, F.lit(False))
