@@ -130,3 +130,11 @@ def click_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def click_session_attribution(spark: SparkSession, root: str) -> DataFrame:
     return cs.session_attribution(events(spark, root))
+
+
+def topic_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    return cs.topic_arrival_lag(messages(spark, root))
+
+
+def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return cs.user_retention_cohorts(events(spark, root, "user_id", "event_ts"))

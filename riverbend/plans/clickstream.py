@@ -43,9 +43,38 @@ def valid_click_events(messages: DataFrame, columns: Sequence[str] = EVENT_COLUM
     batch derivation reproducible; the streaming ingest stamps its batch time.
     """
     columns = list(dict.fromkeys(["event_id", *columns]))
+    return kept_messages(messages, columns).select(*columns, F.col("timestamp").alias("created_at"))
+
+
+def kept_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the valid events, with the partition, offset and arrival of the message that counts."""
     valid = checked_messages(messages, "valid").select(*columns, "timestamp", "partition", "offset")
-    kept = first_by(valid, ["event_id"], ["timestamp", "partition", "offset"])
-    return kept.select(*columns, F.col("timestamp").alias("created_at"))
+    return first_by(valid, ["event_id"], ["timestamp", "partition", "offset"])
+
+
+def topic_arrival_lag(messages: DataFrame) -> DataFrame:
+    """Seconds from event to arrival per topic partition and UTC hour of arrival, and events over two hours late."""
+    lag = (F.unix_micros("timestamp") - F.unix_micros("event_ts")) / 1_000_000
+    events = kept_messages(messages, ["event_id", "event_ts"]).withColumn("lag", lag)
+    return events.groupBy("partition", F.date_trunc("hour", "timestamp").alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.percentile("lag", 0.5).alias("median_lag"),
+        F.percentile("lag", 0.95).alias("p95_lag"),
+        F.max("lag").alias("max_lag"),
+        F.count_if(F.col("lag") > 7200).alias("late_events"),
+    )
+
+
+def user_retention_cohorts(events: DataFrame) -> DataFrame:
+    """Share of the users of each first week (from Monday) who are active in each later week."""
+    weeks = events.select("user_id", F.to_date(F.date_trunc("week", "event_ts")).alias("week")).distinct()
+    first = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    number = (F.datediff("week", "cohort_week") / 7).cast("int")
+    active = weeks.join(first, "user_id").groupBy("cohort_week", number.alias("week_number")).agg(F.count(F.lit(1)).alias("active_users"))
+    sizes = active.filter("week_number = 0").select("cohort_week", F.col("active_users").alias("cohort_users"))
+    return active.join(sizes, "cohort_week").select(
+        "cohort_week", "week_number", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    )
 
 
 def quarantined_messages(messages: DataFrame) -> DataFrame:

@@ -362,3 +362,27 @@ SELECT coalesce(f.product, l.product) AS product, coalesce(f.n, 0) AS sessions_s
        CAST(coalesce(l.lt, 0) AS DECIMAL(38, 2)) AS last_touch_revenue
 FROM f FULL JOIN l ON f.product = l.product
 """)
+
+TOPIC_ARRIVAL_LAG = f"""
+WITH kept AS (
+    SELECT * FROM ({VALID_CLICK_MESSAGES})
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY created_at, "partition", "offset") = 1
+), lags AS (
+    SELECT "partition", date_trunc('hour', created_at) AS arrival_hour,
+           (epoch_us(created_at) - epoch_us(event_ts)) / 1000000.0 AS lag
+    FROM kept
+)
+SELECT "partition", arrival_hour, count(*) AS events, quantile_cont(CAST(lag AS DOUBLE), 0.5) AS median_lag,
+       quantile_cont(CAST(lag AS DOUBLE), 0.95) AS p95_lag, CAST(max(lag) AS DOUBLE) AS max_lag,
+       count(*) FILTER (lag > 7200) AS late_events
+FROM lags GROUP BY ALL
+"""
+
+USER_RETENTION_COHORTS = _with_events("""
+, weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_ts) AS DATE) AS week FROM events)
+, cohorts AS (SELECT *, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM weeks)
+, sizes AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM cohorts GROUP BY ALL)
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS week_number, cohort_users,
+       count(*) AS active_users, count(*) / cohort_users AS retention
+FROM cohorts JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_users
+""")

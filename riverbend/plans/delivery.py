@@ -251,3 +251,29 @@ def zone_hourly_on_time(order_events: DataFrame, orders: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("delivered"), F.sum(1 - F.col("is_late")).cast("bigint").alias("on_time")
     )
     return g.withColumn("on_time_pct", F.col("on_time") / F.col("delivered") * 100)
+
+
+def restaurant_kitchen_load(orders: DataFrame) -> DataFrame:
+    """Per order, the restaurant's orders and takings in the hour up to it, and its takings so far that day.
+
+    Orders at the same instant count for each other.  The last hour reaches
+    into one hour before at most, so each order also stands in the next hour's
+    window, and a busy restaurant is spread over its hours.
+    """
+    micros = F.unix_micros("order_time")
+    hour = F.floor(micros / 3_600_000_000)
+    placed = orders.select(
+        "order_id", "restaurant_id", "order_time", F.coalesce("amount", F.lit(0)).alias("paid"), micros.alias("at"), hour.alias("hour")
+    )
+    hours = placed.withColumn("window_hour", F.explode(F.array(F.col("hour"), F.col("hour") + 1)))
+    last_hour = Window.partitionBy("restaurant_id", "window_hour").orderBy("at").rangeBetween(-3_600_000_000, 0)
+    recent = hours.withColumns({"orders_last_hour": F.count(F.lit(1)).over(last_hour), "amount_last_hour": F.sum("paid").over(last_hour)})
+    today = Window.partitionBy("restaurant_id", F.to_date("order_time")).orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    return recent.filter("window_hour = hour").select(
+        "order_id",
+        "restaurant_id",
+        "order_time",
+        "orders_last_hour",
+        F.col("amount_last_hour").cast("decimal(38,2)"),
+        F.sum("paid").over(today).cast("decimal(38,2)").alias("amount_today"),
+    )

@@ -53,3 +53,7 @@ def customer_inactivity_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_hourly_on_time(spark: SparkSession, root: str) -> DataFrame:
     return dl.zone_hourly_on_time(load(spark, root, "order_events"), load(spark, root, "delivery_orders"))
+
+
+def restaurant_kitchen_load(spark: SparkSession, root: str) -> DataFrame:
+    return dl.restaurant_kitchen_load(load(spark, root, "delivery_orders"))

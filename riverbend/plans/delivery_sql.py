@@ -153,3 +153,12 @@ SELECT o.zone, date_trunc('hour', o.order_time) AS hour, count(*) AS delivered,
        CAST(sum(1 - f.is_late) AS BIGINT) AS on_time, CAST(sum(1 - f.is_late) AS DOUBLE) / count(*) * 100 AS on_time_pct
 FROM f JOIN delivery_orders o USING (order_id) WHERE f.is_late IS NOT NULL GROUP BY ALL
 """
+
+RESTAURANT_KITCHEN_LOAD = """
+SELECT order_id, restaurant_id, order_time, count(*) OVER h AS orders_last_hour,
+       CAST(sum(coalesce(amount, 0)) OVER h AS DECIMAL(38,2)) AS amount_last_hour,
+       CAST(sum(coalesce(amount, 0)) OVER d AS DECIMAL(38,2)) AS amount_today
+FROM delivery_orders
+WINDOW h AS (PARTITION BY restaurant_id ORDER BY order_time RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW),
+       d AS (PARTITION BY restaurant_id, CAST(order_time AS DATE) ORDER BY order_time)
+"""

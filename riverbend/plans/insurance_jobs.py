@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riverbend.plans import claim_ledger
 from riverbend.plans import insurance as ins
 from riverbend.plans import models
 from riverbend.sources.tables import load
@@ -176,3 +177,11 @@ def renewal_propensity(spark: SparkSession, root: str) -> DataFrame:
     return models.renewal_scores(
         _t(spark, root, "policies"), _t(spark, root, "claims"), _t(spark, root, "policyholders"), VALUATION_DATE
     )
+
+
+def claim_reserve_development(spark: SparkSession, root: str) -> DataFrame:
+    return claim_ledger.claim_reserve_development(_t(spark, root, "claim_transactions"), _t(spark, root, "claims"))
+
+
+def claim_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return claim_ledger.claim_ledger_reconciliation(_t(spark, root, "claim_transactions"), _t(spark, root, "claims"))

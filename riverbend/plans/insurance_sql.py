@@ -387,3 +387,35 @@ SELECT policy_id, CAST(base AS DECIMAL(18, 2)) AS base_premium, CAST(s AS DECIMA
             + fee AS DECIMAL(18, 2)) AS rated_premium
 FROM n
 """
+
+_COUNTED = """
+counted AS (
+    SELECT DISTINCT transaction_id, claim_id, transaction_date, upper(trim(transaction_type)) AS kind, coalesce(amount, 0) AS amount
+    FROM claim_transactions WHERE upper(trim(transaction_type)) IN ('PAYMENT', 'RESERVE')
+)
+"""
+
+CLAIM_RESERVE_DEVELOPMENT = f"""
+WITH {_COUNTED}, days AS (
+    SELECT claim_id, transaction_date, coalesce(sum(amount) FILTER (kind = 'PAYMENT'), 0) AS p,
+           coalesce(sum(amount) FILTER (kind = 'RESERVE'), 0) AS r
+    FROM counted GROUP BY ALL
+)
+SELECT d.claim_id, d.transaction_date, CAST(date_diff('day', c.report_date, d.transaction_date) AS INTEGER) AS development_days,
+       CAST(p AS DECIMAL(38,2)) AS paid_change, CAST(r AS DECIMAL(38,2)) AS reserve_change,
+       CAST(sum(p) OVER w AS DECIMAL(38,2)) AS paid_to_date, CAST(sum(r) OVER w AS DECIMAL(38,2)) AS open_reserve,
+       CAST(sum(p + r) OVER w AS DECIMAL(38,2)) AS incurred
+FROM days d LEFT JOIN claims c USING (claim_id) WINDOW w AS (PARTITION BY d.claim_id ORDER BY d.transaction_date)
+"""
+
+CLAIM_LEDGER_RECONCILIATION = f"""
+WITH {_COUNTED}, booked AS (
+    SELECT claim_id, coalesce(sum(amount) FILTER (kind = 'PAYMENT'), 0) AS p, coalesce(sum(amount) FILTER (kind = 'RESERVE'), 0) AS r
+    FROM counted GROUP BY ALL
+)
+SELECT coalesce(c.claim_id, b.claim_id) AS claim_id, c.paid_amount AS claim_paid, c.reserve_amount AS claim_reserve,
+       CAST(b.p AS DECIMAL(38,2)) AS ledger_paid, CAST(b.r AS DECIMAL(38,2)) AS ledger_reserve,
+       CASE WHEN c.claim_id IS NULL THEN 'missing_in_claims' WHEN b.claim_id IS NULL THEN 'missing_in_ledger'
+            WHEN c.paid_amount = b.p AND c.reserve_amount = b.r THEN 'matched' ELSE 'different' END AS result
+FROM claims c FULL JOIN booked b ON c.claim_id = b.claim_id
+"""

@@ -31,6 +31,7 @@ CASES = [
     (jobs.click_topic_batch_read, sql.CLICK_TOPIC_BATCH_READ),
     (jobs.click_json_paths, sql.CLICK_JSON_PATHS),
     (jobs.click_conversion_funnel, sql.CLICK_CONVERSION_FUNNEL),
+    (jobs.user_retention_cohorts, sql.USER_RETENTION_COHORTS),
     (jobs.click_session_attribution, sql.CLICK_SESSION_ATTRIBUTION),
 ]
 
@@ -40,6 +41,14 @@ def test_matches_reference(spark, duck, sf_dir, job, reference):
     assert_same_rows(spark_rows(job(spark, sf_dir)), duck_rows(duck, reference), job.__name__)
 
 
+def test_topic_arrival_lag(spark, duck, sf_dir):
+    got = {tuple(r[:2]): r[2:] for r in jobs.topic_arrival_lag(spark, sf_dir).selectExpr("partition", "unix_seconds(arrival_hour)", "* except (partition, arrival_hour)").collect()}
+    rows = duck.execute(f"SELECT \"partition\", epoch(arrival_hour)::BIGINT, * EXCLUDE (\"partition\", arrival_hour) FROM ({sql.TOPIC_ARRIVAL_LAG})").fetchall()
+    assert len(got) == len(rows)
+    for row in rows:
+        assert got[row[:2]] == pytest.approx(row[2:])
+
+
 def test_quarantine_lists_exactly_the_invalid_messages(spark, duck, sf_dir):
     got = [r[:3] for r in spark_rows(jobs.click_quarantine(spark, sf_dir))]
     assert_same_rows(got, duck_rows(duck, sql.CLICK_QUARANTINE_KEYS), "click_quarantine")

@@ -19,6 +19,7 @@ CASES = [
     (jobs.rider_overlapping_deliveries, sql.RIDER_OVERLAPPING_DELIVERIES),
     (jobs.event_shift_asof, sql.EVENT_SHIFT_ASOF),
     (jobs.customer_inactivity_gaps, sql.CUSTOMER_INACTIVITY_GAPS),
+    (jobs.restaurant_kitchen_load, sql.RESTAURANT_KITCHEN_LOAD),
     (jobs.zone_hourly_on_time, sql.ZONE_HOURLY_ON_TIME),
 ]
 

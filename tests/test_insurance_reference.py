@@ -34,6 +34,8 @@ CASES = [
     (jobs.reinsurance_split, sql.REINSURANCE_SPLIT),
     (jobs.profitability_ratios, sql.PROFITABILITY_RATIOS),
     (jobs.premium_kpis, sql.PREMIUM_KPIS),
+    (jobs.claim_reserve_development, sql.CLAIM_RESERVE_DEVELOPMENT),
+    (jobs.claim_ledger_reconciliation, sql.CLAIM_LEDGER_RECONCILIATION),
     (jobs.rated_premium, sql.RATED_PREMIUM),
 ]
 
