@@ -48,7 +48,7 @@ def character_classes() -> tuple[str, str]:
 def word_pattern() -> re.Pattern:
     """English contractions, runs of letters, single numbers, and runs of other visible characters."""
     letters, numbers = character_classes()
-    space = r"\t-\r \x85\xa0  -     　"
+    space = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
     return re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{letters}]+|[{numbers}]|[^{space}{letters}{numbers}]+")
 
 

@@ -211,3 +211,23 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, small_dir):
     assert 0.6 * documents.count() < docs.count() < documents.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_on_an_empty_table(spark, small_dir):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, small_dir).count() == 0, name
+
+
+def test_pipeline_on_null_columns_and_repeated_rows(spark, small_dir):
+    import corpus_pipeline
+
+    text = " ".join(invented(random.Random(14), 80))
+    rows = [(1, text, None, None, 5), (1, text, None, None, 5), (None, text + " x", "en", None, None), (2, None, None, "s", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, small_dir)
+        assert found.columns == docs.columns and found.count() <= 4, name
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).count() == 4
