@@ -690,7 +690,7 @@ def profitability_ratios(policies: DataFrame, claims: DataFrame) -> DataFrame:
     )
 
 
-def renewal_chains(policies: DataFrame, max_rounds: int = 64) -> DataFrame:
+def renewal_chains(policies: DataFrame) -> DataFrame:
     """Root policy and depth of every policy in its chain of renewals.
 
     Pointer jumping: each round replaces every unfinished policy's pointer by
@@ -715,8 +715,7 @@ def renewal_chains(policies: DataFrame, max_rounds: int = 64) -> DataFrame:
         parent.isNull().alias("done"),
     ).checkpoint()
     open_rows = state.filter(~F.col("done")).count()
-    rounds = 0
-    while open_rows > 0 and rounds < max_rounds:
+    while open_rows > 0:
         target = state.select(
             F.col("policy_id").alias("ptr"),
             F.col("ptr").alias("_ptr2"),
@@ -731,7 +730,6 @@ def renewal_chains(policies: DataFrame, max_rounds: int = 64) -> DataFrame:
         ).checkpoint()
         now_open = stepped.filter(~F.col("done")).count()
         state = stepped
-        rounds += 1
         if now_open == open_rows:
             break
         open_rows = now_open
