@@ -198,15 +198,23 @@ def renewal_training_rows(policies: DataFrame, claims: DataFrame, holders: DataF
         .groupBy("policy_id")
         .agg(F.count(F.lit(1)).alias("claims_3y"), F.sum("claimed_amount").alias("claimed_3y"))
     )
-    products = (
+    # Products that the holder had bought before this policy expired; later ones would give the renewal away.
+    bought = (
         policies.filter(F.col("policyholder_id").isNotNull())
-        .groupBy("policyholder_id")
+        .groupBy("policyholder_id", "product_code")
+        .agg(F.min("effective_date").alias("first_bought"))
+    )
+    products = (
+        past.select("policy_id", "policyholder_id", "expiry_date")
+        .join(bought, "policyholder_id")
+        .filter(F.col("first_bought") < F.col("expiry_date"))
+        .groupBy("policy_id")
         .agg(F.countDistinct("product_code").alias("product_count"))
     )
     since = holders.select("policyholder_id", "customer_since")
     rows = (
         past.join(recent, "policy_id", "left")
-        .join(products, "policyholder_id", "left")
+        .join(products, "policy_id", "left")
         .join(since, "policyholder_id", "left")
         .join(renewed, "policy_id", "left")
     )
