@@ -22,12 +22,13 @@ SPACES = " \t\n\x0b\f\r"
 WINDOW = 8
 # Statistics and the least standard deviation that each is taken to have among
 # peers: a statistic that is constant among most peers still gets some play.
-FEATURES = {"size": 0.5, "word_length": 0.25, "symbols": 0.08, "repeated_lines": 0.2, "repeated_words": 0.15}
+# All are shares or means, so that a text is as good as its peers at any length.
+FEATURES = {"word_length": 0.25, "symbols": 0.08, "repeated_lines": 0.2, "repeated_words": 0.15}
 # Share of the peers that the estimates follow, and the factor that makes their
-# covariance right for normal data: 0.75 / P(chi2_7 <= q) with P(chi2_5 <= q) = 0.75.
-CORE, CONSISTENCY = 0.75, 1.41
-# Squared distance that one in 100,000 normal vectors of five statistics exceeds.
-FARTHEST = 30.86
+# covariance right for normal data: 0.75 / P(chi2_6 <= q) with P(chi2_4 <= q) = 0.75.
+CORE, CONSISTENCY = 0.75, 1.49
+# Squared distance that one in 100,000 normal vectors of four statistics exceeds.
+FARTHEST = 28.47
 # Concentration steps; each lowers the determinant, most of it in the first two.
 STEPS = 4
 # Sources with fewer texts in a language share their estimates.
@@ -87,7 +88,6 @@ def features(statistics: DataFrame) -> DataFrame:
     words = F.greatest(F.col("n_words"), F.lit(1))
     return statistics.withColumns(
         {
-            "size": F.log1p("n_words"),
             "word_length": F.col("word_chars") / words,
             "symbols": F.sqrt(F.col("n_symbols") / words),
             "repeated_lines": F.sqrt(F.col("n_dup_lines") / words),

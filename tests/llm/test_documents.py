@@ -130,6 +130,14 @@ def test_quality_rules_reject_outliers_and_keep_their_peers(spark):
     assert not any(verdicts[k] for k in [*(k for k, *_ in junk), 2000, 2001])
 
 
+def test_long_texts_are_as_good_as_their_peers(spark):
+    draw = random.Random(15)
+    sizes = [*(draw.randint(60, 400) for _ in range(120)), 50_000, 500_000]
+    rows = [(i, " ".join(invented(draw, n)), "en", "a") for i, n in enumerate(sizes)]
+    verdicts = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert verdicts.where("n_words >= 50000 and kept").count() == 2
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
