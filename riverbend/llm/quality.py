@@ -20,6 +20,8 @@ from riverbend.session import materialize
 
 SPACES = " \t\n\x0b\f\r"
 WINDOW = 8
+# Smallest and greatest hash of a text's windows: copies have both in common, near copies mostly at least one.
+MARKS = ("least_window", "greatest_window")
 # Statistics and the least standard deviation that each is taken to have among
 # peers: a statistic that is constant among most peers still gets some play.
 # All are shares or means, so that a text is as good as its peers at any length.
@@ -35,8 +37,11 @@ STEPS = 4
 LEAST_PEERS = 50
 
 
-def text_statistics(df: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
-    """``keep`` columns and counts of words, characters in words, symbols, repeated lines and repeated words."""
+def text_statistics(df: DataFrame, text: str, keep: Sequence[str], marks: bool = False) -> DataFrame:
+    """``keep`` columns and counts of words, characters in words, symbols, repeated lines and repeated words.
+
+    With ``marks``, the ``MARKS`` by which copies are known follow.
+    """
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     kept = [c for c in keep if c not in names]
     content = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
@@ -63,19 +68,22 @@ def text_statistics(df: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     windowed = evaluate_once(hashed.withColumn("n_words", count.cast("long")).select(*rest, windows.alias("windows")))
     placed = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
     some = F.size(F.array_distinct("windows")) < F.size("windows")
-    sorted_windows = evaluate_once(windowed.select(*rest, F.when(some, placed).alias("windows")))
+    ends = [F.array_min("windows").alias(MARKS[0]), F.array_max("windows").alias(MARKS[1])] if marks else []
+    sorted_windows = evaluate_once(windowed.select(*rest, *ends, F.when(some, placed).alias("windows")))
+    known_by = MARKS if marks else ()
     twice = F.filter(
         "windows",
         lambda w, i: F.coalesce(w["hash"] == F.get("windows", i + 1)["hash"], F.lit(False))
         | F.coalesce(w["hash"] == F.get("windows", i - 1)["hash"], F.lit(False)),
     )
-    found = evaluate_once(sorted_windows.select(*rest, F.array_sort(F.transform(twice, lambda w: w["at"])).alias("starts")))
+    found = evaluate_once(sorted_windows.select(*rest, *known_by, F.array_sort(F.transform(twice, lambda w: w["at"])).alias("starts")))
     covered = F.aggregate(
         F.transform("starts", lambda at, i: F.least(F.coalesce(F.get("starts", i + 1) - at, F.lit(WINDOW)), F.lit(WINDOW))),
         F.lit(0),
         lambda total, n: total + n,
     )
-    return found.select(*(F.col("row")[c].alias(c) for c in kept), *rest[1:], F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    repeated = F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words")
+    return found.select(*(F.col("row")[c].alias(c) for c in kept), *rest[1:], repeated, *known_by)
 
 
 def base_failed() -> Column:
@@ -138,16 +146,26 @@ def concentrated(rows: DataFrame) -> DataFrame:
     return inverse_root(moments.withColumns(spread))
 
 
+def one_of_each(rows: DataFrame) -> DataFrame:
+    """Join the copies of a text in a language and source into one row with their mean features."""
+    means = [F.avg(name).alias(name) for name in FEATURES]
+    least, greatest = MARKS
+    joined = rows.groupBy("language", "source", least).agg(F.min(greatest).alias(greatest), *means)
+    return joined.groupBy("language", "source", greatest).agg(*means).drop(greatest)
+
+
 def peer_limits(statistics: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:
-    """The estimates for each ``language`` and ``source``, from a stored table of text statistics.
+    """The estimates for each ``language`` and ``source``, from a stored table of text statistics with marks.
 
-    Only texts that pass the fixed limits count.  The first estimate takes the
+    Only texts that pass the fixed limits count, and copies count once: a text
+    that was copied often would otherwise pass for the ordinary one.  The first estimate takes the
     texts near the medians; each step then takes the three quarters of the peers
     that are nearest by the estimate before.
     """
     rows = features(statistics.where(~base_failed())).select(
-        F.coalesce(F.col(language), F.lit("")).alias("language"), F.coalesce(F.col(source), F.lit("")).alias("source"), *FEATURES
+        F.coalesce(F.col(language), F.lit("")).alias("language"), F.coalesce(F.col(source), F.lit("")).alias("source"), *MARKS, *FEATURES
     )
+    rows = materialize(one_of_each(rows), "distinct-features")
     sizes = rows.groupBy("language", "source").count()
     alone = F.col("count") >= LEAST_PEERS
     groups = materialize(
@@ -209,8 +227,8 @@ def quality_verdicts(
     plain = df.select(
         F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("lang"), F.col(f"`{source}`").alias("source")
     )
-    statistics = materialize(text_statistics(plain, "text", ["key", "lang", "source"]), "text-statistics")
-    return judge(statistics, peer_limits(statistics)).drop("lang", "source").withColumnRenamed("key", key)
+    statistics = materialize(text_statistics(plain, "text", ["key", "lang", "source"], marks=True), "text-statistics")
+    return judge(statistics, peer_limits(statistics)).drop("lang", "source", *MARKS).withColumnRenamed("key", key)
 
 
 def good_documents(df: DataFrame, text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:
@@ -222,6 +240,6 @@ def good_documents(df: DataFrame, text: str = "text", language: str = "lang", so
     plain = df.select(
         F.struct("*").alias("document"), F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("lang"), F.col(f"`{source}`").alias("source")
     )
-    limits = peer_limits(materialize(text_statistics(plain, "text", ["lang", "source"]), "text-statistics"))
+    limits = peer_limits(materialize(text_statistics(plain, "text", ["lang", "source"], marks=True), "text-statistics"))
     judged = judge(text_statistics(plain, "text", ["document", "lang", "source"]), limits)
     return judged.where("kept").select("document.*")

@@ -138,6 +138,23 @@ def test_long_texts_are_as_good_as_their_peers(spark):
     assert verdicts.where("n_words >= 50000 and kept").count() == 2
 
 
+@pytest.mark.parametrize("edits", [0, 1])
+def test_copies_of_one_text_do_not_make_the_others_outliers(spark, edits):
+    draw = random.Random(16)
+    # Invented texts with words of different mean lengths; the copied one has the shortest.
+    texts = [" ".join(w * draw.choice([1, 1 + i % 2]) for w in invented(draw, 200)) for i in range(200)]
+    copied = " ".join(w[:4] for w in invented(draw, 200)).split()
+    copies = []
+    for _ in range(1000):
+        copy = copied.copy()
+        for _ in range(edits):
+            copy[draw.randrange(200)] = invented(draw, 1)[0]
+        copies.append(" ".join(copy))
+    rows = [(i, t, "en", "a") for i, t in enumerate(texts + copies)]
+    verdicts = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert verdicts.where("doc_id < 200 and kept").count() == 200
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
