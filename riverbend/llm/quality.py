@@ -3,8 +3,9 @@
 Each text has a vector of statistics.  Texts of one language and source are
 peers; their centre and covariance are minimum-covariance-determinant
 estimates, which follow the most concentrated three quarters of the peers and
-ignore the rest.  A text far from its peers by Mahalanobis distance is
-rejected.  Everything runs as Spark SQL expressions.
+ignore the rest.  Estimates from few texts lean on those of the whole
+language.  A text far from its peers by Mahalanobis distance is rejected.
+Everything runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ CORE, CONSISTENCY = 0.75, 1.49
 FARTHEST = 28.47
 # Concentration steps; each lowers the determinant, most of it in the first two.
 STEPS = 4
-# Sources with fewer texts in a language share their estimates.
-LEAST_PEERS = 50
+# The estimate of a source is blended with that of its language, which weighs as much as this many texts.
+SHARED_TEXTS = 50
 
 
 def text_statistics(df: DataFrame, text: str, keep: Sequence[str], marks: bool = False) -> DataFrame:
@@ -104,10 +105,6 @@ def features(statistics: DataFrame) -> DataFrame:
     )
 
 
-def peers_of(language: Column, source: Column) -> Column:
-    return F.concat(F.coalesce(language, F.lit("")), F.lit("\n"), F.coalesce(source, F.lit("")))
-
-
 def squared_distance() -> Column:
     """Mahalanobis distance of the features from the joined centre ``m<i>`` and inverse root ``w<i><j>``."""
     total = F.lit(0.0)
@@ -132,18 +129,30 @@ def inverse_root(moments: DataFrame) -> DataFrame:
     return moments.select("peers", *(f"m{i}" for i in range(n)), *(f"w{i}{j}" for i in range(n) for j in range(i + 1)))
 
 
-def concentrated(rows: DataFrame) -> DataFrame:
-    """Centre and inverse root of the covariance of each group of peers in ``rows``."""
+def moments(rows: DataFrame) -> DataFrame:
+    """Number of rows, centre and covariance (made right for normal data) of each group of peers in ``rows``."""
     names = list(FEATURES)
-    sums = [F.avg(name).alias(f"m{i}") for i, name in enumerate(names)]
-    products = [F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i in range(len(names)) for j in range(i + 1)]
-    moments = rows.groupBy("peers").agg(*sums, *products)
-    spread = {
-        f"c{i}{j}": F.col(f"c{i}{j}") * CONSISTENCY + (F.lit(least**2) if i == j else 0)
-        for i, least in enumerate(FEATURES.values())
-        for j in range(i + 1)
-    }
-    return inverse_root(moments.withColumns(spread))
+    means = [F.avg(name).alias(f"m{i}") for i, name in enumerate(names)]
+    products = [
+        (F.covar_pop(names[i], names[j]) * CONSISTENCY).alias(f"c{i}{j}") for i in range(len(names)) for j in range(i + 1)
+    ]
+    return rows.groupBy("peers").agg(F.count(F.lit(1)).alias("texts"), *means, *products)
+
+
+def with_least_spread(found: DataFrame) -> DataFrame:
+    """Add the least variances to the covariances."""
+    return found.withColumns({f"c{i}{i}": F.col(f"c{i}{i}") + least**2 for i, least in enumerate(FEATURES.values())})
+
+
+def blended(found: DataFrame) -> DataFrame:
+    """Moments of each source, drawn towards those of its language the more the fewer texts it has."""
+    values = [c for c in found.columns if c[0] in "mc"]
+    language = found.where(F.size("peers") == 1).select(F.col("peers")[0].alias("language"), *(F.col(c).alias(f"all_{c}") for c in values))
+    own = F.col("texts") / (F.col("texts") + SHARED_TEXTS)
+    sources = found.where(F.size("peers") == 2).withColumn("language", F.col("peers")[0])
+    return sources.join(broadcast_checked(language), "language").select(
+        "peers", *((own * F.col(c) + (1 - own) * F.col(f"all_{c}")).alias(c) for c in values)
+    )
 
 
 def one_of_each(rows: DataFrame) -> DataFrame:
@@ -158,20 +167,16 @@ def peer_limits(statistics: DataFrame, language: str = "lang", source: str = "so
     """The estimates for each ``language`` and ``source``, from a stored table of text statistics with marks.
 
     Only texts that pass the fixed limits count, and copies count once: a text
-    that was copied often would otherwise pass for the ordinary one.  The first estimate takes the
-    texts near the medians; each step then takes the three quarters of the peers
-    that are nearest by the estimate before.
+    that was copied often would otherwise pass for the ordinary one.  The first
+    estimate takes the texts near the medians; each step then takes the three
+    quarters of the peers that are nearest by the estimate before.  This is done
+    for each source and for each language as a whole, and the two are blended.
     """
     rows = features(statistics.where(~base_failed())).select(
         F.coalesce(F.col(language), F.lit("")).alias("language"), F.coalesce(F.col(source), F.lit("")).alias("source"), *MARKS, *FEATURES
     )
-    rows = materialize(one_of_each(rows), "distinct-features")
-    sizes = rows.groupBy("language", "source").count()
-    alone = F.col("count") >= LEAST_PEERS
-    groups = materialize(
-        sizes.select("language", "source", peers_of(F.col("language"), F.when(alone, F.col("source"))).alias("peers")), "peers"
-    )
-    rows = materialize(rows.join(broadcast_checked(groups), ["language", "source"]).select("peers", *FEATURES), "peer-features")
+    groups = F.array(F.array("language", "source"), F.array("language"))
+    rows = materialize(one_of_each(rows).select(F.explode(groups).alias("peers"), *FEATURES), "peer-features")
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in FEATURES]
     start = rows.groupBy("peers").agg(*quartiles)
     n = len(FEATURES)
@@ -189,8 +194,12 @@ def peer_limits(statistics: DataFrame, language: str = "lang", source: str = "so
         estimates = materialize(estimates, "peer-estimates")
         near = rows.join(broadcast_checked(estimates), "peers").select("peers", *FEATURES, squared_distance().alias("distance"))
         limits = near.groupBy("peers").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        estimates = concentrated(near.join(broadcast_checked(limits), "peers").where("distance <= limit"))
-    return materialize(groups.join(estimates, "peers").drop("peers"), "peer-limits")
+        found = moments(near.join(broadcast_checked(limits), "peers").where("distance <= limit"))
+        estimates = inverse_root(with_least_spread(found))
+    limits = inverse_root(with_least_spread(blended(materialize(found, "peer-moments"))))
+    return materialize(
+        limits.select(F.col("peers")[0].alias("language"), F.col("peers")[1].alias("source"), *limits.columns[1:]), "peer-limits"
+    )
 
 
 def judge(statistics: DataFrame, limits: DataFrame, language: str = "lang", source: str = "source") -> DataFrame:

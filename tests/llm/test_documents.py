@@ -155,6 +155,19 @@ def test_copies_of_one_text_do_not_make_the_others_outliers(spark, edits):
     assert verdicts.where("doc_id < 200 and kept").count() == 200
 
 
+def test_limits_change_little_with_one_more_text(spark):
+    draw = random.Random(17)
+    columns = "lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, least_window long, greatest_window long"
+    distances = []
+    sizes = {"a": 300, "b": 50}
+    rows = [("en", s, 100, draw.randint(450, 550) + 200 * (s == "b"), 0, 0, 0, draw.getrandbits(60), draw.getrandbits(60)) for s in sizes for _ in range(sizes[s])]
+    probe = spark.createDataFrame([("en", "b", 100, 700, 20, 0, 0, 0, 0)], columns)
+    for some in (rows[:-1], rows):
+        statistics = quality.materialize(spark.createDataFrame(some, columns), "test-statistics")
+        distances.append(quality.judge(probe, quality.peer_limits(statistics)).first().distance)
+    assert distances[0] == pytest.approx(distances[1], rel=0.1)
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
