@@ -223,6 +223,11 @@ def identify(df: DataFrame, net: Network | None, text: str = "text", keep: Seque
 
 
 def documents_in_known_languages(df: DataFrame, net: Network | None, least: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows of ``df`` whose language is found with a score of ``least`` or more, with its columns."""
+    """The rows of ``df`` whose language is found with a score of ``least`` or more, with its columns.
+
+    Without a network no language can be told, so every text with a letter stays.
+    """
+    if net is None:
+        return df.where(F.col(f"`{text}`").rlike(r"\p{L}"))
     found = identify(df.select(F.struct("*").alias("document"), F.col(f"`{text}`").alias("text")), net, "text", ["document"])
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("document.*")

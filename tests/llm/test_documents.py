@@ -269,3 +269,5 @@ def test_pipeline_on_null_columns_and_repeated_rows(spark, small_dir):
         found = stage(spark, docs, small_dir)
         assert found.columns == docs.columns and found.count() <= 4, name
     assert corpus_pipeline.STAGES[-1][1](spark, docs, small_dir).count() == 4
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, small_dir).count() == 3
