@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverbend.operators.broadcast import MAX_BROADCAST_ROWS, small_enough
+
 
 def key_profile(df: DataFrame, key: str | Column, name: str = "key") -> DataFrame:
     """Rows per key value and their share of all rows (NULL keys form a group)."""
@@ -75,6 +77,20 @@ def join_salted(
     return big.join(other, [key, "_salt"], how).drop("_salt")
 
 
+def join_lookup(
+    large: DataFrame,
+    small: DataFrame,
+    key: str,
+    row_id: Sequence[str],
+    how: str = "left",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Equi-join with a stored lookup table: broadcast up to ``max_rows`` rows, salted joins beyond."""
+    if small_enough(small, max_rows):
+        return large.join(F.broadcast(small), key, how)
+    return join_salted(large, small, key, row_id, how=how)
+
+
 def aggregate_salted(
     df: DataFrame,
     keys: Sequence[str],
