@@ -13,12 +13,15 @@ from riverbend.llm import (
     fingerprints,
     html_text,
     language,
+    lexical_search,
+    merkle,
     near_duplicates,
     packing,
     personal_data,
     quality,
     token_counts,
     token_files,
+    web_archives,
 )
 from riverbend.session import checkpoint_root
 from riverbend.sources.tables import load
@@ -88,3 +91,26 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data and secrets in every document, by place and kind."""
     return personal_data.find_personal_data(load(spark, root, "documents"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Store all web pages as archives, and report every page's record as read back."""
+    path = f"{checkpoint_root(spark)}/web-archives/{uuid.uuid4().hex}"
+    web_archives.write_archives(load(spark, root, "pages"), path)
+    return web_archives.page_records(web_archives.read_archives(spark, path, payloads=False))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle proof of every document, and whether it still holds once half of the documents have lost their line breaks."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    found = merkle.merkle_proofs(
+        load(spark, root, "documents"), merkle.row_digest(*fields), others={"altered": merkle.row_digest(*fields[:-1], altered)}
+    )
+    checked = found.select("*", merkle.siblings_digest(F.col("proof")).alias("proof_sha256"), merkle.fold(F.col("altered"), F.col("proof")).alias("folded_root"))
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test material."""
+    return lexical_search.ranked_search(load(spark, root, "documents"), load(spark, root, "benchmark"))
