@@ -4,13 +4,15 @@ A text's prefix array holds the hash of each of its beginnings.  The hash of
 any span follows from two of its entries, so any two spans compare in constant
 time and the longest common extension of two positions is a binary search.
 
-A fingerprint keeps the hashes of some beginnings and some endings of a text.
-Two fingerprints tell how much of the texts agrees from the start and from the
-end, so a text stays close to its copies with one changed, added or removed part.
+A fingerprint keeps the hashes of some beginnings and some endings of a text,
+and of the pieces between cut points that depend on the content alone.  Two
+fingerprints tell how much of the texts agrees from the start and from the end,
+or piece by piece, so a text stays close to copies with some changed parts.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -28,6 +30,8 @@ PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_000_003, 1_618_033_989)
 # A fingerprint has between half as many and this many beginnings, and as many endings.
 MOST_MARKS = 32
+# Characters whose hash decides on a cut point.
+WINDOW = 12
 
 
 class Powers:
@@ -91,12 +95,41 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
     return low
 
 
+def cut_points(values: np.ndarray, reach: int) -> np.ndarray:
+    """Positions whose value is smaller than the ``reach`` values before and no greater than those behind.
+
+    ``reach`` is a power of two.  Cut points of a greater reach are among those of a smaller one.
+    """
+    least, width = values, 1  # the minimum of ``width`` values from each position on
+    while width < reach:
+        least, width = np.minimum(least[: len(least) - width], least[width:]), 2 * width
+    middle = values[reach : len(values) - reach]
+    before, behind = least[: len(middle)], least[reach + 1 : reach + 1 + len(middle)]
+    return np.flatnonzero((middle < before) & (middle <= behind)) + reach
+
+
+def pieces(hashes: PrefixHashes, reach: int) -> str:
+    """``<hash><length>`` of each piece between cut points, joined by dots."""
+    edges = np.array([0, hashes.size])
+    if hashes.size >= WINDOW + 2 * reach:
+        starts = np.arange(hashes.size - WINDOW + 1)
+        edges = np.concatenate([[0], cut_points(hashes.spans(starts, starts + WINDOW), reach), [hashes.size]])
+    found = hashes.spans(edges[:-1], edges[1:]) & np.uint64(0xFFFFFFFF)
+    return ".".join(f"{h:08x}{n:x}" for h, n in zip(found.tolist(), np.diff(edges).tolist()))
+
+
+def agreeing_pieces(a: str, b: str) -> int:
+    """Characters in pieces that two texts share, each piece as often as both hold it."""
+    shared = Counter(a.split(".")) & Counter(b.split("."))
+    return sum(int(piece[8:], 16) * times for piece, times in shared.items())
+
+
 def fingerprint(text: str) -> str:
-    """``<length>:<whole text>:<beginnings>:<endings>`` in hexadecimal.
+    """``<length>:<whole text>:<beginnings>:<endings>:<pieces>:<larger pieces>`` in hexadecimal.
 
     Beginnings and endings have lengths that are multiples of the smallest
     power of two that gives at most ``MOST_MARKS`` of them.  Their hashes are cut
-    to 32 bits.
+    to 32 bits.  Larger pieces are those that a text of twice the length has.
     """
     hashes = PrefixHashes(text)
     n = hashes.size
@@ -106,7 +139,9 @@ def fingerprint(text: str) -> str:
     ends = np.concatenate([[n], lengths, zeros + n])
     found = hashes.spans(starts, ends)
     marks = (found[1:] & np.uint64(0xFFFFFFFF)).astype(">u4").tobytes().hex()
-    return f"{n:x}:{int(found[0]):016x}:{marks[: len(marks) // 2]}:{marks[len(marks) // 2 :]}"
+    reach = max(1, mark_step(n) // 4)
+    inner = f"{pieces(hashes, reach)}:{pieces(hashes, 2 * reach)}" if n else ":"
+    return f"{n:x}:{int(found[0]):016x}:{marks[: len(marks) // 2]}:{marks[len(marks) // 2 :]}:{inner}"
 
 
 def mark_step(size: int) -> int:
@@ -115,13 +150,13 @@ def mark_step(size: int) -> int:
 
 
 def likeness(a: str, b: str) -> float:
-    """Share of the longer text that two fingerprints show to agree from the start or from the end.
+    """Share of the longer text that two fingerprints show to agree, from both ends or piece by piece.
 
     1 for equal texts, two empty ones included; 0 if only one is empty.
     """
     if a == b:
         return 1.0
-    (size_a, _, *marks_a), (size_b, _, *marks_b) = a.split(":"), b.split(":")
+    (size_a, _, *marks_a, small_a, large_a), (size_b, _, *marks_b, small_b, large_b) = a.split(":"), b.split(":")
     n, m = int(size_a, 16), int(size_b, 16)
     if not n or not m:
         return 0.0
@@ -138,7 +173,14 @@ def likeness(a: str, b: str) -> float:
             else:
                 high = middle - 1
         agreed += low * step
-    return min(agreed, min(n, m)) / max(n, m)
+    reach_a, reach_b = (max(1, mark_step(size) // 4) for size in (n, m))
+    if reach_a == reach_b:
+        agreed = max(agreed, agreeing_pieces(small_a, small_b))
+    elif 2 * reach_a == reach_b:
+        agreed = max(agreed, agreeing_pieces(large_a, small_b))
+    elif reach_a == 2 * reach_b:
+        agreed = max(agreed, agreeing_pieces(small_a, large_b))
+    return min(agreed, n, m) / max(n, m)
 
 
 def compare_with_edits(df: DataFrame, key: str = "doc_id", text: str = "text", rows: int = RANGE_ROWS) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -70,6 +71,35 @@ class Page:
     pieces: list[tuple[int, str]] = field(default_factory=list)
 
 
+class OpenElements:
+    """The elements that are open at some point of a page, with the places of each tag among them."""
+
+    def __init__(self):
+        self.tags, self.nodes = ["body"], [0]
+        self.places: dict[str, list[int]] = {}
+        self.blocks: list[int] = []
+
+    def push(self, tag: str, node: int) -> None:
+        self.places.setdefault(tag, []).append(len(self.tags))
+        if tag in BLOCKS:
+            self.blocks.append(len(self.tags))
+        self.tags.append(tag)
+        self.nodes.append(node)
+
+    def last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element of these tags, 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def close(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it."""
+        while len(self.tags) > place:
+            tag = self.tags.pop()
+            self.nodes.pop()
+            self.places[tag].pop()
+            if tag in BLOCKS:
+                self.blocks.pop()
+
+
 def read_page(html: str) -> Page:
     """Build the tree of block elements and of inline ones with a class, id or role.
 
@@ -77,17 +107,17 @@ def read_page(html: str) -> Page:
     of blocks and line breaks are pieces of white space.
     """
     page = Page()
-    open_tags, open_nodes = ["body"], [0]
-    links, at, size = 0, 0, len(html)
+    stack = OpenElements()
+    at, size = 0, len(html)
     while at < size:
         mark = html.find("<", at)
         found = MARKUP.match(html, mark) if mark >= 0 else None
         end = size if mark < 0 else mark if found else mark + 1
         if end > at:
             text = unescape(html[at:end])
-            page.pieces.append((open_nodes[-1], text))
-            if links:
-                page.links[open_nodes[-1]] += len(text.strip())
+            page.pieces.append((stack.nodes[-1], text))
+            if stack.places.get("a"):
+                page.links[stack.nodes[-1]] += len(text.strip())
         at = end
         if not found:
             continue
@@ -97,15 +127,11 @@ def read_page(html: str) -> Page:
             continue
         tag = name.lower()
         if closing:
-            for i in range(len(open_tags) - 1, 0, -1):
-                if open_tags[i] == tag:
-                    links -= open_tags[i:].count("a")
-                    if tag in BLOCKS:
-                        page.pieces.append((open_nodes[i], " "))
-                    del open_tags[i:], open_nodes[i:]
-                    break
-                if open_tags[i] in BLOCKS and tag not in BLOCKS:
-                    break
+            place = stack.last([tag])
+            if place and (tag in BLOCKS or not stack.blocks or place > stack.blocks[-1]):
+                if tag in BLOCKS:
+                    page.pieces.append((stack.nodes[place], " "))
+                stack.close(place)
             continue
         if tag in RAW:
             if not attributes.endswith("/") or tag not in ("svg", "math"):
@@ -114,24 +140,18 @@ def read_page(html: str) -> Page:
             continue
         if tag in VOID:
             if tag in ("br", "hr"):
-                page.pieces.append((open_nodes[-1], " "))
+                page.pieces.append((stack.nodes[-1], " "))
             continue
         if tag in ("html", "body", "head"):
             continue
-        if tag in ENDS_PARAGRAPH and "p" in open_tags:
-            i = len(open_tags) - 1 - open_tags[::-1].index("p")
-            links -= open_tags[i:].count("a")
-            del open_tags[i:], open_nodes[i:]
+        if tag in ENDS_PARAGRAPH and (place := stack.last(["p"])):
+            stack.close(place)
         if tag in ENDS:
             same, around = ENDS[tag]
-            for i in range(len(open_tags) - 1, 0, -1):
-                if open_tags[i] in same:
-                    links -= open_tags[i:].count("a")
-                    del open_tags[i:], open_nodes[i:]
-                    break
-                if open_tags[i] in around:
-                    break
-        node = open_nodes[-1]
+            place = stack.last(same)
+            if place > stack.last(around):
+                stack.close(place)
+        node = stack.nodes[-1]
         if tag in BLOCKS or NAMES.search(attributes):
             page.tags.append(tag)
             page.attributes.append(attributes)
@@ -140,9 +160,7 @@ def read_page(html: str) -> Page:
             node = len(page.tags) - 1
         if tag in BLOCKS:
             page.pieces.append((node, " "))
-        links += tag == "a"
-        open_tags.append(tag)
-        open_nodes.append(node)
+        stack.push(tag, node)
     return page
 
 

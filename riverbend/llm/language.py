@@ -8,7 +8,6 @@ backpropagation through time, on pieces of labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from riverbend.llm.texts import map_texts
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # States per direction; bytes that the network reads in one go; pieces it reads side by side.
 STATES, SPAN, SIDE_BY_SIDE = 8, 128, 2048
 # Labelled texts per language that training uses at most, and characters of each.
@@ -210,7 +208,7 @@ def identify(df: DataFrame, net: Network | None, text: str = "text", keep: Seque
     def make():
         def run(texts: list) -> tuple:
             languages, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-            known = [i for i, t in enumerate(texts) if net and t and LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if net and t and any(map(str.isalpha, t))]
             if known:
                 found = probabilities(net, [texts[i] for i in known])
                 for i, best, score in zip(known, found.argmax(1), found.max(1)):

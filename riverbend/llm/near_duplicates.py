@@ -238,10 +238,11 @@ def without_near_duplicates(df: DataFrame, words: int = 5, percent: int = 80, te
     Rows that share a key stay or go together, but of those with equal texts one
     is left.
     """
-    found = materialize(near_duplicates(df, words, percent, text, key).select(F.col(key).alias("id"), "kept"), "near-duplicates")
-    states = found.where("id is not null").groupBy("id").agg(F.every("kept").alias("kept"), F.count("*").alias("rows"))
-    special = materialize(states.where("not kept or rows > 1"), "dropped-or-repeated")
     own = F.col(f"`{key}`").cast("long")
-    single = df.join(broadcast_checked(special.select("id"), BROADCAST_IDS), own == F.col("id"), "left_anti")
-    repeated = df.join(broadcast_checked(special.where("kept").select("id"), BROADCAST_IDS), own == F.col("id"), "left_semi")
+    member = "key of a group member"
+    found = near_duplicates(df, words, percent, text, key).select(F.col(key).alias(member), "kept")
+    states = found.where(F.col(member).isNotNull()).groupBy(member).agg(F.every("kept").alias("kept"), F.count("*").alias("rows"))
+    special = materialize(states.where("not kept or rows > 1"), "dropped-or-repeated")
+    single = df.join(broadcast_checked(special.select(member), BROADCAST_IDS), own == F.col(member), "left_anti")
+    repeated = df.join(broadcast_checked(special.where("kept").select(member), BROADCAST_IDS), own == F.col(member), "left_semi")
     return single.unionByName(repeated.dropDuplicates([key, text]))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from hashlib import sha256
@@ -187,6 +188,29 @@ def span_judge(examples: int = TRAINING_EXAMPLES, seed: int = 11) -> tuple[Trees
     return trees, limits
 
 
+class Taken:
+    """Characters of a text that spans have taken, as sorted spans without overlap."""
+
+    def __init__(self, spans: Iterable[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted((start, end) for _, start, end in spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def add(self, start: int, end: int) -> bool:
+        """Take a span, unless some of it is taken."""
+        at = bisect_left(self.starts, end)
+        if at and self.ends[at - 1] > start:
+            return False
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+        return True
+
+
 def further_spans(texts: Sequence[str], strict: Sequence[Iterable[Span]], trees: Trees, limits: dict[str, float]) -> list[list[Span]]:
     """Per text, the proposed spans that pass their threshold and overlap no strict or more probable one."""
     found: list[list[Span]] = [[] for _ in texts]
@@ -194,13 +218,13 @@ def further_spans(texts: Sequence[str], strict: Sequence[Iterable[Span]], trees:
     if not proposed:
         return found
     chances = trees.probabilities(np.array([describe(texts[i], span) for i, span in proposed], float))
-    taken: dict[int, list[Span]] = {}
+    taken: dict[int, Taken] = {}
     for at in np.argsort(-chances, kind="stable"):
         i, span = proposed[at]
         if chances[at] >= limits[span[0]]:
-            others = taken.setdefault(i, list(strict[i]))
-            if all(span[2] <= start or end <= span[1] for _, start, end in others):
-                others.append(span)
+            if i not in taken:
+                taken[i] = Taken(strict[i])
+            if taken[i].add(*span[1:]):
                 found[i].append(span)
     return [sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])) for spans in found]
 

@@ -1,16 +1,17 @@
 """Token counts of whole texts with a SentencePiece model, huge texts in overlapping chunks.
 
 A merge can only join characters that some piece of the vocabulary holds next
-to each other.  No piece holds a space after another character, so the start
-of a run of spaces is a token boundary in every encoding of the text: a stable
-boundary.  Where two overlapping chunks both show one, everything left of it is
-taken from the first chunk and everything right of it from the second.
+to each other.  Between two characters that no piece holds so, every encoding
+of the text has a token boundary: a stable one.  Neighbouring chunks overlap.
+Where both of their encodings show the same stable boundary, they are spliced:
+tokens before it count in the first chunk, tokens behind it in the second.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -25,49 +26,44 @@ OVERLAP_CHARS = 256
 Offsets = Callable[[str], Sequence[int]]
 
 
-def count_chunked(text: str, offsets: Offsets, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
-    """Number of tokens of ``text``, encoding at most a chunk and its overlap at a time.
+def count_chunked(text: str, offsets: Offsets, joined: frozenset[str], chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
+    """Number of tokens of ``text``, encoding about a chunk and its overlap at a time.
 
-    The chunk after ``start`` is encoded together with ``overlap`` characters
-    beyond its end.  The next chunk starts at the last stable boundary in the
-    overlap that is also a token start in this chunk; if there is none, the
-    overlap doubles, until it reaches the end of the text.  Each later chunk is
-    encoded with one character before it, so that its first token is formed as
-    in the middle of a text.
+    ``joined`` holds all pairs of characters that stand side by side in a piece.
+    If the encodings of two chunks have no stable boundary in common, their
+    overlap doubles until they have one, or until it reaches the end of the text.
     """
-    total, start, size = 0, 0, len(text)
-    while True:
-        width = overlap
-        while True:
-            end = min(size, start + chunk + width)
-            lead = 1 if start else 0
-            begins = offsets(text[start - lead : end])
-            # Tokens that start at or after the splice belong to this chunk.
-            first = 0
-            while lead and first < len(begins) and begins[first] < lead:
-                first += 1
-            if end == size:
-                return total + len(begins) - first
-            splice = last_stable(text, begins, first, start - lead, end - width)
-            if splice is not None:
-                at, next_start = splice
-                total += at - first
-                start = next_start
-                break
-            width *= 2
-
-
-def last_stable(text: str, begins: Sequence[int], first: int, shift: int, least: int) -> tuple[int, int] | None:
-    """Index and text position of the last token start from ``least`` on that begins a run of spaces.
-
-    The last token is left out: the end of the chunk may have cut it.
-    """
-    for at in range(len(begins) - 2, first, -1):
-        position = begins[at] + shift
-        if position < least:
+    size, chunk = len(text), max(chunk, overlap)
+
+    def encode(start: int, end: int) -> list[int]:
+        return [start + begin for begin in offsets(text[start:end])]
+
+    start, end, counted, total = 0, min(size, chunk + overlap), 0, 0
+    left = encode(start, end)
+    while end < size:
+        follower, next_end = end - overlap, min(size, end + chunk)
+        right = encode(follower, next_end)
+        while (splice := common_boundary(text, left, right, joined)) is None and end < size:
+            end = min(size, 2 * end - follower)
+            left = encode(start, end)
+            if next_end < min(size, end + chunk):
+                next_end = min(size, end + chunk)
+                right = encode(follower, next_end)
+        if splice is None:
+            break
+        total += sum(counted <= begin < splice for begin in left)
+        start, end, counted, left = follower, next_end, splice, right
+    return total + sum(begin >= counted for begin in left)
+
+
+def common_boundary(text: str, left: Sequence[int], right: Sequence[int], joined: frozenset[str]) -> int | None:
+    """The last stable boundary that two encodings share, but for the ends of their chunks."""
+    shared = set(right[1:])
+    for begin in reversed(left):
+        if begin <= right[0]:
             return None
-        if text[position] == " " and text[position - 1] not in " ▁" and begins[at] > begins[at - 1]:
-            return at, position
+        if begin in shared and text[begin - 1 : begin + 1].replace(" ", "▁") not in joined:
+            return begin
     return None
 
 
@@ -76,12 +72,22 @@ def processor(path: str):
     """The SentencePiece model of a file, kept for later tasks of the worker."""
     import sentencepiece
 
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    for number in range(model.get_piece_size()):
-        piece = model.id_to_piece(number)
-        if "▁" in piece.lstrip("▁"):
-            raise ValueError(f"piece {piece!r} holds a space after another character: no boundary is stable")
-    return model
+    return sentencepiece.SentencePieceProcessor(model_file=path)
+
+
+@lru_cache(2)
+def joined_pairs(path: str) -> frozenset[str]:
+    """All pairs of characters that stand side by side in a piece of the model, with spaces as ``▁``.
+
+    Chunks can only be spliced if the model takes characters as they are and
+    encodes unknown ones by their bytes; other models are refused.
+    """
+    model = processor(path)
+    sample = "ﬁ ½\u3000e\u0301  x"
+    if model.normalize(sample).lstrip("▁") != sample.replace(" ", "▁") or not any(map(model.is_byte, range(model.get_piece_size()))):
+        raise ValueError("the model changes characters or lacks bytes, so boundaries cannot be proven stable")
+    pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)))
+    return frozenset(a + b for piece in pieces for a, b in pairwise(piece))
 
 
 def token_starts(encoder, text: str) -> list[int]:
@@ -105,7 +111,7 @@ def token_counts(
     """
 
     def make():
-        encoder = processor(model)
+        encoder, joined = processor(model), joined_pairs(model)
 
         def offsets(part: str) -> list[int]:
             return token_starts(encoder, part)
@@ -118,7 +124,7 @@ def token_counts(
                 counts[i] = len(ids)
             for i, t in enumerate(texts):
                 if len(t) > chunk:
-                    counts[i] = count_chunked(t, offsets, chunk, overlap)
+                    counts[i] = count_chunked(t, offsets, joined, chunk, overlap)
             return [len(t.encode()) for t in texts], counts, [n > limit for n in counts]
 
         return run

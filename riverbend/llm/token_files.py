@@ -8,8 +8,8 @@ are present.
 
 A folder of token files holds two Parquet tables: ``ranks`` (``rank``, ``id``)
 and ``blocks``.  A block holds whole consecutive sequences: their keys, their
-token counts, control bytes and data bytes.  Blocks are numbered within ranges
-of the key, and ranges ascend with it.
+token counts, control bytes and data bytes.  Blocks know how many tokens stand
+before them in their range of the key, and ranges ascend with it.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from riverbend.session import materialize
 
 # Tokens of one block, about; a longer sequence makes a longer block.
 BLOCK_TOKENS = 500_000
-BLOCKS = "range int, block int, n_tokens long, keys array<long>, counts array<int>, control binary, data binary"
+BLOCKS = "range int, before long, n_tokens long, keys array<long>, counts array<int>, control binary, data binary"
 
 # In place of a range, marks the row in which a task reports how often it has met each id.
 COUNTS = -1
@@ -134,14 +134,14 @@ def write_token_files(
         unpack = zstandard.ZstdDecompressor().decompress
         ranks = np.zeros(max(ids, default=0) + 1, "uint32")
         ranks[ids] = np.arange(len(ids))
-        names = ["range", "block", "n_tokens", "keys", "counts", "control", "data"]
-        types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+        names = ["range", "before", "n_tokens", "keys", "counts", "control", "data"]
+        types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
         held: list[tuple[int | None, bytes]] = []
-        at, number, size = None, 0, 0
+        at, before, size = None, 0, 0
 
         def block() -> pa.RecordBatch:
             control, data = pack_numbers(ranks[np.frombuffer(b"".join(i for _, i in held), "<u4")])
-            row = (at, number, size, [k for k, _ in held], [len(i) // 4 for _, i in held], control, data)
+            row = (at, before, size, [k for k, _ in held], [len(i) // 4 for _, i in held], control, data)
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
         for batch in batches:
@@ -150,7 +150,7 @@ def write_token_files(
                     sequence = unpack(packed)
                     if held and (own != at or size + len(sequence) // 4 > block_tokens):
                         yield block()
-                        number = number + 1 if own == at else 0
+                        before = before + size if own == at else 0
                         held, size = [], 0
                     at = own
                     held.append((own_key, sequence))
@@ -171,20 +171,19 @@ def read_sequences(spark: SparkSession, path: str, results: str, make, key: str
     """
     ids = [r.id for r in spark.read.parquet(f"{path}/ranks").orderBy("rank").select("id").collect()]
     stored = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
-    # One short row per block: about 40 bytes for half a million tokens.
-    sizes = stored.select("range", "block", "n_tokens").orderBy("range", "block").collect()
-    ends = np.cumsum([0, *(r.n_tokens for r in sizes)])
-    starts = {(r.range, r.block): int(n) for r, n in zip(sizes, ends)}
+    # One row per range; their number is bounded.
+    sizes = stored.groupBy("range").agg(F.max(F.col("before") + F.col("n_tokens")).alias("n_tokens")).orderBy("range").collect()
+    starts = dict(zip((r.range for r in sizes), np.cumsum([0, *(r.n_tokens for r in sizes)]).tolist()))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_rank, compute = np.array(ids, "<u4"), make()
         for batch in batches:
             for i in range(batch.num_rows):
-                at, number, size, keys, counts, control, data = (c[i].as_py() for c in batch.columns)
+                at, before, size, keys, counts, control, data = (c[i].as_py() for c in batch.columns)
                 numbers = by_rank[unpack_numbers(control, data, size)]
                 edges = np.cumsum([0, *counts])
                 found = compute([numbers[a:b] for a, b in zip(edges, edges[1:])])
-                begins = edges[:-1] + starts[at, number]
+                begins = edges[:-1] + starts[at] + before
                 columns = [pa.array(keys, pa.int64()), pa.array(begins, pa.int64()), pa.array(counts, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(c) for c in found], names)
 

@@ -100,6 +100,15 @@ def test_edits_follow_the_order_of_keys(spark):
     assert fingerprints.compare_with_edits(df.limit(0)).count() == 0
 
 
+def test_pieces_agree_inside_changed_ends():
+    draw = random.Random(18)
+    for size in (1400, 5000, 40_000):
+        text = "".join(draw.choice("abcdefgh ") for _ in range(size))
+        near = fingerprints.likeness(fingerprints.fingerprint(text), fingerprints.fingerprint(f"X{text[1:-1]}Y"))
+        other = "".join(draw.choice("abcdefgh ") for _ in range(size))
+        assert near > 0.85 and fingerprints.likeness(fingerprints.fingerprint(text), fingerprints.fingerprint(other)) < 0.05
+
+
 def brute_statistics(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -174,8 +183,8 @@ def test_languages_of_held_out_documents(spark, sf_dir):
     network = language.train_on(documents, ~held_out)
     rows = language.identify(documents.where(held_out), network, keep=["lang"]).collect()
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.97 * len(rows) and all(0 <= r.score <= 1 for r in rows)
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 %"), (4, "the " * 3000)], "doc_id long, text string")
-    assert [r.lang_pred for r in language.identify(odd, network).orderBy("doc_id").collect()] == ["und", "und", "und", "en"]
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 %"), (4, "the " * 3000), (5, "½ 12 ²Ⅷ")], "doc_id long, text string")
+    assert [r.lang_pred for r in language.identify(odd, network).orderBy("doc_id").collect()] == ["und", "und", "und", "en", "und"]
     assert language.train_on(documents.limit(0), ~held_out) is None
     assert {r.lang_pred for r in language.identify(odd, None).collect()} == {"und"}
 
@@ -205,6 +214,17 @@ def test_strict_spans_equal_the_plain_patterns():
     assert personal_data.strict_spans("1" * 200_000 + "a" * 200_000 + "@") == []
 
 
+def test_taken_spans_equal_a_search_of_all():
+    draw = random.Random(19)
+    for _ in range(500):
+        spans = [("x", start, start + draw.randint(1, 6)) for start in (draw.randrange(40) for _ in range(12))]
+        taken, accepted = personal_data.Taken(spans[:3]), spans[:3]
+        for span in spans[3:]:
+            free = all(span[2] <= start or end <= span[1] for _, start, end in accepted)
+            assert taken.add(*span[1:]) == free
+            accepted += [span] * free
+
+
 def test_personal_data_is_found_and_taken_out(spark):
     # Invented personal data and an invented secret.
     text = 'Mail jo@mail.example.com or +1 (555) 010-0199. token = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b" ends on 2024-01-02.'
@@ -241,7 +261,7 @@ def test_references_breaks_and_open_elements():
 def test_pipeline_keeps_columns_and_clean_documents(spark, small_dir):
     import corpus_pipeline
 
-    docs = documents = spark.read.parquet(f"{small_dir}/documents.parquet").withColumn("kept", F.lit("clash"))
+    docs = documents = spark.read.parquet(f"{small_dir}/documents.parquet").withColumn("kept", F.lit("clash")).withColumn("id", F.col("doc_id") + 1)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, small_dir)
         assert docs.columns == documents.columns

@@ -71,12 +71,26 @@ def test_forgotten_strings_are_encoded_again(vocabulary, monkeypatch):
 
 
 def test_chunked_counts_equal_whole_counts(folder):
-    model = token_counts.processor(os.path.join(folder, "piece_bpe_32k.model"))
+    path = os.path.join(folder, "piece_bpe_32k.model")
+    model, joined = token_counts.processor(path), token_counts.joined_pairs(path)
     draw = random.Random(2)
-    for _ in range(2000):
-        text = "".join(draw.choice(["a", "b", " ", "  ", "\n", "▁", "é", "the", "😀", "　"]) for _ in range(draw.randint(0, 120)))
-        count = token_counts.count_chunked(text, lambda part: token_counts.token_starts(model, part), draw.randint(1, 30), draw.randint(1, 8))
-        assert count == len(model.encode(text))
+    for _ in range(3000):
+        text = "".join(draw.choice(["a", "b", " ", "  ", "\n", "▁", "é", "the", "😀", "　", "日本", "語"]) for _ in range(draw.randint(0, 120)))
+        count = token_counts.count_chunked(text, lambda part: token_counts.token_starts(model, part), joined, draw.randint(1, 30), draw.randint(1, 8))
+        assert count == len(model.encode(text)), text
+
+
+@pytest.mark.parametrize("text", ["日本語の文章を続けて書く。" * 4000, "word\n" * 12_000], ids=["no spaces", "line breaks"])
+def test_texts_without_spaces_are_spliced(folder, text):
+    path = os.path.join(folder, "piece_bpe_32k.model")
+    model, encoded = token_counts.processor(path), []
+
+    def offsets(part):
+        encoded.append(len(part))
+        return token_counts.token_starts(model, part)
+
+    assert token_counts.count_chunked(text, offsets, token_counts.joined_pairs(path), 4000, 64) == len(model.encode(text))
+    assert max(encoded) < 4200 and sum(encoded) < 1.1 * len(text)
 
 
 def test_token_counts_of_odd_texts(documents, folder):
