@@ -162,3 +162,37 @@ FROM delivery_orders
 WINDOW h AS (PARTITION BY restaurant_id ORDER BY order_time RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW),
        d AS (PARTITION BY restaurant_id, CAST(order_time AS DATE) ORDER BY order_time)
 """
+
+LATE_ACCEPTANCE_ALERTS = """
+WITH orders AS (
+  SELECT order_id,
+         min(event_time) FILTER (event_type = 'ORDER_PLACED') AS placed_at,
+         min(event_time) FILTER (event_type = 'ORDER_ACCEPTED') AS accepted_at
+  FROM order_events GROUP BY order_id
+), zones AS (
+  SELECT order_id, zone FROM order_events WHERE event_type = 'ORDER_PLACED'
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_time, event_id) = 1
+)
+SELECT order_id, zone, placed_at, accepted_at
+FROM orders JOIN zones USING (order_id)
+WHERE accepted_at IS NULL OR accepted_at > placed_at + INTERVAL 5 MINUTE
+"""
+
+ORDER_MILESTONES = """
+WITH orders AS (
+  SELECT order_id,
+         min(event_time) FILTER (event_type = 'ORDER_PLACED') AS placed_at,
+         min(event_time) FILTER (event_type = 'ORDER_ACCEPTED') AS accepted_at,
+         min(event_time) FILTER (event_type = 'PICKED_UP') AS picked_up_at,
+         max(event_time) FILTER (event_type = 'DELIVERED') AS delivered_at,
+         min(event_time) FILTER (event_type = 'CANCELLED') AS cancelled_at
+  FROM order_events
+  WHERE event_type IN ('ORDER_PLACED', 'ORDER_ACCEPTED', 'PICKED_UP', 'DELIVERED', 'CANCELLED')
+  GROUP BY order_id
+)
+SELECT *,
+       (epoch_us(accepted_at) - epoch_us(placed_at)) / 1e6 AS accept_seconds,
+       (epoch_us(picked_up_at) - epoch_us(accepted_at)) / 1e6 AS pickup_seconds,
+       (epoch_us(delivered_at) - epoch_us(picked_up_at)) / 1e6 AS ride_seconds
+FROM orders
+"""

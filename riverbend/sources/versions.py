@@ -37,3 +37,15 @@ def write_version(df: DataFrame, base: str, version: str) -> DataFrame:
     path = version_path(base, version)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def publish(spark: SparkSession, base: str, version: str) -> None:
+    """Make ``version`` the one that readers of :func:`published_path` use, by adding a row to the list of switches."""
+    switch = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("switched_at"))
+    switch.coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}-published")
+
+
+def published_path(spark: SparkSession, base: str) -> str:
+    """Folder of the version that was published last."""
+    switches = spark.read.parquet(f"{base.rstrip('/')}-published")
+    return version_path(base, switches.agg(F.max_by("version", "switched_at")).first()[0])

@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from riverbend.functions.click_rules import EVENT_COLUMNS, parse_click_messages
 from riverbend.operators.dedup import first_by
 from riverbend.plans.clickstream import MONEY, amount
-from riverbend.streaming.sinks import latest_per_key, with_load_time, write_batch
+from riverbend.streaming.keyed_tables import merge_batch, read_table
+from riverbend.streaming.sinks import with_load_time, write_batch
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 DEDUP_COLUMNS = "event_id string, partition int, offset long, arrival timestamp"
@@ -110,6 +111,43 @@ def start_changed_groups(
     )
 
 
+def totals_by_group(
+    rows: DataFrame, path: str, checkpoint: str, groups: list[str], totals: dict[str, Column], trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the sum of each of the ``totals`` per group over a stream of valid events, each event counted once.
+
+    The stream's state holds the copies of each event.  When a copy turns up that
+    was sent before the one that counted, the totals lose the old values and gain
+    the new ones.  A batch so reads and writes only the groups that it changes.
+    """
+    columns = [*groups, *totals]
+    event = F.struct(*groups, *(value.alias(name) for name, value in totals.items())).alias("event")
+    # All rows of a batch share one current time, also if it runs again.
+    copies = rows.select("event_id", F.struct(*ARRIVAL, F.current_timestamp().alias("seen"), event).alias("copy"))
+    known = copies.groupBy("event_id").agg(F.collect_set("copy").alias("copies"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen = F.array_max(F.transform("copies", lambda c: c["seen"]))
+        first = batch.select(
+            F.array_min("copies").alias("new"),
+            F.array_min(F.filter("copies", lambda c: c["seen"] < seen)).alias("old"),
+        ).where("old is null or struct(new.timestamp, new.partition, new.offset) <> struct(old.timestamp, old.partition, old.offset)")
+        gains = first.select("new.event.*")
+        losses = first.where("old is not null").select("old.event.*").select(*groups, *((-F.col(c)).alias(c) for c in totals))
+        sums = [F.sum(c).cast(rows_schema[c].dataType).alias(c) for c in totals]
+        combine = lambda found: found.groupBy(*groups).agg(*sums)
+        merge_batch(combine(gains.unionByName(losses)).select(*columns), path, batch_id, groups, combine)
+
+    rows_schema = rows.select(*(value.alias(name) for name, value in totals.items())).schema
+    return (
+        known.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
+
+
 def start_user_revenue(
     messages: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -117,14 +155,13 @@ def start_user_revenue(
     valid = parse_click_messages(messages, "valid").select(
         "event_id", *ARRIVAL, "user_id", F.when(F.col("action") == "purchase", amount()).alias("paid")
     )
-    measures = [F.count("paid").alias("purchases"), F.sum("paid").cast(MONEY).alias("revenue")]
-    return start_changed_groups(valid, out_path, checkpoint, ["user_id"], measures, trigger)
+    totals = {"purchases": F.col("paid").isNotNull().cast("long"), "revenue": F.coalesce("paid", F.lit(0)).cast(MONEY)}
+    return totals_by_group(valid, out_path, checkpoint, ["user_id"], totals, trigger)
 
 
 def user_revenue(spark: SparkSession, out_path: str) -> DataFrame:
     """Current purchases and revenue of every user with a purchase."""
-    rows = latest_per_key(spark.read.parquet(f"{out_path}/groups"), ["user_id"])
-    return rows.filter("purchases > 0").select("user_id", "purchases", "revenue")
+    return read_table(spark, out_path).filter("purchases > 0").select("user_id", "purchases", "revenue")
 
 
 def start_hourly_windows(
@@ -139,7 +176,7 @@ def start_hourly_windows(
     An event counts only when its message arrived at most
     ``allowed_lateness`` after its window's end; the rule uses the message's
     own arrival, so it depends neither on how messages fall into batches nor on
-    the times of other events.  Each batch logs the windows it changes, with
+    the times of other events.  Each batch updates the windows it changes, with
     the number of events that came too late; a window is final once messages
     that arrive are later than its end by more than the lateness.
     """
@@ -153,24 +190,23 @@ def start_hourly_windows(
         amount().alias("paid"),
     )
     on_time = F.col("timestamp") <= F.col("window_end") + F.expr(f"INTERVAL {allowed_lateness}")
-    measures = [
-        F.count_if(on_time).alias("events"),
-        F.sum(F.when(on_time, F.col("paid"))).cast(MONEY).alias("revenue"),
-        F.count_if(~on_time).alias("late_events"),
-    ]
-    return start_changed_groups(valid, out_path, checkpoint, ["window_start", "window_end", "action"], measures, trigger)
+    totals = {
+        "events": on_time.cast("long"),
+        "revenue": F.coalesce(F.when(on_time, F.col("paid")), F.lit(0)).cast(MONEY),
+        "late_events": (~on_time).cast("long"),
+    }
+    return totals_by_group(valid, out_path, checkpoint, ["window_start", "window_end", "action"], totals, trigger)
 
 
 def hourly_windows(spark: SparkSession, out_path: str) -> DataFrame:
     """Current counts of every window and action with an event in time."""
-    rows = latest_per_key(spark.read.parquet(f"{out_path}/groups"), ["window_start", "action"])
-    return rows.filter("events > 0").select("window_start", "window_end", "action", "events", "revenue")
+    rows = read_table(spark, out_path).filter("events > 0")
+    return rows.select("window_start", "window_end", "action", "events", "revenue")
 
 
 def late_event_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Number of events per window and action that came too late to count."""
-    rows = latest_per_key(spark.read.parquet(f"{out_path}/groups"), ["window_start", "action"])
-    return rows.filter("late_events > 0").select("window_start", "action", "late_events")
+    return read_table(spark, out_path).filter("late_events > 0").select("window_start", "action", "late_events")
 
 
 def late_events(events_with_arrival: DataFrame, allowed_lateness: str = "2 hours") -> DataFrame:

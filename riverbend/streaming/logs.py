@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riverbend.operators.dedup import first_by
 from riverbend.plans import continents as ct
 from riverbend.plans.history import CHANGE_ORDER, POLICY_TRACKED
+from riverbend.streaming.keyed_tables import merge_batch, read_table
 from riverbend.streaming.sinks import write_batch
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
@@ -44,26 +45,24 @@ def start_order_status(
 POLICY_ROW = ("policy_id", "change_id", "change_seq", "change_type", "changed_at", *POLICY_TRACKED)
 
 
-def merge_policy_changes(batch: DataFrame, current: DataFrame | None) -> DataFrame:
-    """Keyed merge: a policy's row is replaced only by a greater (changed_at, change_seq, change_id)."""
-    incoming = batch.select(*POLICY_ROW)
-    rows = incoming if current is None else current.select(*POLICY_ROW).unionByName(incoming)
+def greatest_changes(rows: DataFrame) -> DataFrame:
+    """One row per policy: the change with the greatest (changed_at, change_seq, change_id)."""
     return first_by(rows, ["policy_id"], list(CHANGE_ORDER), descending=True)
 
 
 def start_policy_upsert(
-    changes: DataFrame, log_path: str, checkpoint: str, trigger: dict | None = None
+    changes: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Merge the endorsement stream into a current policy table, exactly once.
+    """Merge the endorsement stream into a table of current policies, exactly once.
 
-    Each micro-batch is reduced to its greatest change per policy and logged
-    under its batch id (a replayed batch overwrites itself).  The current
-    table is :func:`merge_policy_changes` over the log, so late-loaded older
-    changes never replace newer ones and repeated deliveries change nothing.
+    A policy's row is replaced only by a greater change, so late-loaded older
+    changes never replace newer ones and repeated deliveries change nothing.  A
+    batch rewrites only the parts of the table that hold its policies.
+    :func:`current_policies` reads the table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(merge_policy_changes(batch, None), log_path, batch_id)
+        merge_batch(greatest_changes(batch.select(*POLICY_ROW)), path, batch_id, ["policy_id"], greatest_changes)
 
     return (
         changes.writeStream.foreachBatch(write)
@@ -73,6 +72,11 @@ def start_policy_upsert(
     )
 
 
+def current_policies(spark: SparkSession, path: str) -> DataFrame:
+    """One row per policy with the values of its greatest change."""
+    return read_table(spark, path).select(*POLICY_ROW)
+
+
 def start_feed_ingest(
     feeds: DataFrame, stats_path: str, members_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -7,8 +7,10 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from riverbend.sources.topic import TOPIC_SCHEMA, read_landed_stream
-from riverbend.streaming import clicks, logs
+from riverbend.streaming import clicks, keyed_tables, logs, orders
 from riverbend.streaming.sinks import latest_per_key
 
 ONCE = {"availableNow": True}
@@ -183,3 +185,55 @@ def test_late_redelivery_does_not_change_an_order(spark, scratch):
     _run(lambda: logs.start_order_status(stream, f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE))
     last = latest_per_key(spark.read.parquet(f"{scratch}/out"), ["order_id"]).collect()
     assert [(r.status, r.events) for r in last] == [("ORDER_ACCEPTED", 2)]
+
+
+ORDER_EVENTS = "event_id long, order_id long, event_type string, event_time timestamp, zone string"
+
+
+def test_alerts_are_raised_by_timer_and_withdrawn(spark, scratch):
+    # Order 1 is accepted in time, but its event arrives late; order 2 is accepted too late; order 3 never.
+    minute = dt.timedelta(minutes=1)
+    stream = lambda: spark.readStream.schema(ORDER_EVENTS).option("recursiveFileLookup", "true").parquet(f"{scratch}/landing")
+
+    def alerts(name, rows):
+        spark.createDataFrame(rows, ORDER_EVENTS).coalesce(1).write.parquet(f"{scratch}/landing/{name}")
+        _run(lambda: orders.start_acceptance_alerts(stream(), f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE))
+        return {r.order_id: (r.placed_at, r.accepted_at, r.zone) for r in orders.late_acceptances(spark, f"{scratch}/out").collect()}
+
+    placed = [(10 + order, order, "ORDER_PLACED", START, None) for order in (1, 2, 3)]
+    ahead = START + 10_000 * DAY
+    assert alerts("b0", [*placed, (9, 4, "ORDER_PLACED", ahead, "z")]) == {order: (START, None, None) for order in (1, 2, 3)}
+    late = [(21, 1, "ORDER_ACCEPTED", START + 5 * minute, "z"), (22, 2, "ORDER_ACCEPTED", START + 6 * minute, "z"), placed[0]]
+    assert alerts("b1", late) == {2: (START, START + 6 * minute, None), 3: (START, None, None)}
+    waiting = orders.late_acceptances(spark, f"{scratch}/out", ended=True).where("order_id = 4").collect()
+    assert [(r.placed_at, r.zone) for r in waiting] == [(ahead, "z")]
+
+
+def test_merging_a_batch_again_changes_nothing_and_leaves_other_parts(spark, scratch):
+    path = f"{scratch}/table"
+    add = lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+    merge = lambda batch_id, *rows: keyed_tables.merge_batch(spark.createDataFrame(rows, "key long, n long"), path, batch_id, ["key"], add, 8)
+    merge(0, *((i, 1) for i in range(40)))
+    merge(1, (3, 10))
+    written = {r[0] for r in spark.read.parquet(path).where("batch_id = 1").select("part").distinct().collect()}
+    merge(1, (3, 10))
+    merge(2, (3, 100), (41, 5))
+    merge(3)
+    found = {r.key: r.n for r in keyed_tables.read_table(spark, path).collect()}
+    assert found == {**{i: 1 for i in range(40)}, 3: 111, 41: 5}
+    assert len(written) == 1
+
+
+def test_readers_switch_once_a_replay_has_caught_up(spark, scratch):
+    rows = [(1, 7, "ORDER_PLACED", START, "z"), (2, 7, "DELIVERED", START + DAY / 24, "z"), (3, 7, "RATED", START, "z")]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], ORDER_EVENTS).write.parquet(f"{scratch}/landing/b{i}")
+    stream = lambda most: spark.readStream.schema(ORDER_EVENTS).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", most).parquet(f"{scratch}/landing")
+    orders.replay_milestones(stream(1), f"{scratch}/table", "1", f"{scratch}/c1")
+    first = orders.current_milestones(spark, f"{scratch}/table").collect()
+    # A second version that has not been published is not read.
+    orders.start_milestones(stream(1).where("event_id = 1"), f"{scratch}/table/version=2", f"{scratch}/c2", ONCE).awaitTermination()
+    assert orders.current_milestones(spark, f"{scratch}/table").collect() == first
+    orders.replay_milestones(stream(5), f"{scratch}/table", "3", f"{scratch}/c3")
+    assert orders.current_milestones(spark, f"{scratch}/table").collect() == first
+    assert [(r.placed_at, r.delivered_at, r.accept_seconds) for r in first] == [(START, START + DAY / 24, None)]
