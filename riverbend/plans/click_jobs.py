@@ -6,11 +6,14 @@ one result; they are the units a scheduler (or a test) calls.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbend.functions.click_rules import EVENT_COLUMNS
 from riverbend.plans import clickstream as cs
-from riverbend.session import materialize
+from riverbend.plans import sales_warehouse
+from riverbend.session import checkpoint_root, materialize
 from riverbend.sources.tables import load
 
 
@@ -120,10 +123,6 @@ def click_publish(spark: SparkSession, root: str) -> DataFrame:
     return cs.keyed_json_messages(events(spark, root))
 
 
-def hourly_summary_serving(spark: SparkSession, root: str) -> DataFrame:
-    return cs.hourly_summary_serving(events(spark, root), "2026-02-01 00:00:00")
-
-
 def click_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
     return cs.conversion_funnel(events(spark, root))
 
@@ -138,3 +137,16 @@ def topic_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return cs.user_retention_cohorts(events(spark, root, "user_id", "event_ts"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return cs.products_bought_together(events(spark, root))
+
+
+def click_event_pages(spark: SparkSession, root: str) -> DataFrame:
+    return cs.write_event_pages(events(spark, root), f"{checkpoint_root(spark)}/event-pages/{uuid.uuid4().hex}")
+
+
+def sales_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    tables = {name: load(spark, root, name) for name in sales_warehouse.REQUIRED}
+    return sales_warehouse.load_warehouse(spark, tables, f"{checkpoint_root(spark)}/sales-warehouse")

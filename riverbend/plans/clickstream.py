@@ -19,6 +19,8 @@ from riverbend.functions.once import spread
 from riverbend.operators import asof, ranking, sequences, skew
 from riverbend.operators.broadcast import broadcast_checked
 from riverbend.operators.dedup import first_by
+from riverbend.operators.positions import with_positions
+from riverbend.session import materialize
 
 MONEY = "decimal(38,2)"
 
@@ -114,20 +116,14 @@ def events_hourly_summary(events: DataFrame) -> DataFrame:
     ).agg(*_summary_measures())
 
 
-def hourly_summary_serving(events: DataFrame, cutoff: str) -> DataFrame:
-    """Serve hours before ``cutoff`` from the batch side and later hours from the speed side.
+def hourly_summary_serving(batch: DataFrame, speed: DataFrame, cutoff: str) -> DataFrame:
+    """Serve hours before ``cutoff`` from a stored batch summary, and later ones from the summary that a stream keeps.
 
-    ``cutoff`` is an hour boundary, so every hour comes from exactly one side
-    and the union equals the hourly summary over all events.
+    ``cutoff`` is an hour boundary, so every hour comes from exactly one side.
     """
     edge = F.to_timestamp(F.lit(cutoff))
-    hour = F.date_trunc("hour", "event_ts")
-    # The side is a function of the hour, so one aggregate serves both sides.
-    side = F.when(hour < edge, F.lit("batch")).otherwise(F.lit("speed"))
-    return events.groupBy(hour.alias("hour"), "action", "category", "country", side.alias("source")).agg(
-        *_summary_measures()
-    ).select("hour", "action", "category", "country", "event_count", "total_revenue", "avg_price",
-             "unique_users", "unique_sessions", "source")
+    old = batch.where(F.col("hour") < edge).withColumn("source", F.lit("batch"))
+    return old.unionByName(speed.where(F.col("hour") >= edge).withColumn("source", F.lit("speed")))
 
 
 def gold_daily(events: DataFrame) -> DataFrame:
@@ -515,3 +511,50 @@ def session_attribution(events: DataFrame, gap_seconds: int = 1800) -> DataFrame
         F.coalesce(F.col("_ft"), F.lit(0)).cast(MONEY).alias("first_touch_revenue"),
         F.coalesce(F.col("_lt"), F.lit(0)).cast(MONEY).alias("last_touch_revenue"),
     )
+
+
+def products_bought_together(events: DataFrame) -> DataFrame:
+    """Support, confidence and lift of every pair of products that one user bought in one session.
+
+    Sessions with the same products are counted once, with their number, before
+    pairs are formed.  The pairs of a large basket are spread by their first product.
+    """
+    bought = events.where("action = 'purchase'").select("user_id", "session_id", "product").distinct()
+    baskets = bought.groupBy("user_id", "session_id").agg(F.sort_array(F.collect_set("product")).alias("products"))
+    baskets = materialize(baskets.groupBy("products").agg(F.count("*").alias("baskets")), "baskets")
+    firsts = baskets.select("baskets", "products", F.posexplode("products").alias("at", "product_a"))
+    total = baskets.agg(F.sum("baskets")).scalar()
+    single = firsts.groupBy(F.col("product_a").alias("product")).agg(F.sum("baskets").alias("n"))
+    later = firsts.where(F.col("at") + 1 < F.size("products")).select("baskets", "product_a", F.expr("slice(products, at + 2, size(products))").alias("later"))
+    spread_out = later.repartition(F.xxhash64("product_a", "later"))
+    pairs = spread_out.select("baskets", "product_a", F.explode("later").alias("product_b")).groupBy("product_a", "product_b").agg(F.sum("baskets").alias("baskets"))
+    a, b = (single.select(F.col("product").alias(f"product_{c}"), F.col("n").alias(f"n_{c}")) for c in "ab")
+    confidence = F.col("baskets") / F.col("n_a")
+    return pairs.join(a, "product_a").join(b, "product_b").select(
+        *("product_a", "product_b", "baskets", (F.col("baskets") / total).alias("support"), confidence.alias("confidence_a_b")),
+        *((F.col("baskets") / F.col("n_b")).alias("confidence_b_a"), (confidence / (F.col("n_b") / total)).alias("lift")),
+    )
+
+
+def write_event_pages(events: DataFrame, path: str, size: int = 100) -> DataFrame:
+    """Write all events as pages of ``size``, the latest first, and return them.
+
+    Files hold consecutive positions, so a page is opened by its positions alone.
+    """
+    order = [F.desc("created_at"), F.desc("event_ts"), F.desc("event_id")]
+    numbered = with_positions(events.select("event_id", "event_ts", "created_at"), order)
+    total = numbered.agg(F.count("*")).scalar()
+    position = F.col("position") + 1
+    pages = numbered.select(
+        position.alias("position"), (F.floor(F.col("position") / size) + 1).alias("page"), (total - F.col("position")).alias("from_end"), "event_id", "created_at"
+    )
+    pages.repartitionByRange("position").sortWithinPartitions("position").write.mode("overwrite").parquet(path)
+    return events.sparkSession.read.parquet(path)
+
+
+def open_page(pages: DataFrame, page: int, size: int = 100) -> DataFrame:
+    """The events of one page; -1 is the last one.  Only files with its positions are read."""
+    if page < 0:
+        last = pages.where("from_end = 1").select("page").first()
+        page = last[0] + 1 + page if last else 0
+    return pages.where(F.col("position").between((page - 1) * size + 1, page * size)).orderBy("position")

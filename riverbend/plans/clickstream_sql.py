@@ -386,3 +386,19 @@ SELECT cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS
        count(*) AS active_users, count(*) / cohort_users AS retention
 FROM cohorts JOIN sizes USING (cohort_week) GROUP BY cohort_week, week, cohort_users
 """)
+
+PRODUCTS_BOUGHT_TOGETHER = _with_events("""
+, bought AS (SELECT DISTINCT user_id, session_id, product FROM events WHERE action = 'purchase'),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT user_id, session_id FROM bought)),
+single AS (SELECT product, count(*) AS n FROM bought GROUP BY 1),
+pairs AS (SELECT a.product AS product_a, b.product AS product_b, count(*) AS baskets
+          FROM bought a JOIN bought b USING (user_id, session_id) WHERE a.product < b.product GROUP BY ALL)
+SELECT product_a, product_b, baskets, baskets / total.n AS support, baskets / a.n AS confidence_a_b, baskets / b.n AS confidence_b_a,
+       (baskets / a.n) / (b.n / total.n) AS lift
+FROM pairs, total, single a, single b WHERE a.product = product_a AND b.product = product_b
+""")
+
+CLICK_EVENT_PAGES = _with_events("""
+, numbered AS (SELECT row_number() OVER (ORDER BY created_at DESC, event_ts DESC, event_id DESC) AS position, event_id, created_at FROM events)
+SELECT position, (position - 1) // 100 + 1 AS page, (SELECT count(*) FROM events) - position + 1 AS from_end, event_id, created_at FROM numbered
+""")

@@ -127,3 +127,18 @@ SELECT continent, list_sort(list(country)) AS countries, array_to_string(list_so
        CAST(count(*) AS INTEGER) AS n_countries
 FROM d GROUP BY continent
 """
+
+_FIELDS = {"continent": "VARCHAR", "continentInfo": "OBJECT", "countries": "ARRAY", **dict.fromkeys((*_COUNTERS, "updated"), "number")}
+
+CONTINENT_FIELD_DRIFT = f"WITH {_DOCS}, days AS (SELECT CAST(fetched_at AS DATE) AS feed_date, d FROM objs JOIN continent_feeds USING (response_id))" + (
+    "\nUNION ALL".join(
+        f"""
+SELECT feed_date, '{name}' AS field, count(*) AS documents, count(*) FILTER (json_type(d, '$.{name}') IS NULL) AS absent,
+       count(*) FILTER (json_type(d, '$.{name}') = 'NULL') AS null_values,
+       count(*) FILTER (json_type(d, '$.{name}') <> 'NULL' AND NOT {
+            f"(json_type(d, '$.{name}') IN ('BIGINT', 'UBIGINT', 'HUGEINT'))" if kind == "number" else f"(json_type(d, '$.{name}') = '{kind}')"
+       }) AS wrong_type
+FROM days GROUP BY feed_date"""
+        for name, kind in _FIELDS.items()
+    )
+)

@@ -7,6 +7,8 @@ event ids), and lifecycle checks deduplicate by event id first.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,10 @@ ORDER_STEPS = {
 }
 
 
+# Stand for times without a start or an end.
+EVER, FOR_EVER = datetime(1, 1, 2, tzinfo=UTC), datetime(9999, 12, 30, tzinfo=UTC)
+
+
 def _minutes(later: str, earlier: str):
     return (F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))) / F.lit(60_000_000.0)
 
@@ -277,3 +283,37 @@ def restaurant_kitchen_load(orders: DataFrame) -> DataFrame:
         F.col("amount_last_hour").cast("decimal(38,2)"),
         F.sum("paid").over(today).cast("decimal(38,2)").alias("amount_today"),
     )
+
+
+def shift_gaps(shifts: DataFrame) -> DataFrame:
+    """Longest times of each rider without a shift: ``gap_start`` (NULL before the first) and ``gap_end`` (NULL after the last)."""
+    start = F.unix_micros("shift_start")
+    later = Window.partitionBy("rider_id").orderBy(start).rangeBetween(1, Window.unboundedFollowing)
+    ends = shifts.select("rider_id", "shift_start", F.coalesce("shift_end", F.min("shift_start").over(later), F.lit(FOR_EVER)).alias("shift_end"))
+    in_order = Window.partitionBy("rider_id").orderBy("shift_start", "shift_end")
+    covered = F.max("shift_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = ends.where("shift_end > shift_start").withColumn("covered", covered)
+    between = rows.where("covered is null or covered < shift_start").select("rider_id", F.col("covered").alias("gap_start"), F.col("shift_start").alias("gap_end"))
+    last = rows.groupBy("rider_id").agg(F.max("shift_end").alias("gap_start")).where(F.col("gap_start") < FOR_EVER)
+    return between.unionByName(last.withColumn("gap_end", F.lit(None).cast("timestamp")))
+
+
+def rider_shift_gaps(shifts: DataFrame, order_events: DataFrame) -> DataFrame:
+    """Times between a rider's shifts, and open times before, after or without any, with the orders delivered in them.
+
+    Open times are left out unless an order was delivered in them.  A delivery
+    finds its gap as the last one that starts before it.
+    """
+    gaps = shift_gaps(shifts).withColumn("from", F.coalesce("gap_start", F.lit(EVER)))
+    deliveries = order_events.where("event_type = 'DELIVERED' and rider_id is not null").select("rider_id", "order_id", "event_time").distinct()
+    found = asof.asof_join(deliveries, gaps, "rider_id", "event_time", "from", ["from", "gap_start", "gap_end"], bucket="month")
+    # Riders without any covered time have no gap above: theirs is open at both ends.
+    outside = found.where("match_from is null or match_gap_end is null or event_time < match_gap_end")
+    orders = outside.groupBy("rider_id", F.coalesce("match_from", F.lit(EVER)).alias("from"), F.col("match_gap_end").alias("open_end")).agg(
+        F.sort_array(F.collect_set("order_id")).alias("outside_orders")
+    )
+    hours = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 3_600_000_000
+    return gaps.join(orders, ["rider_id", "from"], "full").where("(gap_start is not null and gap_end is not null) or outside_orders is not null").select(
+        *("rider_id", "gap_start", "gap_end", hours.alias("gap_hours")),
+        F.coalesce("outside_orders", F.array().cast("array<bigint>")).alias("outside_orders"),
+    )

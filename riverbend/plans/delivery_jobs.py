@@ -57,3 +57,7 @@ def zone_hourly_on_time(spark: SparkSession, root: str) -> DataFrame:
 
 def restaurant_kitchen_load(spark: SparkSession, root: str) -> DataFrame:
     return dl.restaurant_kitchen_load(load(spark, root, "delivery_orders"))
+
+
+def rider_shift_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return dl.rider_shift_gaps(load(spark, root, "rider_shifts"), load(spark, root, "order_events"))

@@ -196,3 +196,31 @@ SELECT *,
        (epoch_us(delivered_at) - epoch_us(picked_up_at)) / 1e6 AS ride_seconds
 FROM orders
 """
+
+RIDER_SHIFT_GAPS = """
+WITH ends AS (
+  SELECT rider_id, shift_start, coalesce(shift_end,
+           (SELECT min(n.shift_start) FROM rider_shifts n WHERE n.rider_id = s.rider_id AND n.shift_start > s.shift_start),
+           TIMESTAMPTZ '9999-01-01') AS shift_end
+  FROM rider_shifts s
+), covered AS (SELECT * FROM ends WHERE shift_end > shift_start),
+riders AS (
+  SELECT rider_id FROM rider_shifts UNION SELECT rider_id FROM order_events WHERE event_type = 'DELIVERED' AND rider_id IS NOT NULL
+), starts AS (
+  SELECT rider_id, CAST(NULL AS TIMESTAMPTZ) AS gap_start FROM riders
+  UNION
+  SELECT rider_id, shift_end FROM covered c WHERE shift_end < TIMESTAMPTZ '9999-01-01' AND NOT EXISTS (
+    SELECT 1 FROM covered o WHERE o.rider_id = c.rider_id AND o.shift_start <= c.shift_end AND o.shift_end > c.shift_end)
+), gaps AS (
+  SELECT rider_id, gap_start, (SELECT min(shift_start) FROM covered c WHERE c.rider_id = s.rider_id
+                               AND (s.gap_start IS NULL OR c.shift_start > s.gap_start)) AS gap_end
+  FROM starts s
+), filled AS (
+  SELECT *, coalesce((SELECT list(DISTINCT order_id ORDER BY order_id) FROM order_events e
+    WHERE e.event_type = 'DELIVERED' AND e.rider_id = g.rider_id
+      AND (gap_start IS NULL OR event_time >= gap_start) AND (gap_end IS NULL OR event_time < gap_end)), []) AS outside_orders
+  FROM gaps g
+)
+SELECT rider_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 3.6e9 AS gap_hours, outside_orders
+FROM filled WHERE (gap_start IS NOT NULL AND gap_end IS NOT NULL) OR len(outside_orders) > 0
+"""

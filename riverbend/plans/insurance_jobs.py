@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riverbend.plans import claim_ledger
 from riverbend.plans import insurance as ins
-from riverbend.plans import models
+from riverbend.plans import models, policy_store
+from riverbend.session import checkpoint_root
 from riverbend.sources.tables import load
 
 VALUATION_DATE = "2026-01-01"
@@ -185,3 +186,14 @@ def claim_reserve_development(spark: SparkSession, root: str) -> DataFrame:
 
 def claim_ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return claim_ledger.claim_ledger_reconciliation(_t(spark, root, "claim_transactions"), _t(spark, root, "claims"))
+
+
+def ibnr_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return claim_ledger.ibnr_estimate(_t(spark, root, "claim_transactions"), _t(spark, root, "claims"), "2025-12-31")
+
+
+def policy_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Store the policy tables in buckets, and answer from there."""
+    tables = {name: _t(spark, root, name) for name in policy_store.TABLES}
+    policy_store.store_policies(tables, f"{checkpoint_root(spark)}/policy-store")
+    return policy_store.policy_overview(spark)

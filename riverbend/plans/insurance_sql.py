@@ -419,3 +419,25 @@ SELECT coalesce(c.claim_id, b.claim_id) AS claim_id, c.paid_amount AS claim_paid
             WHEN c.paid_amount = b.p AND c.reserve_amount = b.r THEN 'matched' ELSE 'different' END AS result
 FROM claims c FULL JOIN booked b ON c.claim_id = b.claim_id
 """
+
+IBNR_ESTIMATE = f"""
+WITH {_COUNTED}, known AS (
+    SELECT year(loss_date) AS y, greatest(year(transaction_date) - year(loss_date), 0) AS age, kind, amount
+    FROM counted JOIN claims USING (claim_id)
+    WHERE transaction_date <= DATE '2025-12-31' AND loss_date <= DATE '2025-12-31'
+), years AS (SELECT DISTINCT y FROM known),
+c AS (
+    SELECT y, a, (SELECT coalesce(sum(amount), 0) FROM known k WHERE k.y = years.y AND k.age <= a AND kind = 'PAYMENT') AS paid
+    FROM years, range(0, 60) r(a) WHERE a <= 2025 - y
+), f AS (
+    SELECT n.a - 1 AS a, CASE WHEN sum(o.paid) = 0 THEN 1 ELSE CAST(sum(n.paid) AS DOUBLE) / CAST(sum(o.paid) AS DOUBLE) END AS factor
+    FROM c n JOIN c o ON n.y = o.y AND n.a = o.a + 1 GROUP BY n.a
+), done AS (
+    SELECT y, paid, (SELECT coalesce(sum(amount), 0) FROM known k WHERE k.y = c.y AND kind = 'RESERVE') AS reserve,
+           paid * coalesce((SELECT product(factor) FROM f WHERE f.a >= 2025 - c.y), 1) AS ultimate
+    FROM c WHERE a = 2025 - y
+)
+SELECT CAST(y AS INTEGER) AS accident_year, CAST(paid AS DECIMAL(38,2)) AS paid_to_date, CAST(ultimate AS DOUBLE) AS ultimate,
+       CAST(reserve AS DECIMAL(38,2)) AS open_reserve, CAST(round(ultimate - paid - reserve, 2) AS DECIMAL(38,2)) AS ibnr
+FROM done
+"""

@@ -25,6 +25,8 @@ DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 DEDUP_COLUMNS = "event_id string, partition int, offset long, arrival timestamp"
 
 
+SUMMARY_GROUP = ("hour", "action", "category", "country")
+
 # Order of the copies of an event: the first one counts.
 ARRIVAL = ("timestamp", "partition", "offset")
 
@@ -112,10 +114,18 @@ def start_changed_groups(
 
 
 def totals_by_group(
-    rows: DataFrame, path: str, checkpoint: str, groups: list[str], totals: dict[str, Column], trigger: dict | None = None
+    rows: DataFrame,
+    path: str,
+    checkpoint: str,
+    groups: list[str],
+    totals: dict[str, Column],
+    trigger: dict | None = None,
+    counted: Column | None = None,
 ) -> StreamingQuery:
     """Keep the sum of each of the ``totals`` per group over a stream of valid events, each event counted once.
 
+    With ``counted``, a condition on the group, only the groups that meet it are kept.
+
     The stream's state holds the copies of each event.  When a copy turns up that
     was sent before the one that counted, the totals lose the old values and gain
     the new ones.  A batch so reads and writes only the groups that it changes.
@@ -132,12 +142,13 @@ def totals_by_group(
             F.array_min("copies").alias("new"),
             F.array_min(F.filter("copies", lambda c: c["seen"] < seen)).alias("old"),
         ).where("old is null or struct(new.timestamp, new.partition, new.offset) <> struct(old.timestamp, old.partition, old.offset)")
-        gains = first.select("new.event.*")
-        losses = first.where("old is not null").select("old.event.*").select(*groups, *((-F.col(c)).alias(c) for c in totals))
+        gains = first.select("new.event.*").where(keep)
+        losses = first.where("old is not null").select("old.event.*").where(keep).select(*groups, *((-F.col(c)).alias(c) for c in totals))
         sums = [F.sum(c).cast(rows_schema[c].dataType).alias(c) for c in totals]
         combine = lambda found: found.groupBy(*groups).agg(*sums)
         merge_batch(combine(gains.unionByName(losses)).select(*columns), path, batch_id, groups, combine)
 
+    keep = F.lit(True) if counted is None else counted
     rows_schema = rows.select(*(value.alias(name) for name, value in totals.items())).schema
     return (
         known.writeStream.outputMode("update")
@@ -209,6 +220,36 @@ def late_event_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return read_table(spark, out_path).filter("late_events > 0").select("window_start", "action", "late_events")
 
 
+def start_hourly_summary(
+    messages: DataFrame, out_path: str, checkpoint: str, since: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the hourly summary of all events from the hour ``since`` on.
+
+    The table holds a row per hour, group, user and session, so that users and
+    sessions can be counted exactly; :func:`hourly_summary` reads the summary.
+    """
+    hour = F.date_trunc("hour", "event_ts").alias("hour")
+    valid = parse_click_messages(messages, "valid").select("event_id", *ARRIVAL, hour, *SUMMARY_GROUP[1:], "user_id", "session_id", "price", amount().alias("paid"))
+    totals = {
+        "events": F.lit(1).cast("long"),
+        "revenue": F.coalesce("paid", F.lit(0)).cast(MONEY),
+        "prices": F.coalesce("price", F.lit(0)).cast(MONEY),
+    }
+    recent = F.col("hour") >= F.to_timestamp(F.lit(since))
+    return totals_by_group(valid, out_path, checkpoint, [*SUMMARY_GROUP, "user_id", "session_id"], totals, trigger, recent)
+
+
+def hourly_summary(spark: SparkSession, out_path: str) -> DataFrame:
+    """Events, revenue, mean price, users and sessions per hour, action, category and country."""
+    return read_table(spark, out_path).where("events > 0").groupBy(*SUMMARY_GROUP).agg(
+        F.sum("events").alias("event_count"),
+        F.sum("revenue").cast(MONEY).alias("total_revenue"),
+        (F.sum("prices").cast("double") / F.sum("events")).alias("avg_price"),
+        F.countDistinct("user_id").alias("unique_users"),
+        F.countDistinct("session_id").alias("unique_sessions"),
+    )
+
+
 def late_events(events_with_arrival: DataFrame, allowed_lateness: str = "2 hours") -> DataFrame:
     """Events whose message arrived more than ``allowed_lateness`` after their hourly window closed."""
     w = F.window("event_ts", "1 hour")

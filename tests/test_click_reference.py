@@ -6,12 +6,15 @@ import pytest
 
 from riverbend.plans import click_jobs as jobs
 from riverbend.plans import clickstream_sql as sql
+from riverbend.plans.sales_warehouse import SALES_WAREHOUSE_LOAD
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
     (jobs.events_daily_summary, sql.EVENTS_DAILY_SUMMARY),
     (jobs.events_hourly_summary, sql.EVENTS_HOURLY_SUMMARY),
-    (jobs.hourly_summary_serving, sql.HOURLY_SUMMARY_SERVING),
+    (jobs.products_bought_together, sql.PRODUCTS_BOUGHT_TOGETHER),
+    (jobs.click_event_pages, sql.CLICK_EVENT_PAGES),
+    (jobs.sales_warehouse_load, SALES_WAREHOUSE_LOAD),
     (jobs.click_gold_daily, sql.CLICK_GOLD_DAILY),
     (jobs.recent_events, sql.RECENT_EVENTS),
     (jobs.recent_action_counts, sql.RECENT_ACTION_COUNTS),

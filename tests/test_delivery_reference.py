@@ -20,6 +20,7 @@ CASES = [
     (jobs.event_shift_asof, sql.EVENT_SHIFT_ASOF),
     (jobs.customer_inactivity_gaps, sql.CUSTOMER_INACTIVITY_GAPS),
     (jobs.restaurant_kitchen_load, sql.RESTAURANT_KITCHEN_LOAD),
+    (jobs.rider_shift_gaps, sql.RIDER_SHIFT_GAPS),
     (jobs.zone_hourly_on_time, sql.ZONE_HOURLY_ON_TIME),
 ]
 

@@ -6,10 +6,13 @@ import pytest
 
 from riverbend.plans import insurance_jobs as jobs
 from riverbend.plans import insurance_sql as sql
+from riverbend.plans.policy_store import POLICY_OVERVIEW
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 CASES = [
     (jobs.earned_premium, sql.EARNED_PREMIUM),
+    (jobs.ibnr_estimate, sql.IBNR_ESTIMATE),
+    (jobs.policy_overview, POLICY_OVERVIEW),
     (jobs.premium_by_month, sql.PREMIUM_BY_MONTH),
     (jobs.policy_daily_snapshot, sql.POLICY_DAILY_SNAPSHOT),
     (jobs.policy_cohorts, sql.POLICY_COHORTS),
