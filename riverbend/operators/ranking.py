@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbend.operators.broadcast import stored_lookup
+
 
 def rank_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column], tie: Sequence[Column]) -> DataFrame:
     """Add ``row_number`` (ties broken by ``tie``), ``rank`` and ``dense_rank``."""
@@ -54,13 +56,13 @@ def nth_highest(df: DataFrame, by: Sequence[str], metric: str, n: int) -> DataFr
     values = df.filter(F.col(metric).isNotNull()).select(
         *[F.col(c).alias(g) for c, g in zip(by, names)], F.col(metric).alias("_v")
     )
-    level = values.groupBy(*names).agg(F.max("_v").alias("_m"))
+    level = stored_lookup(values.groupBy(*names).agg(F.max("_v").alias("_m")), "highest-values")
     for _ in range(n - 1):
         below = values.join(
             level.select(*[F.col(g).alias(g + "_l") for g in names], "_m"),
             [F.col(g).eqNullSafe(F.col(g + "_l")) for g in names],
         ).filter(F.col("_v") < F.col("_m"))
-        level = below.groupBy(*names).agg(F.max("_v").alias("_m"))
+        level = stored_lookup(below.groupBy(*names).agg(F.max("_v").alias("_m")), "highest-values")
     cond = [df[c].eqNullSafe(level[g]) for c, g in zip(by, names)] + [df[metric] == level["_m"]]
     return df.join(level, cond, "left_semi")
 

@@ -91,6 +91,17 @@ def join_lookup(
     return join_salted(large, small, key, row_id, how=how)
 
 
+def join_known(df: DataFrame, other: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
+    """``df.join(other, key, "left")``, with the rows of ``df`` that have no key spread over all tasks.
+
+    A plain left join sends them all to one task, where they match nothing.
+    """
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*row_id)).otherwise(F.lit(0).cast("long"))
+    pair = lambda number: F.struct(F.col(key).alias("key"), number.alias("spread"))
+    known = other.where(F.col(key).isNotNull()).withColumn("_known", pair(F.lit(0).cast("long"))).drop(key)
+    return df.withColumn("_known", pair(spread)).join(known, "_known", "left").drop("_known")
+
+
 def aggregate_salted(
     df: DataFrame,
     keys: Sequence[str],

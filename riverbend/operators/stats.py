@@ -19,8 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riverbend.operators.broadcast import stored_lookup
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with NULL equal to NULL, keeping the left side's key columns."""
     r = right.select(*[F.col(k).alias(k + "_r") for k in keys], *[c for c in right.columns if c not in keys])
     cond = [F.col(k).eqNullSafe(F.col(k + "_r")) for k in keys]
@@ -40,10 +42,11 @@ def exact_quantiles(
     edges = []
     for p in probs:
         edges += [max(p - delta, 0.0), min(p + delta, 1.0)]
-    stats = vals.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_x", edges, accuracy).alias("_edges")
+    stats = stored_lookup(
+        vals.groupBy(*g).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_x", edges, accuracy).alias("_edges")),
+        "quantile-brackets",
     )
-    j = _join(vals, stats, g)
+    j = null_safe_join(vals, stats, g)
     out = stats.select(*g, "n")
     for i, p in enumerate(probs):
         pos = F.lit(1.0) + F.lit(p) * (F.col("n") - 1)
@@ -55,7 +58,7 @@ def exact_quantiles(
             F.count(F.lit(1)).alias("_c")
         )
         w = Window.partitionBy(*g).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = _join(_join(inside, below, g), stats.select(*g, "n"), g)
+        ranked = null_safe_join(null_safe_join(inside, below, g), stats.select(*g, "n"), g)
         ranked = ranked.withColumn("_last", F.col("_below") + F.sum("_c").over(w)).withColumn(
             "_first", F.col("_last") - F.col("_c") + 1
         )
@@ -65,19 +68,19 @@ def exact_quantiles(
             F.max(F.when((F.col("_first") <= k2) & (k2 <= F.col("_last")), F.col("_x"))).alias("_x2"),
         )
         value = F.col("_x1") + (F.col("_pos") - F.floor("_pos")) * (F.col("_x2") - F.col("_x1"))
-        out = _join(out, picked.select(*g, value.alias(f"q{i}")), g, "left")
+        out = null_safe_join(out, picked.select(*g, value.alias(f"q{i}")), g, "left")
     # Groups whose bracket missed a needed rank are recomputed exactly.
     missing = F.lit(False)
     for i in range(len(probs)):
         missing = missing | F.col(f"q{i}").isNull()
     missed = out.filter(missing).select(*g)
     exact = (
-        _join(vals, missed, g, "left_semi")
+        null_safe_join(vals, missed, g, "left_semi")
         .groupBy(*g)
         .agg(F.percentile("_x", list(probs)).alias("_q"))
         .select(*g, *[F.col("_q")[i].alias(f"_e{i}") for i in range(len(probs))])
     )
-    fixed = _join(out, exact, g, "left").select(
+    fixed = null_safe_join(out, exact, g, "left").select(
         *g, "n", *[F.coalesce(F.col(f"q{i}"), F.col(f"_e{i}")).alias(f"q{i}") for i in range(len(probs))]
     )
     return fixed.select(*[F.col(k).alias(c) for c, k in zip(by, g)], "n", *[f"q{i}" for i in range(len(probs))])

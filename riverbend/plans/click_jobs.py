@@ -6,15 +6,14 @@ one result; they are the units a scheduler (or a test) calls.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbend.functions.click_rules import EVENT_COLUMNS
 from riverbend.plans import clickstream as cs
-from riverbend.plans import sales_warehouse
-from riverbend.session import checkpoint_root, materialize
+from riverbend.plans import click_tables, sales_warehouse
+from riverbend.session import checkpoint_root, materialize, new_folder
 from riverbend.sources.tables import load
+from riverbend.sources.topic import write_topic_files
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
@@ -40,11 +39,13 @@ def events_hourly_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return cs.quarantined_messages(messages(spark, root))
+    """Store the rejected messages in a quarantine table."""
+    return materialize(cs.quarantined_messages(messages(spark, root)), "click-quarantine")
 
 
 def click_gold_daily(spark: SparkSession, root: str) -> DataFrame:
-    return cs.gold_daily(events(spark, root, "event_ts", "country", "action", "price", "quantity"))
+    daily = events(spark, root, "event_ts", "country", "action", "price", "quantity")
+    return click_tables.write_gold(spark, daily, new_folder(spark, "click-gold-daily"))
 
 
 def recent_events(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +121,10 @@ def click_json_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_publish(spark: SparkSession, root: str) -> DataFrame:
-    return cs.keyed_json_messages(events(spark, root))
+    """Publish the valid events as files, and read them back."""
+    path = new_folder(spark, "click-messages")
+    write_topic_files(cs.keyed_json_messages(events(spark, root)), path)
+    return cs.published_events(spark.read.parquet(path))
 
 
 def click_conversion_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +148,7 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 
 
 def click_event_pages(spark: SparkSession, root: str) -> DataFrame:
-    return cs.write_event_pages(events(spark, root), f"{checkpoint_root(spark)}/event-pages/{uuid.uuid4().hex}")
+    return cs.write_event_pages(events(spark, root), new_folder(spark, "event-pages"))
 
 
 def sales_warehouse_load(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from riverbend.operators import asof, ranking, sequences, skew
 from riverbend.operators.broadcast import broadcast_checked
 from riverbend.operators.dedup import first_by
 from riverbend.operators.positions import with_positions
+from riverbend.operators.stats import exact_quantiles, null_safe_join
 from riverbend.session import materialize
 
 MONEY = "decimal(38,2)"
@@ -57,13 +58,13 @@ def kept_messages(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
 def topic_arrival_lag(messages: DataFrame) -> DataFrame:
     """Seconds from event to arrival per topic partition and UTC hour of arrival, and events over two hours late."""
     lag = (F.unix_micros("timestamp") - F.unix_micros("event_ts")) / 1_000_000
-    events = kept_messages(messages, ["event_id", "event_ts"]).withColumn("lag", lag)
-    return events.groupBy("partition", F.date_trunc("hour", "timestamp").alias("arrival_hour")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.percentile("lag", 0.5).alias("median_lag"),
-        F.percentile("lag", 0.95).alias("p95_lag"),
-        F.max("lag").alias("max_lag"),
-        F.count_if(F.col("lag") > 7200).alias("late_events"),
+    hour = F.date_trunc("hour", "timestamp").alias("arrival_hour")
+    lags = materialize(kept_messages(messages, ["event_id", "event_ts"]).select("partition", hour, lag.alias("lag")), "arrival-lags")
+    by = ["partition", "arrival_hour"]
+    totals = lags.groupBy(*by).agg(F.max("lag").alias("max_lag"), F.count_if(F.col("lag") > 7200).alias("late_events"))
+    found = null_safe_join(totals, exact_quantiles(lags, by, "lag", [0.5, 0.95]), by)
+    return found.select(
+        *by, F.col("n").alias("events"), F.col("q0").alias("median_lag"), F.col("q1").alias("p95_lag"), "max_lag", "late_events"
     )
 
 
@@ -427,6 +428,11 @@ def keyed_json_messages(events: DataFrame) -> DataFrame:
     )
 
 
+def published_events(messages: DataFrame) -> DataFrame:
+    """Published messages with the id of their event."""
+    return messages.select(F.get_json_object(F.col("value").cast("string"), "$.event_id").alias("event_id"), "key", "value")
+
+
 def reprocess_window(events_with_arrival: DataFrame, as_of: str, days: int = 3) -> DataFrame:
     """Daily summary rows for event dates from ``as_of - days`` on.
 

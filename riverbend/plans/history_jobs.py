@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbend.plans import history as hs
+from riverbend.session import new_folder
 from riverbend.sources.tables import load
+from riverbend.sources.versions import write_version
 
 STATE_AS_OF = "2025-06-30 23:59:59.999999"
 BITEMPORAL_VALID_AT = "2025-12-31 23:59:59.999999"
@@ -47,7 +49,9 @@ def holder_version_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def holder_current_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return hs.holder_current(load(spark, root, "policyholders"), load(spark, root, "holder_extracts"))
+    """Write the merged holders as a new version; the table they are read from stays as it is."""
+    merged = hs.holder_current(load(spark, root, "policyholders"), load(spark, root, "holder_extracts"))
+    return write_version(merged, new_folder(spark, "holders"), SNAPSHOT_NEW)
 
 
 def holder_address_scd3(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riverbend.operators import ranking, sequences
 from riverbend.operators.broadcast import broadcast_checked
 from riverbend.operators.dedup import first_by
+from riverbend.operators.skew import join_known
 from riverbend.operators.stats import exact_quantiles
 from riverbend.session import ensure_checkpoint_dir
 
@@ -249,7 +250,7 @@ def premium_star_summary(policies: DataFrame, holders: DataFrame, coverages: Dat
     cov = coverages.groupBy("policy_id").agg(F.sum("coverage_limit").alias("_limit"))
     seg = holders.select("policyholder_id", "segment")
     fact = policies.select("policy_id", "policyholder_id", "product_code", "premium_amount", "effective_date")
-    star = fact.join(seg, "policyholder_id", "left").join(cov, "policy_id", "left")
+    star = join_known(fact, seg, "policyholder_id", ["policy_id"]).join(cov, "policy_id", "left")
     return star.groupBy(
         F.year("effective_date").alias("effective_year"), "product_code", "segment"
     ).agg(
@@ -457,11 +458,11 @@ def fraud_signals(claims: DataFrame, policies: DataFrame, holders: DataFrame) ->
     against its type's mean, and claims at the holder's address."""
     c = _claims_with_policy(claims, policies, ["effective_date", "policyholder_id"])
     addr = holders.select("policyholder_id", "address")
-    c = c.join(addr, "policyholder_id", "left")
+    c = join_known(c, addr, "policyholder_id", ["claim_id"])
     type_avg = claims.groupBy("claim_type").agg(F.avg(F.col("claimed_amount").cast("double")).alias("_type_avg"))
     c = _null_safe_join(c, broadcast_checked(type_avg), ["claim_type"], "left")
     per_addr = c.filter(F.col("address").isNotNull()).groupBy("address").agg(F.count(F.lit(1)).alias("_at_addr"))
-    c = c.join(per_addr, "address", "left")
+    c = join_known(c, per_addr, "address", ["claim_id"])
     # Position among the policy's claims, numbered per (policy, loss year) and
     # offset by earlier years, so a policy with very many claims is spread out.
     c = sequences.position_in_key(c, "policy_id", ["loss_date", "claim_id"], F.year("loss_date"), "claim_seq")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riverbend.operators.dedup import first_by
+from riverbend.operators.skew import join_known
 
 # Record source stamped on rows loaded from the policy administration system.
 POLICY_ADMIN = "POLICY_ADMIN"
@@ -159,7 +160,7 @@ def same_as_holders(holders: DataFrame) -> DataFrame:
     survivor = first_by(
         known.select("national_id", "created_at", "policyholder_id"), ["national_id"], ["created_at", "policyholder_id"]
     ).select("national_id", F.col("policyholder_id").alias("surviving_id"))
-    j = holders.select("policyholder_id", "national_id").join(survivor, "national_id", "left")
+    j = join_known(holders.select("policyholder_id", "national_id"), survivor, "national_id", ["policyholder_id"])
     sid = F.coalesce(F.col("surviving_id"), F.col("policyholder_id"))
     return j.select("policyholder_id", sid.alias("surviving_id"), (sid != F.col("policyholder_id")).alias("is_duplicate"))
 

@@ -7,6 +7,8 @@ instead of failing the job).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -41,6 +43,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder below the shared checkpoint folder that no other run uses."""
+    return f"{checkpoint_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df, name: str):
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
@@ -49,9 +56,7 @@ def materialize(df, name: str):
     instead of re-deriving them, and the lineage is cut, so a lost executor
     re-reads files rather than recomputing the derivation.
     """
-    import uuid
-
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    path = new_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riverbend.operators.positions import with_positions
-from riverbend.operators.skew import join_lookup
-from riverbend.plans import clickstream, continents, policy_store, sales_warehouse
+from riverbend.operators.skew import join_known, join_lookup
+from riverbend.plans import click_tables, clickstream, continents, policy_store, sales_warehouse
 
 
 def test_positions_equal_a_sort(spark):
@@ -32,6 +32,51 @@ def test_large_lookups_join_like_small_ones(spark):
     assert rows[0] == rows[1] and len(rows[0]) == 300
 
 
+def test_rows_without_a_key_do_not_meet_in_one_task(spark):
+    rows = spark.range(2000).select("id", F.when(F.col("id") % 4 == 0, F.col("id") % 40).alias("k"))
+    other = spark.createDataFrame([(0, "a"), (8, "b"), (8, "c"), (None, "never")], "k long, v string")
+    limits = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"
+    before = [spark.conf.get(name) for name in limits]
+    for name, value in zip(limits, ("-1", "false")):
+        spark.conf.set(name, value)
+    try:
+        found = join_known(rows, other, "k", ["id"])
+        assert found.columns == ["id", "k", "v"]
+        assert sorted(found.collect(), key=str) == sorted(rows.join(other, "k", "left").select("id", "k", "v").collect(), key=str)
+        sizes = found.where("k is null").groupBy(F.spark_partition_id()).count().collect()
+        assert len(sizes) == 8 and max(r["count"] for r in sizes) < 400
+    finally:
+        for name, value in zip(limits, before):
+            spark.conf.set(name, value)
+
+
+def test_gold_replaces_only_the_days_it_is_given(spark, scratch):
+    event = lambda day, country, action, price: (dt.datetime(2026, 1, day, 12), country, action, price, 2)
+    load = lambda *rows: click_tables.write_gold(
+        spark, spark.createDataFrame(rows, "event_ts timestamp, country string, action string, price double, quantity int"), f"{scratch}/gold"
+    )
+    load(event(1, "A", "purchase", 5.0), event(2, "A", "view", 5.0), event(2, None, "view", 5.0))
+    for _ in range(2):
+        found = load(event(2, "B", "purchase", 1.5), event(3, "A", "view", 1.0))
+        rows = sorted((r.event_date.day, r.country, r.event_count, float(r.revenue)) for r in found.collect())
+        assert rows == [(1, "A", 1, 10.0), (2, "B", 1, 3.0), (3, "A", 1, 0.0)]
+
+
+def test_continent_tables_are_replaced_and_survive_empty_input(spark, scratch):
+    body = '[{"continent": "A", "cases": 3, "countries": ["x", null, "x"]}, {"continent": "B"}]'
+    feeds = spark.createDataFrame([(i, "u", dt.datetime(2026, 1, 1), 200, body) for i in (1, 2)], continents.FEED_SCHEMA)
+    refresh = lambda rows, **options: continents.refresh_tables(rows, "2026-03-01 00:00:00", f"{scratch}/stats", f"{scratch}/members", **options)
+    for rows, responses in ((feeds, 2), (feeds, 2), (feeds.limit(1), 1)):
+        stats, members = refresh(rows)
+        assert stats.count() == 2 * responses and members.count() == 3 * responses
+    with pytest.raises(ValueError, match="no landed responses"):
+        refresh(feeds.limit(0))
+    assert spark.read.parquet(f"{scratch}/stats").count() == 2
+    stats, members = refresh(feeds.limit(0), on_empty="skip")
+    assert stats.count() == members.count() == 0
+    assert tuple(stats.columns) == continents.STATS_COLUMNS and members.columns == ["response_id", "continent", "country", "etl_timestamp"]
+
+
 def test_policy_overview_moves_no_rows_and_follows_a_rerun(spark, small_dir, scratch):
     tables = {name: spark.read.parquet(f"{small_dir}/{name}.parquet") for name in policy_store.TABLES}
     policy_store.store_policies(tables, f"{scratch}/store", 4)
