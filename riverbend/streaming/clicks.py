@@ -142,11 +142,13 @@ def totals_by_group(
             F.array_min("copies").alias("new"),
             F.array_min(F.filter("copies", lambda c: c["seen"] < seen)).alias("old"),
         ).where("old is null or struct(new.timestamp, new.partition, new.offset) <> struct(old.timestamp, old.partition, old.offset)")
-        gains = first.select("new.event.*").where(keep)
-        losses = first.where("old is not null").select("old.event.*").where(keep).select(*groups, *((-F.col(c)).alias(c) for c in totals))
+        # Both changes come from one row, as each reading of the batch would update the stream's state again.
+        gain = F.struct(*(F.col(f"new.event.{c}") for c in columns))
+        loss = F.struct(*(F.col(f"old.event.{c}") for c in groups), *((-F.col(f"old.event.{c}")).alias(c) for c in totals))
+        changes = first.select(F.inline(F.array_compact(F.array(gain, F.when(F.col("old").isNotNull(), loss))))).where(keep)
         sums = [F.sum(c).cast(rows_schema[c].dataType).alias(c) for c in totals]
         combine = lambda found: found.groupBy(*groups).agg(*sums)
-        merge_batch(combine(gains.unionByName(losses)).select(*columns), path, batch_id, groups, combine)
+        merge_batch(combine(changes).select(*columns), path, batch_id, groups, combine)
 
     keep = F.lit(True) if counted is None else counted
     rows_schema = rows.select(*(value.alias(name) for name, value in totals.items())).schema

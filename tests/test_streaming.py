@@ -237,3 +237,9 @@ def test_readers_switch_once_a_replay_has_caught_up(spark, scratch):
     orders.replay_milestones(stream(5), f"{scratch}/table", "3", f"{scratch}/c3")
     assert orders.current_milestones(spark, f"{scratch}/table").collect() == first
     assert [(r.placed_at, r.delivered_at, r.accept_seconds) for r in first] == [(START, START + DAY / 24, None)]
+
+
+def test_totals_update_the_state_once_per_event(spark, scratch):
+    _land(spark, f"{scratch}/landing", "b0", [_message(i, f"e{i}", START, START, user=i) for i in range(3)])
+    query = _run(lambda: clicks.start_user_revenue(_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE))
+    assert sum(state["numRowsUpdated"] for step in query.recentProgress for state in step["stateOperators"]) == 3
