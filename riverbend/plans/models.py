@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riverbend.operators.broadcast import broadcast_checked
 from riverbend.plans import insurance as ins
+from riverbend.session import materialize
 
 MONEY18 = "decimal(18,2)"
 
@@ -169,6 +170,8 @@ def claim_fraud_scores(claims: DataFrame, policies: DataFrame, holders: DataFram
     (probability of fraud) and ``holdout_auc`` (same value on every row).
     """
     feats = _prepare(fraud_features(claims, policies, holders), "claim_id", "fraud_flag", FRAUD_NUMERIC, ["claim_type"])
+    # Training, evaluation and scoring each read the features; their joins run once.
+    feats = materialize(feats, "fraud-features")
     model, auc = _fit(feats, FRAUD_NUMERIC, ["claim_type"])
     return _score(model, feats, "fraud_score").select("claim_id", "fraud_flag", "is_holdout", "fraud_score", F.lit(auc).alias("holdout_auc"))
 
@@ -241,6 +244,7 @@ def renewal_scores(policies: DataFrame, claims: DataFrame, holders: DataFrame, a
     history = _prepare(
         renewal_training_rows(policies, claims, holders, as_of), "policy_id", "renewed", RENEWAL_NUMERIC, ["product_code"]
     )
+    history = materialize(history, "renewal-history")
     model, auc = _fit(history, RENEWAL_NUMERIC, ["product_code"])
     due = ins.renewal_features(policies, claims, holders, as_of).join(
         policies.select("policy_id", "product_code"), "policy_id"

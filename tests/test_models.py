@@ -6,7 +6,10 @@ import datetime as dt
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
 from riverbend.plans import models
+from riverbend.sources.tables import load
 
 
 def test_rated_premium_components(spark):
@@ -77,3 +80,17 @@ def test_fraud_model_learns_a_planted_signal(spark):
     scored = models.claim_fraud_scores(clm, pol, hol)
     assert scored.count() == 400
     assert scored.first().holdout_auc > 0.9
+
+
+def test_training_reads_stored_features(spark, small_dir, monkeypatch):
+    plans = []
+
+    def fit(prepared, *_):
+        plans.append(prepared._jdf.queryExecution().optimizedPlan().toString())
+        raise InterruptedError
+
+    monkeypatch.setattr(models, "_fit", fit)
+    tables = [load(spark, small_dir, name) for name in ("claims", "policies", "policyholders")]
+    with pytest.raises(InterruptedError):
+        models.claim_fraud_scores(*tables)
+    assert "Join" not in plans[0]
