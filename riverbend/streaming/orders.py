@@ -6,57 +6,31 @@ repeats, or the batches they come in.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riverbend.sources.versions import publish, published_path, version_path
-from riverbend.streaming.keyed_tables import merge_batch, read_table, replacing
+from riverbend.streaming.keyed_tables import copies, merge_batch, newest, read_table, replacing
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
 WAITING, LATE, IN_TIME = "waiting", "late", "in time"
-FOLLOWED = "placed_at long, event_id long, zone string, accepted_at long, status string"
-ALERTS = "order_id long, zone string, placed_at long, accepted_at long, status string"
-COLUMNS = ["order_id", "zone", "placed_at", "accepted_at", "status"]
-
-
-def earliest(frame: pd.DataFrame, kind: str, known: tuple | None) -> tuple | None:
-    """Time, id and zone of the earliest event of a kind, ties by id, among new events and the known one."""
-    rows = frame.loc[frame.event_type == kind, ["at", "event_id", "zone"]]
-    found = [(int(at), int(own), None if pd.isna(zone) else zone) for at, own, zone in rows.itertuples(index=False)]
-    return min(found + [known] * (known is not None), key=lambda row: row[:2], default=None)
-
-
-def follow_orders(within: int):
-    """State function of one order: what is known of it, and when to raise an alert if nothing else happens."""
-
-    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        placed_at, event_id, zone, accepted_at, status = state.get if state.exists else (None,) * 5
-        placed = None if placed_at is None else (placed_at, event_id, zone)
-        accepted = None if accepted_at is None else (accepted_at, 0, None)
-        before = placed, accepted_at, status
-        if not state.hasTimedOut:
-            for frame in frames:
-                placed, accepted = earliest(frame, "ORDER_PLACED", placed), earliest(frame, "ORDER_ACCEPTED", accepted)
-        accepted_at = accepted and accepted[0]
-        if placed:
-            due = placed[0] + within * 1_000_000
-            if accepted:
-                status = LATE if accepted_at > due else IN_TIME
-            else:
-                status = WAITING if due // 1000 >= state.getCurrentWatermarkMs() and not state.hasTimedOut else LATE
-        state.update((*(placed or (None,) * 3), accepted_at, status))
-        if status == WAITING:
-            state.setTimeoutTimestamp(due // 1000 + 1)
-        if placed and (placed, accepted_at, status) != before:
-            yield pd.DataFrame([(key[0], placed[2], placed[0], accepted_at, status)], columns=COLUMNS, dtype="object")
-
-    return follow
+
+
+def follow_orders(rows: DataFrame, within: int) -> DataFrame:
+    """What is known of each order: its earliest placement and acceptance, and how it stands now.
+
+    ``rows`` may hold an order several times, and any of them may be a copy.
+    """
+    known = rows.groupBy("order_id").agg(
+        F.min(F.when(F.col("placed_at").isNotNull(), F.struct("placed_at", "event_id", "zone"))).alias("placed"),
+        F.min("accepted_at").alias("accepted_at"),
+    ).select("order_id", "placed.*", "accepted_at")
+    due = F.col("placed_at") + within * 1_000_000
+    over = F.coalesce("accepted_at", F.unix_micros(F.current_timestamp())) > due
+    status = F.when(over, LATE).when(F.col("accepted_at").isNull(), WAITING).otherwise(IN_TIME)
+    return known.withColumn("status", F.when(F.col("placed_at").isNotNull(), status))
 
 
 def start_acceptance_alerts(
@@ -64,20 +38,28 @@ def start_acceptance_alerts(
 ) -> StreamingQuery:
     """Follow every order from its placement, and raise an alert once it is not accepted in time.
 
-    Each order keeps a few values as state.  A timer raises the alert while the
-    feed runs; time is that of the last batch, so no event is too late to count.
-    An acceptance in time that arrives late withdraws the alert; one that was too
-    late completes it.  :func:`late_acceptances` reads the alerts.
+    Batches merge into a table with a few values of each order.  Each batch also
+    raises the alerts of stored orders whose time has run out since, and no event
+    is too late to count.  An acceptance in time that arrives late withdraws the
+    alert; one that was too late completes it.  :func:`late_acceptances` reads
+    the alerts.
     """
+    at = lambda kind, value: F.when(F.col("event_type") == kind, value)
+    time = F.unix_micros("event_time")
     events = order_events.where(F.col("event_type").isin("ORDER_PLACED", "ORDER_ACCEPTED")).select(
-        "order_id", "event_id", "event_type", "zone", F.unix_micros("event_time").alias("at"), F.current_timestamp().alias("read_at")
-    )
-    changes = events.withWatermark("read_at", "0 seconds").groupBy("order_id").applyInPandasWithState(
-        follow_orders(within_seconds), ALERTS, FOLLOWED, "update", GroupStateTimeout.EventTimeTimeout
+        "order_id", at("ORDER_PLACED", time).alias("placed_at"), "event_id", "zone", at("ORDER_ACCEPTED", time).alias("accepted_at")
     )
+    follow = lambda rows: follow_orders(rows, within_seconds)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows, table = follow(batch), copies(batch.sparkSession, path)
+        if table is not None:
+            stored = newest(table.where(F.col("batch_id") < batch_id))[0].drop("batch_id")
+            rows = rows.unionByName(follow(stored.where(F.col("status") == WAITING)).where(F.col("status") == LATE))
+        merge_batch(rows, path, batch_id, ["order_id"], follow)
+
     return (
-        changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: merge_batch(batch, path, batch_id, ["order_id"], replacing(["order_id"])))
+        events.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()

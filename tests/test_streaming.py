@@ -224,6 +224,21 @@ def test_merging_a_batch_again_changes_nothing_and_leaves_other_parts(spark, scr
     assert len(written) == 1
 
 
+def test_a_batch_raises_alerts_of_other_orders_whose_time_has_run_out(spark, scratch):
+    stream = lambda: spark.readStream.schema(ORDER_EVENTS).option("recursiveFileLookup", "true").parquet(f"{scratch}/landing")
+
+    def alerts(name, order, placed, within):
+        spark.createDataFrame([(order, order, "ORDER_PLACED", placed, "z")], ORDER_EVENTS).write.parquet(f"{scratch}/landing/{name}")
+        query = _run(lambda: orders.start_acceptance_alerts(stream(), f"{scratch}/out", f"{scratch}/ckpt", within, ONCE))
+        # The table alone holds what is known of the orders.
+        assert not any(step["stateOperators"] for step in query.recentProgress)
+        return {r.order_id for r in orders.late_acceptances(spark, f"{scratch}/out").collect()}
+
+    long = 10_000 * 86_400
+    assert alerts("b0", 1, START, long) == set()
+    assert alerts("b1", 2, START + 20_000 * DAY, 300) == {1}
+
+
 def test_readers_switch_once_a_replay_has_caught_up(spark, scratch):
     rows = [(1, 7, "ORDER_PLACED", START, "z"), (2, 7, "DELIVERED", START + DAY / 24, "z"), (3, 7, "RATED", START, "z")]
     for i, row in enumerate(rows):
