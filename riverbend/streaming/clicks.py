@@ -20,6 +20,7 @@ from riverbend.operators.dedup import first_by
 from riverbend.plans.clickstream import MONEY, amount
 from riverbend.streaming.keyed_tables import merge_batch, read_table
 from riverbend.streaming.sinks import with_load_time, write_batch
+from riverbend.streaming.state import state_on_disk
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 DEDUP_COLUMNS = "event_id string, partition int, offset long, arrival timestamp"
@@ -152,13 +153,14 @@ def totals_by_group(
 
     keep = F.lit(True) if counted is None else counted
     rows_schema = rows.select(*(value.alias(name) for name, value in totals.items())).schema
-    return (
-        known.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
-    )
+    with state_on_disk(rows.sparkSession):
+        return (
+            known.writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER))
+            .start()
+        )
 
 
 def start_user_revenue(

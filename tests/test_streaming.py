@@ -258,3 +258,18 @@ def test_totals_update_the_state_once_per_event(spark, scratch):
     _land(spark, f"{scratch}/landing", "b0", [_message(i, f"e{i}", START, START, user=i) for i in range(3)])
     query = _run(lambda: clicks.start_user_revenue(_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE))
     assert sum(state["numRowsUpdated"] for step in query.recentProgress for state in step["stateOperators"]) == 3
+
+
+def test_streams_keep_their_state_outside_the_memory_of_executors(spark, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    _land(spark, f"{scratch}/clicks", "b0", [_message(1, "e1", START, START)])
+    messages = lambda: _stream(spark, f"{scratch}/clicks")
+    starts = {
+        "revenue": lambda *at: clicks.start_user_revenue(messages(), *at, trigger=ONCE),
+    }
+    for name, start in starts.items():
+        query = _run(lambda: start(f"{scratch}/{name}", f"{scratch}/checkpoints/{name}"))
+        kept = [state for step in query.recentProgress for state in step["stateOperators"]]
+        assert kept and all("rocksdbSstFileSize" in state["customMetrics"] for state in kept), name
+    assert spark.conf.get(provider) == before
