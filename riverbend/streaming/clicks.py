@@ -281,14 +281,15 @@ def start_closed_windows(
         .agg(F.count(F.lit(1)).alias("events"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "action", "events")
     )
-    return (
-        agg.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
-    )
+    with state_on_disk(messages.sparkSession):
+        return (
+            agg.writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", out_path)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER))
+            .start()
+        )
 
 
 def start_dedup(

@@ -267,6 +267,7 @@ def test_streams_keep_their_state_outside_the_memory_of_executors(spark, scratch
     messages = lambda: _stream(spark, f"{scratch}/clicks")
     starts = {
         "revenue": lambda *at: clicks.start_user_revenue(messages(), *at, trigger=ONCE),
+        "windows": lambda *at: clicks.start_closed_windows(messages(), *at, trigger=ONCE),
     }
     for name, start in starts.items():
         query = _run(lambda: start(f"{scratch}/{name}", f"{scratch}/checkpoints/{name}"))
