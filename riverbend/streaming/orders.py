@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riverbend.sources.versions import publish, published_path, version_path
 from riverbend.streaming.keyed_tables import copies, merge_batch, newest, read_table, replacing
+from riverbend.streaming.state import state_on_disk
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -99,13 +100,14 @@ def start_milestones(order_events: DataFrame, path: str, checkpoint: str, trigge
             seconds("picked_up_at", "delivered_at").alias("ride_seconds"),
         )
     )
-    return (
-        milestones.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: merge_batch(batch, path, batch_id, ["order_id"], replacing(["order_id"])))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
-    )
+    with state_on_disk(order_events.sparkSession):
+        return (
+            milestones.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: merge_batch(batch, path, batch_id, ["order_id"], replacing(["order_id"])))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER))
+            .start()
+        )
 
 
 def replay_milestones(order_events: DataFrame, base: str, version: str, checkpoint: str) -> None:

@@ -263,9 +263,12 @@ def test_totals_update_the_state_once_per_event(spark, scratch):
 def test_streams_keep_their_state_outside_the_memory_of_executors(spark, scratch):
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
+    spark.createDataFrame([(1, 7, "ORDER_PLACED", START, "z")], ORDER_EVENTS).write.parquet(f"{scratch}/orders/b0")
     _land(spark, f"{scratch}/clicks", "b0", [_message(1, "e1", START, START)])
+    feed = lambda: spark.readStream.schema(ORDER_EVENTS).option("recursiveFileLookup", "true").parquet(f"{scratch}/orders")
     messages = lambda: _stream(spark, f"{scratch}/clicks")
     starts = {
+        "milestones": lambda *at: orders.start_milestones(feed(), *at, ONCE),
         "revenue": lambda *at: clicks.start_user_revenue(messages(), *at, trigger=ONCE),
         "windows": lambda *at: clicks.start_closed_windows(messages(), *at, trigger=ONCE),
     }
