@@ -11,6 +11,7 @@ from riverbend.plans import continents as ct
 from riverbend.plans.history import CHANGE_ORDER, POLICY_TRACKED
 from riverbend.streaming.keyed_tables import merge_batch, read_table
 from riverbend.streaming.sinks import write_batch
+from riverbend.streaming.state import state_on_disk
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -33,13 +34,14 @@ def start_order_status(
         F.col("_last.event_time").alias("last_event_time"),
         "events",
     )
-    return (
-        status.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: write_batch(df, out_path, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-        .start()
-    )
+    with state_on_disk(order_events.sparkSession):
+        return (
+            status.writeStream.outputMode("update")
+            .foreachBatch(lambda df, batch_id: write_batch(df, out_path, batch_id))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or DEFAULT_TRIGGER))
+            .start()
+        )
 
 
 POLICY_ROW = ("policy_id", "change_id", "change_seq", "change_type", "changed_at", *POLICY_TRACKED)

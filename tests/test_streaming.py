@@ -269,6 +269,7 @@ def test_streams_keep_their_state_outside_the_memory_of_executors(spark, scratch
     messages = lambda: _stream(spark, f"{scratch}/clicks")
     starts = {
         "milestones": lambda *at: orders.start_milestones(feed(), *at, ONCE),
+        "status": lambda *at: logs.start_order_status(feed(), *at, trigger=ONCE),
         "revenue": lambda *at: clicks.start_user_revenue(messages(), *at, trigger=ONCE),
         "windows": lambda *at: clicks.start_closed_windows(messages(), *at, trigger=ONCE),
     }
