@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riverbend.sources.topic import TOPIC_SCHEMA, read_landed_stream
 from riverbend.streaming import clicks, keyed_tables, logs, orders
 from riverbend.streaming.sinks import latest_per_key
+from riverbend.streaming.state import state_on_disk
 
 ONCE = {"availableNow": True}
 
@@ -278,3 +279,16 @@ def test_streams_keep_their_state_outside_the_memory_of_executors(spark, scratch
         kept = [state for step in query.recentProgress for state in step["stateOperators"]]
         assert kept and all("rocksdbSstFileSize" in state["customMetrics"] for state in kept), name
     assert spark.conf.get(provider) == before
+
+
+def test_state_has_at_most_two_partitions_per_task_slot(spark):
+    name, slots = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(name)
+    try:
+        for asked, given in ((50 * slots, 2 * slots), (1, 1)):
+            spark.conf.set(name, asked)
+            with state_on_disk(spark):
+                assert int(spark.conf.get(name)) == given
+            assert int(spark.conf.get(name)) == asked
+    finally:
+        spark.conf.set(name, before)
