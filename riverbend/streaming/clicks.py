@@ -299,15 +299,17 @@ def start_dedup(
 
     A batch is compared only with stored messages whose arrival lies within the
     delay of its own, which file statistics narrow down.  A first copy is kept
-    however late it comes.
+    however late it comes.  The parsed messages are kept for both readings, not
+    the copies that count, so that a small batch is written as few files.
     """
     valid = parse_click_messages(messages, "valid").select("event_id", *ARRIVAL)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = earliest_copies(batch).select("event_id", "partition", "offset", F.col("timestamp").alias("arrival")).persist()
+        parsed = batch.persist()
         try:
-            span = batch.agg(F.min("arrival"), F.max("arrival")).first()
+            span = parsed.agg(F.min("timestamp"), F.max("timestamp")).first()
+            batch = earliest_copies(parsed).select("event_id", "partition", "offset", F.col("timestamp").alias("arrival"))
             if batch_id and span[0] is not None:
                 near = F.col("arrival").between(*(F.lit(at) + F.expr(f"INTERVAL {delay}") * way for at, way in zip(span, (-1, 1))))
                 before = spark.read.schema(f"{DEDUP_COLUMNS}, batch_id int").parquet(out_path).filter((F.col("batch_id") < batch_id) & near)
@@ -318,7 +320,7 @@ def start_dedup(
             else:
                 write_batch(batch, out_path, batch_id)
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     return (
         valid.writeStream.foreachBatch(write)

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from glob import glob
 
 from pyspark.sql import functions as F
 
@@ -292,3 +293,10 @@ def test_state_has_at_most_two_partitions_per_task_slot(spark):
             assert int(spark.conf.get(name)) == asked
     finally:
         spark.conf.set(name, before)
+
+
+def test_a_small_batch_of_first_copies_is_one_file(spark, scratch):
+    _land(spark, f"{scratch}/landing", "b0", [_message(i, f"e{i}", START, START) for i in range(40)])
+    _run(lambda: clicks.start_dedup(_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE))
+    assert spark.read.parquet(f"{scratch}/out").count() == 40
+    assert len(glob(f"{scratch}/out/batch_id=0/*.parquet")) == 1
