@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 import tempfile
 from glob import glob
 
 from pyspark.sql import functions as F
 
+from riverbend.functions.click_rules import parse_click_messages
 from riverbend.sources.topic import TOPIC_SCHEMA, read_landed_stream
 from riverbend.streaming import clicks, keyed_tables, logs, orders
 from riverbend.streaming.sinks import latest_per_key
@@ -300,3 +302,11 @@ def test_a_small_batch_of_first_copies_is_one_file(spark, scratch):
     _run(lambda: clicks.start_dedup(_stream(spark, f"{scratch}/landing"), f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE))
     assert spark.read.parquet(f"{scratch}/out").count() == 40
     assert len(glob(f"{scratch}/out/batch_id=0/*.parquet")) == 1
+
+
+def test_a_message_is_searched_once_for_all_its_fields(spark):
+    messages = spark.createDataFrame([_message(1, "e1", START, START)], TOPIC_SCHEMA)
+    for keep in ("all", "valid"):
+        plan = parse_click_messages(messages, keep)._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall(r"(?i)parse_?json\(", plan)) == 1, keep
+        assert len(re.findall(r"variant_get\(_v#", plan)) <= 1, keep
